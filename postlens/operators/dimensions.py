@@ -31,11 +31,10 @@ def _guarded(rows: DataFrame, existing: DataFrame | None, key: str) -> DataFrame
     return rows if existing is None else new_rows_by_hour(rows, existing, key)
 
 
-def dim_post(landing: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """Post dimension: one row per distinct post version per creation hour.
-    batch_id and user fields play no part, so a re-delivered identical post
-    adds nothing."""
-    rows = landing.where(F.col("id").isNotNull()).select(
+def post_rows(landing: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Post dimension columns of every landing row with an id; ``keep``
+    names landing columns to carry along after them."""
+    return landing.where(F.col("id").isNotNull()).select(
         F.col("id").alias("tweet_id"),
         "author_id",
         F.col("text").alias("tweet_text"),
@@ -52,16 +51,23 @@ def dim_post(landing: DataFrame, existing: DataFrame | None = None) -> DataFrame
         F.col("geo_place_id").alias("tweet_location"),
         F.col("edit_history_tweet_ids").alias("edit_history_ids"),
         *hour_parts(F.col("created_at")),
+        *keep,
     )
-    return _guarded(rows, existing, DIM_POST_KEY)
 
 
-def dim_user(landing: DataFrame, existing: DataFrame | None = None,
-             middle: int = 1000, high: int = 5000) -> DataFrame:
-    """User dimension: one row per distinct author snapshot per hour of the
-    posts that carried it, with its popularity tier."""
+def dim_post(landing: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """Post dimension: one row per distinct post version per creation hour.
+    batch_id and user fields play no part, so a re-delivered identical post
+    adds nothing."""
+    return _guarded(post_rows(landing), existing, DIM_POST_KEY)
+
+
+def user_rows(landing: DataFrame, middle: int = 1000, high: int = 5000,
+              keep: tuple[str, ...] = ()) -> DataFrame:
+    """User dimension columns of every landing row with a looked-up user;
+    ``keep`` names landing columns to carry along after them."""
     followers = F.col("user_public_metrics_followers_count")
-    rows = landing.where(F.col("user_id").isNotNull()).select(
+    return landing.where(F.col("user_id").isNotNull()).select(
         "user_id",
         F.col("user_username").alias("username"),
         F.col("user_name").alias("name"),
@@ -78,8 +84,15 @@ def dim_user(landing: DataFrame, existing: DataFrame | None = None,
         F.col("user_public_metrics_listed_count").alias("listed_count"),
         popularity_tier(followers, middle, high).alias("user_popularity"),
         *hour_parts(F.col("created_at")),
+        *keep,
     )
-    return _guarded(rows, existing, DIM_USER_KEY)
+
+
+def dim_user(landing: DataFrame, existing: DataFrame | None = None,
+             middle: int = 1000, high: int = 5000) -> DataFrame:
+    """User dimension: one row per distinct author snapshot per hour of the
+    posts that carried it, with its popularity tier."""
+    return _guarded(user_rows(landing, middle, high), existing, DIM_USER_KEY)
 
 
 def dim_place(landing: DataFrame, existing: DataFrame | None = None) -> DataFrame:

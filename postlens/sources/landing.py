@@ -35,6 +35,14 @@ def read_landing(spark: SparkSession, path: str, hours: list[tuple] | None = Non
     return df if hours is None else restrict_to_hours(df, hours)
 
 
+def read_landing_stream(spark: SparkSession, path: str, **options) -> DataFrame:
+    """Landing records as a stream of new files under ``path`` (a folder or a
+    single Parquet file), with the declared landing schema."""
+    from postlens.sources.lines import stream_path
+    source, extra = stream_path(spark, path)
+    return spark.readStream.schema(LANDING).options(**{**extra, **options}).parquet(source)
+
+
 def hour_range(start, end) -> list[tuple]:
     """(year, month, day, hour) of every hour from ``start`` to ``end``
     inclusive; both are datetimes on the hour."""
