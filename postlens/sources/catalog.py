@@ -37,9 +37,13 @@ def insert_rows(df: DataFrame, table: str) -> None:
     df.select(*target.columns).write.insertInto(table)
 
 
-def append_table(df: DataFrame, table: str) -> None:
-    """Create the table on first use, then append by column name."""
-    df.write.mode("append").format("parquet").saveAsTable(table)
+def append_table(df: DataFrame, table: str, location: str | None = None) -> None:
+    """Create the table on first use (at ``location`` when given), then
+    append by column name."""
+    writer = df.write.mode("append").format("parquet")
+    if location is not None:
+        writer = writer.option("path", location)
+    writer.saveAsTable(table)
 
 
 def recover_partitions(spark: SparkSession, table: str) -> None:
