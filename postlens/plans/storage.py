@@ -125,3 +125,31 @@ def ad_hoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = landing(spark, data_dir)
     views = {name: build(rows) for name, (build, _) in DIMENSIONS.items()}
     return catalog.query_tables(spark, AD_HOC_QUESTION, landing=rows, **views)
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+READ_LANDING_HOURS_SQL = """
+SELECT id, created_at, batch_id, author_id, text, year, month, day, hour FROM landing_posts
+WHERE year = 2024 AND month = 3 AND day = 8 AND hour IN (9, 10, 11)"""
+
+WRITE_LANDING_HOURS_SQL = """
+WITH w2 AS (SELECT DISTINCT year, month, day, hour FROM landing_posts WHERE batch_id > 2016)
+SELECT id, batch_id, created_at, year, month, day, hour FROM landing_posts l
+WHERE batch_id > 2016 OR (batch_id <= 2016 AND NOT EXISTS (
+  SELECT 1 FROM w2 WHERE w2.year = l.year AND w2.month = l.month AND w2.day = l.day AND w2.hour = l.hour))"""
+
+APPEND_LANDING_TABLE_SQL = """
+SELECT id, batch_id, created_at, text, author_id FROM landing_posts"""
+
+LANDING_PARTITIONS_SQL = """
+SELECT year, month, day, hour, count(*) AS rows FROM landing_posts GROUP BY year, month, day, hour"""
+
+UNION_BATCHES_SQL = """
+SELECT id, batch_id, CASE WHEN batch_id <= 2016 THEN place_id END AS place_id,
+  CASE WHEN batch_id <= 2016 THEN entities_mentions END AS entities_mentions, text
+FROM landing_posts"""
+
+AFTER_BATCH_SQL = """
+SELECT id, batch_id, created_at, (SELECT greatest(2016, max(batch_id)) FROM landing_posts) AS new_mark
+FROM landing_posts WHERE batch_id > 2016"""
