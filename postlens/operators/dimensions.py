@@ -27,8 +27,10 @@ DIM_MEDIA_KEY = "media_id"
 
 
 def _guarded(rows: DataFrame, existing: DataFrame | None, key: str) -> DataFrame:
-    rows = rows.distinct()
-    return rows if existing is None else new_rows_by_hour(rows, existing, key)
+    distinct = rows.distinct()
+    if existing is None:
+        return distinct
+    return new_rows_by_hour(distinct, existing, key, hours_from=rows)
 
 
 def post_rows(landing: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -46,12 +46,14 @@ def restrict_to_hours(existing: DataFrame, hours: list[tuple] | None) -> DataFra
 
 
 def new_rows_by_hour(incoming: DataFrame, existing: DataFrame, key: str,
-                     prune: bool = True) -> DataFrame:
+                     prune: bool = True, hours_from: DataFrame | None = None) -> DataFrame:
     """Rows of ``incoming`` whose (key, hour) has no row in ``existing``:
     the insert-if-absent guard of every dimension.  The existing table is
-    read only for the hours the batch touches."""
+    read only for the hours the batch touches, taken from ``hours_from``
+    (any frame whose hours cover the incoming ones, such as the rows before
+    deduplication, which is cheaper to scan) or from ``incoming``."""
     if prune:
-        existing = restrict_to_hours(existing, hours_in(incoming))
+        existing = restrict_to_hours(existing, hours_in(incoming if hours_from is None else hours_from))
     return incoming.join(existing.select(key, *HOUR), [key, *HOUR], "left_anti")
 
 

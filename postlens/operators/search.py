@@ -25,12 +25,16 @@ def search_posts(posts: DataFrame, terms: DataFrame, lang: str = "en") -> DataFr
     are then checked with the exact whole-word, case-insensitive rule.  No
     post is compared with every term.
     """
+    tokens = word_tokens(F.col("term"))
     active = terms.where(F.col("active")).select(
-        "term", F.try_element_at(word_tokens(F.col("term")), F.lit(1)).alias("word"))
+        "term", F.try_element_at(tokens, F.lit(1)).alias("word"),
+        # A term that is exactly one word matches on the word join alone.
+        ((F.size(tokens) == 1) & (F.lower("term") == F.try_element_at(tokens, F.lit(1)))).alias("one_word"))
     wanted = posts.where((F.col("lang") == F.lit(lang)) & (F.size("hashtags") > 0)
                          & F.col("id").isNotNull())
     words = wanted.select("id", "created_at", "text", F.explode(word_tokens(F.col("text"))).alias("word"))
-    candidates = words.join(active, "word").where(contains_word(F.col("text"), F.col("term")))
+    candidates = words.join(active, "word").where(
+        F.col("one_word") | contains_word(F.col("text"), F.col("term")))
     return candidates.groupBy("term", "id").agg(F.min("created_at").alias("created_at"))
 
 

@@ -41,7 +41,9 @@ def post_sentiment(landing: DataFrame) -> DataFrame:
     latest = (landing.where(F.col("id").isNotNull())
               .groupBy("id").agg(F.max_by("text", "batch_id").alias("text")))
     words = latest.select("id", F.explode_outer(word_tokens(F.col("text"))).alias("word"))
-    scored = words.join(lexicon(landing.sparkSession), "word", "left")
+    # The word list has a fixed size of about a hundred rows, so it is
+    # broadcast to every task and the words never shuffle.
+    scored = words.join(F.broadcast(lexicon(landing.sparkSession)), "word", "left")
     per_post = scored.groupBy("id").agg(
         F.sum(F.when(F.col("polarity") > 0, 1).otherwise(0)).cast("long").alias("positive"),
         F.sum(F.when(F.col("polarity") < 0, 1).otherwise(0)).cast("long").alias("negative"),

@@ -168,3 +168,16 @@ walk(id, cur, depth) AS (
   SELECT w.id, e.parent, w.depth + 1 FROM walk w JOIN e ON e.id = w.cur WHERE e.parent IS NOT NULL)
 SELECT w.id, w.cur AS root_id, CAST(w.depth AS INTEGER) AS depth
 FROM walk w JOIN e ON e.id = w.cur WHERE e.parent IS NULL"""
+
+# The extraction rule without look-behind: a '#' right after a word
+# character is first turned into a space, then every '#' with its run of
+# word characters is taken, and runs without an ASCII letter are dropped.
+HASHTAG_CHECK_SQL = r"""
+WITH x AS (
+  SELECT id, hashtags AS stored,
+    list_filter(regexp_extract_all(regexp_replace(coalesce(text, ''), '([\p{L}\p{N}_])#', '\1 ', 'g'),
+                                   '#[\p{L}\p{N}_]+'),
+                lambda h: regexp_matches(h, '[a-zA-Z]')) AS extracted
+  FROM landing_posts)
+SELECT id, stored, min(extracted) AS extracted FROM x
+WHERE stored IS NULL OR stored <> extracted GROUP BY id, stored"""

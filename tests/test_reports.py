@@ -18,6 +18,7 @@ CASES = [
     (R.edited_posts, R.EDITED_POSTS_SQL),
     (R.conversation_sizes, R.CONVERSATION_SIZES_SQL),
     (R.reply_threads, R.REPLY_THREADS_SQL),
+    (R.hashtag_check, R.HASHTAG_CHECK_SQL),
 ]
 
 
