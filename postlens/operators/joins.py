@@ -31,18 +31,17 @@ def restrict_to_hours(existing: DataFrame, hours: list[tuple] | None) -> DataFra
         return existing
     if not hours:
         return existing.where(F.lit(False))
-    keys = F.struct(*[F.col(c) for c in HOUR])
-    wanted = [F.struct(*[F.lit(v).cast("int").alias(c) for v, c in zip(h, HOUR)]) for h in hours]
-    by_day = {}
+    by_day: dict[tuple[int, int], set[int]] = {}
     for y, m, d, _ in hours:
-        by_day.setdefault((y, m), set()).add(d)
+        by_day.setdefault((int(y), int(m)), set()).add(int(d))
     # A coarse year/month/day filter prunes directories cheaply; the exact
-    # hour list then removes the rest.
-    coarse = None
-    for (y, m), days in by_day.items():
-        part = (F.col("year") == y) & (F.col("month") == m) & F.col("day").isin(*sorted(days))
-        coarse = part if coarse is None else coarse | part
-    return existing.where(coarse).where(keys.isin(*wanted))
+    # hour list then removes the rest.  Both are written as one SQL
+    # expression, so a long hour list costs one call, not one per value.
+    coarse = " OR ".join(
+        f"(year = {y} AND month = {m} AND day IN ({', '.join(str(d) for d in sorted(days))}))"
+        for (y, m), days in sorted(by_day.items()))
+    exact = ", ".join(f"({int(y)}, {int(m)}, {int(d)}, {int(h)})" for y, m, d, h in sorted(hours))
+    return existing.where(F.expr(f"({coarse}) AND (year, month, day, hour) IN ({exact})"))
 
 
 def new_rows_by_hour(incoming: DataFrame, existing: DataFrame, key: str,

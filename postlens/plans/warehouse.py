@@ -18,16 +18,17 @@ from postlens.sources.catalog import Warehouse
 FIRST_LOAD_LAST_BATCH = 2016
 
 
-def new_warehouse(spark: SparkSession, name: str) -> Warehouse:
+def new_warehouse(spark: SparkSession, name: str, tables: list[str] | None = None) -> Warehouse:
+    """A warehouse in a fresh folder and database, with the given tables."""
     root = run_dir(spark, name)
     database = "postlens_" + root.rsplit("-", 1)[-1]
-    return Warehouse(spark, root, database).create()
+    return Warehouse(spark, root, database).create(tables)
 
 
 # ---------------------------------------------------------------- dimensions
 
 def _first_load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    wh = new_warehouse(spark, f"load_{table}")
+    wh = new_warehouse(spark, f"load_{table}", [table])
     build, _ = dims.DIMENSIONS[table]
     wh.insert(table, build(landing(spark, data_dir)))
     return wh.table(table)
@@ -58,7 +59,7 @@ def two_loads(spark: SparkSession, data_dir: str, table: str,
     """Load ``table`` from landing rows up to ``last_batch``, then from the
     later rows, inserting only (key, hour) pairs the first load lacks.  With
     ``replay`` the second load runs twice, which must add nothing."""
-    wh = new_warehouse(spark, f"incremental_{table}")
+    wh = new_warehouse(spark, f"incremental_{table}", [table])
     build, _ = dims.DIMENSIONS[table]
     rows = landing(spark, data_dir)
     wh.insert(table, build(rows.where(F.col("batch_id") <= last_batch)))
@@ -98,7 +99,7 @@ def _dimensions(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def build_fact_post_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert engagement versions of posts not yet in the stored fact."""
-    wh = new_warehouse(spark, "fact_post_engagement")
+    wh = new_warehouse(spark, "fact_post_engagement", ["fact_post_engagement"])
     d = _dimensions(spark, data_dir)
     wh.insert("fact_post_engagement",
               facts.fact_post_engagement(d["dim_post"], wh.table("fact_post_engagement")))
@@ -107,7 +108,7 @@ def build_fact_post_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_fact_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert activity versions of users not yet in the stored fact."""
-    wh = new_warehouse(spark, "fact_user_activity")
+    wh = new_warehouse(spark, "fact_user_activity", ["fact_user_activity"])
     d = _dimensions(spark, data_dir)
     wh.insert("fact_user_activity",
               facts.fact_user_activity(d["dim_user"], wh.table("fact_user_activity")))
@@ -116,7 +117,7 @@ def build_fact_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_fact_user_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the per-post fact and replace the stored one."""
-    wh = new_warehouse(spark, "fact_user_posts")
+    wh = new_warehouse(spark, "fact_user_posts", ["fact_user_posts"])
     d = _dimensions(spark, data_dir)
     wh.replace("fact_user_posts", facts.fact_user_posts(d["dim_post"], d["dim_user"], d["dim_media"]))
     return wh.table("fact_user_posts")
@@ -125,7 +126,7 @@ def build_fact_user_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_fact_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append this run's totals row under a new run_id and return it."""
     import uuid
-    wh = new_warehouse(spark, "fact_totals")
+    wh = new_warehouse(spark, "fact_totals", ["fact_totals"])
     d = _dimensions(spark, data_dir)
     run_id = uuid.uuid4().hex
     totals = facts.fact_totals(d["dim_post"], d["dim_user"], d["dim_media"], d["dim_place"])

@@ -102,11 +102,13 @@ class Warehouse:
         out["fact_totals"] = (T.StructType([T.StructField("run_id", T.StringType())] + totals.schema.fields), [])
         return out
 
-    def create(self) -> "Warehouse":
-        """Idempotently create the database and all eight tables."""
+    def create(self, tables: list[str] | None = None) -> "Warehouse":
+        """Idempotently create the database and the given tables (all eight
+        by default)."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_db'")
         for table, (schema, parts) in self.schemas().items():
-            create_table(self.spark, self.name(table), schema, self.location(table), parts)
+            if tables is None or table in tables:
+                create_table(self.spark, self.name(table), schema, self.location(table), parts)
         return self
 
     def table(self, table: str) -> DataFrame:

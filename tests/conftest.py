@@ -22,6 +22,9 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.ui.showConsoleProgress", "false")
+        # One machine: list hour folders in the driver, not with a job.
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
