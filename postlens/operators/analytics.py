@@ -198,3 +198,18 @@ def hashtag_check(landing: DataFrame) -> DataFrame:
     rows = landing.select("id", F.col("hashtags").alias("stored"), extracted.alias("extracted"))
     bad = rows.where(F.col("stored").isNull() | ~F.col("stored").eqNullSafe(F.col("extracted")))
     return bad.groupBy("id", "stored").agg(F.min("extracted").alias("extracted"))
+
+
+def author_daily_activity(landing: DataFrame) -> DataFrame:
+    """Per author and UTC day of creation: distinct posts, and the sums of
+    their peak likes and impressions.  Posts are reduced to one row each
+    before the author grouping, so the hot account costs one partial row
+    per task."""
+    peaks = post_peaks(landing, ("likes", "impressions"))
+    authored = (landing.where(F.col("author_id").isNotNull() & F.col("id").isNotNull())
+                .select("author_id", "id", utc_day().alias("day")).distinct())
+    return authored.join(peaks, "id").groupBy("author_id", "day").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.sum("likes").cast("long").alias("likes"),
+        F.sum("impressions").cast("long").alias("impressions"),
+    )

@@ -20,8 +20,11 @@ def hours_in(df: DataFrame, limit: int = MAX_PRUNED_HOURS) -> list[tuple] | None
     """Distinct (year, month, day, hour) of a batch, or None when there are
     more than ``limit`` of them.  Only the hour keys are collected, never
     rows."""
-    hours = df.select(*HOUR).distinct().limit(limit + 1).collect()
-    return None if len(hours) > limit else [tuple(h) for h in hours]
+    hours = [tuple(h) for h in df.select(*HOUR).distinct().limit(limit + 1).collect()]
+    # Too many hours, or rows without a time: read the whole table instead.
+    if len(hours) > limit or any(v is None for h in hours for v in h):
+        return None
+    return hours
 
 
 def restrict_to_hours(existing: DataFrame, hours: list[tuple] | None) -> DataFrame:

@@ -61,6 +61,10 @@ def hashtag_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.hashtag_check(landing(spark, data_dir))
 
 
+def author_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.author_daily_activity(landing(spark, data_dir))
+
+
 def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_threads(landing(spark, data_dir))
 
@@ -181,3 +185,11 @@ WITH x AS (
   FROM landing_posts)
 SELECT id, stored, min(extracted) AS extracted FROM x
 WHERE stored IS NULL OR stored <> extracted GROUP BY id, stored"""
+
+AUTHOR_DAILY_ACTIVITY_SQL = f"""
+WITH {_PEAKS_SQL},
+authored AS (SELECT DISTINCT author_id, id, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day
+             FROM landing_posts WHERE author_id IS NOT NULL AND id IS NOT NULL)
+SELECT author_id, day, count(*) AS posts, CAST(sum(likes) AS BIGINT) AS likes,
+  CAST(sum(impressions) AS BIGINT) AS impressions
+FROM authored JOIN peaks USING (id) GROUP BY author_id, day"""

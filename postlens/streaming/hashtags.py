@@ -46,7 +46,16 @@ class HourlyHashtagCounts:
             "id", hour_start.alias("hour_start"), F.col("f.hashtags").alias("hashtags"),
             *hour_parts(F.col("f.created_at")))
         stored = self._stored_firsts()
-        new = firsts if stored is None else firsts.join(stored.select("id"), "id", "left_anti")
+        if stored is None:
+            new = firsts
+        else:
+            # Ids of this batch already stored: the stored table is the
+            # probe side of a semi-join against the batch's ids (broadcast
+            # when small), so only its id column is scanned and nothing of
+            # it shuffles; the batch then drops those few ids.
+            batch_ids = firsts.select("id")
+            seen = stored.select("id").join(batch_ids, "id", "left_semi")
+            new = firsts.join(seen, "id", "left_anti")
         new.write.mode("append").partitionBy(*HOUR).parquet(self.first_path)
         hours = hours_in(firsts)
         current = restrict_to_hours(self.spark.read.parquet(self.first_path), hours)

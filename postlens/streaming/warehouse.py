@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postlens.operators import facts, insights
 from postlens.operators.dimensions import DIMENSIONS, post_rows, user_rows
-from postlens.operators.joins import new_rows_by_hour
+from postlens.functions.time import hour_parts
+from postlens.operators.joins import hours_in, new_rows_by_hour, restrict_to_hours
 from postlens.schemas import HOUR
 from postlens.sources.catalog import Warehouse
 from postlens.streaming.ingest import start_stream
@@ -98,10 +99,15 @@ class WarehouseRefresh:
             self.wh.insert(name, new)
             added[name] = new.count()
         dims = {name: self.wh.table(name) for name in DIMENSIONS}
+        # An id missing from an insert-only fact was missing from its
+        # dimension before this pass too, so all of its dimension rows were
+        # inserted by this pass (or by a failed attempt at it), in the hours
+        # of this pass's posts: only those hour partitions are read.
+        hours = hours_in(rows.select(*hour_parts(F.col("created_at"))))
         post_ids = rows.select(F.col("id").alias("tweet_id")).distinct()
         user_ids = rows.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-        touched_posts = dims["dim_post"].join(post_ids, "tweet_id", "left_semi")
-        touched_users = dims["dim_user"].join(user_ids, "user_id", "left_semi")
+        touched_posts = restrict_to_hours(dims["dim_post"], hours).join(post_ids, "tweet_id", "left_semi")
+        touched_users = restrict_to_hours(dims["dim_user"], hours).join(user_ids, "user_id", "left_semi")
         for name, new in (
             ("fact_post_engagement",
              facts.fact_post_engagement(touched_posts, self.wh.table("fact_post_engagement"))),

@@ -19,6 +19,7 @@ CASES = [
     (R.conversation_sizes, R.CONVERSATION_SIZES_SQL),
     (R.reply_threads, R.REPLY_THREADS_SQL),
     (R.hashtag_check, R.HASHTAG_CHECK_SQL),
+    (R.author_daily_activity, R.AUTHOR_DAILY_ACTIVITY_SQL),
 ]
 
 
