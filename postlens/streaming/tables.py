@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postlens.schemas import POST_LINES
 from postlens.sources.catalog import create_table
-from postlens.streaming.ingest import start_stream
 
 
 def stream_to_table(lines: DataFrame, table: str, checkpoint: str, location: str | None = None,
@@ -25,5 +24,3 @@ def stream_to_table(lines: DataFrame, table: str, checkpoint: str, location: str
         writer = writer.trigger(processingTime=every)
     return writer.toTable(table)
 
-
-__all__ = ["stream_to_table", "start_stream"]

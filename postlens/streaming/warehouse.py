@@ -49,8 +49,9 @@ class DimensionStreamLoad:
         self.rows = self.BUILDERS[table]
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        firsts = first_batch_versions(self.rows(batch), self.key)
-        new = new_rows_by_hour(firsts, self.wh.table(self.table), self.key)
+        rows = self.rows(batch)
+        firsts = first_batch_versions(rows, self.key)
+        new = new_rows_by_hour(firsts, self.wh.table(self.table), self.key, hours_from=rows)
         self.wh.insert(self.table, new)
 
 
