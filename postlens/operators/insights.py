@@ -10,10 +10,15 @@ from postlens.functions.values import placeholder_to_null
 from postlens.operators.basic import top_k
 
 
+def explode_hashtags(posts: DataFrame, column: str = "hashtags_list") -> DataFrame:
+    """One row per hashtag occurrence (repeats within a post included)."""
+    return posts.select(F.explode(column).alias("hashtag"))
+
+
 def top_hashtags(posts: DataFrame, k: int = 10) -> DataFrame:
     """Most frequent hashtags over post-dimension rows: every element of
     every row counts, case-sensitive; ties by hashtag ascending."""
-    tags = posts.select(F.explode("hashtags_list").alias("hashtag"))
+    tags = explode_hashtags(posts)
     counts = tags.groupBy("hashtag").agg(F.count(F.lit(1)).alias("count"))
     return top_k(counts, "count", "hashtag", k)
 

@@ -64,6 +64,27 @@ def stream_dimension_load(landing_stream: DataFrame, warehouse: Warehouse, table
     return start_stream(writer, every, once)
 
 
+def load_late_posts(batch: DataFrame, warehouse: Warehouse, materialise: bool = True) -> dict[str, DataFrame]:
+    """Insert a batch of landing records into the four dimensions.
+
+    A post goes to the hour it was created in, however late it arrives; a
+    re-delivered post or snapshot adds nothing because rows are inserted only
+    for (key, hour) pairs not stored yet.  There is no watermark, so no post
+    is dropped for its age.  Returns the inserted rows per dimension,
+    checkpointed to the shared folder when ``materialise`` is set (they can
+    then be counted or reused without re-running the guard, which would by
+    then find them stored).
+    """
+    inserted = {}
+    for name, (build, _) in DIMENSIONS.items():
+        new = build(batch, existing=warehouse.table(name))
+        if materialise:
+            new = new.checkpoint()
+        warehouse.insert(name, new)
+        inserted[name] = new
+    return inserted
+
+
 INSIGHTS = {
     "top_hashtags": lambda d: insights.top_hashtags(d["dim_post"]),
     "top_users": lambda d: insights.top_users(d["dim_user"]),
@@ -94,11 +115,7 @@ class WarehouseRefresh:
         return self.wh.spark
 
     def load(self, rows: DataFrame, run_id: str | None = None) -> dict[str, int]:
-        added = {}
-        for name, (build, _) in DIMENSIONS.items():
-            new = build(rows, existing=self.wh.table(name)).checkpoint()
-            self.wh.insert(name, new)
-            added[name] = new.count()
+        added = {name: new.count() for name, new in load_late_posts(rows, self.wh).items()}
         dims = {name: self.wh.table(name) for name in DIMENSIONS}
         # An id missing from an insert-only fact was missing from its
         # dimension before this pass too, so all of its dimension rows were
