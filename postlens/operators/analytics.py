@@ -213,3 +213,25 @@ def author_daily_activity(landing: DataFrame) -> DataFrame:
         F.sum("likes").cast("long").alias("likes"),
         F.sum("impressions").cast("long").alias("impressions"),
     )
+
+
+def username_changes(landing: DataFrame) -> DataFrame:
+    """Accounts seen under more than one username: how many names, the
+    name on their earliest and on their latest post, and when those posts
+    were created.  Names are compared exactly; rows without a username are
+    ignored.  Built from per-account minima and maxima only, so no account's
+    rows are gathered in one place."""
+    named = landing.where(F.col("user_id").isNotNull() & F.col("user_username").isNotNull())
+    order = F.struct(F.col("created_at"), F.col("user_username"))
+    per_user = named.groupBy("user_id").agg(
+        F.count_distinct("user_username").alias("names"),
+        F.min(order).alias("first"),
+        F.max(order).alias("last"),
+    ).where(F.col("names") > 1)
+    return per_user.select(
+        "user_id", "names",
+        F.col("first.user_username").alias("first_username"),
+        F.col("last.user_username").alias("last_username"),
+        F.col("first.created_at").alias("first_seen"),
+        F.col("last.created_at").alias("last_seen"),
+    )

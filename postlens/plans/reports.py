@@ -65,6 +65,10 @@ def author_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.author_daily_activity(landing(spark, data_dir))
 
 
+def username_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.username_changes(landing(spark, data_dir))
+
+
 def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_threads(landing(spark, data_dir))
 
@@ -193,3 +197,12 @@ authored AS (SELECT DISTINCT author_id, id, CAST(created_at AT TIME ZONE 'UTC' A
 SELECT author_id, day, count(*) AS posts, CAST(sum(likes) AS BIGINT) AS likes,
   CAST(sum(impressions) AS BIGINT) AS impressions
 FROM authored JOIN peaks USING (id) GROUP BY author_id, day"""
+
+USERNAME_CHANGES_SQL = """
+WITH n AS (SELECT user_id, user_username, created_at FROM landing_posts
+           WHERE user_id IS NOT NULL AND user_username IS NOT NULL),
+g AS (SELECT user_id, count(DISTINCT user_username) AS names,
+        min((created_at, user_username)) AS f, max((created_at, user_username)) AS l
+      FROM n GROUP BY user_id HAVING count(DISTINCT user_username) > 1)
+SELECT user_id, names, f[2] AS first_username, l[2] AS last_username,
+  f[1] AS first_seen, l[1] AS last_seen FROM g"""

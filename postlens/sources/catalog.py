@@ -90,15 +90,15 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def schemas(self) -> dict[str, tuple[T.StructType, list[str]]]:
-        from postlens.operators import dimensions as D, facts as F_
+        from postlens.operators import dimensions as D, facts as fact_ops
         landing = empty(self.spark, LANDING)
         dims = {name: fn(landing) for name, (fn, _) in D.DIMENSIONS.items()}
         out = {name: (df.schema, HOUR) for name, df in dims.items()}
-        out["fact_post_engagement"] = (F_.fact_post_engagement(dims["dim_post"]).schema, [])
-        out["fact_user_activity"] = (F_.fact_user_activity(dims["dim_user"]).schema, [])
+        out["fact_post_engagement"] = (fact_ops.fact_post_engagement(dims["dim_post"]).schema, [])
+        out["fact_user_activity"] = (fact_ops.fact_user_activity(dims["dim_user"]).schema, [])
         out["fact_user_posts"] = (
-            F_.fact_user_posts(dims["dim_post"], dims["dim_user"], dims["dim_media"]).schema, [])
-        totals = F_.fact_totals(dims["dim_post"], dims["dim_user"], dims["dim_media"], dims["dim_place"])
+            fact_ops.fact_user_posts(dims["dim_post"], dims["dim_user"], dims["dim_media"]).schema, [])
+        totals = fact_ops.fact_totals(dims["dim_post"], dims["dim_user"], dims["dim_media"], dims["dim_place"])
         out["fact_totals"] = (T.StructType([T.StructField("run_id", T.StringType())] + totals.schema.fields), [])
         return out
 

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from postlens.operators.basic import top_k
 from postlens.operators.dimensions import post_rows
 from postlens.operators.joins import hours_in, restrict_to_hours
-from postlens.schemas import HOUR
 from postlens.functions.time import hour_parts
+from postlens.schemas import HOUR
 from postlens.streaming.ingest import landing_records, parse_posts, start_stream
 
 
@@ -39,6 +39,15 @@ class HourlyHashtagCounts:
             return None
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
+        # The micro-batch is read several times; keep it in executor memory
+        # for this call (a lost copy is recomputed from the replayable source).
+        batch.persist()
+        try:
+            self._process(batch)
+        finally:
+            batch.unpersist()
+
+    def _process(self, batch: DataFrame) -> None:
         landed = landing_records(parse_posts(batch), keep=("line_id",))
         first = F.min_by(F.struct("created_at", "hashtags"), F.col("line_id"))
         hour_start = F.date_trunc("hour", F.col("f.created_at"))

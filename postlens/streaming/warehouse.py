@@ -49,6 +49,13 @@ class DimensionStreamLoad:
         self.rows = self.BUILDERS[table]
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
+        batch.persist()
+        try:
+            self._load(batch)
+        finally:
+            batch.unpersist()
+
+    def _load(self, batch: DataFrame) -> None:
         rows = self.rows(batch)
         firsts = first_batch_versions(rows, self.key)
         new = new_rows_by_hour(firsts, self.wh.table(self.table), self.key, hours_from=rows)
@@ -159,7 +166,13 @@ class WarehouseRefresh:
         return sorted(out.items())
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        self.load(batch, run_id=f"epoch-{epoch_id}")
+        # The pass reads the micro-batch many times; keep it cached for the
+        # pass (a lost copy is recomputed from the replayable source).
+        batch.persist()
+        try:
+            self.load(batch, run_id=f"epoch-{epoch_id}")
+        finally:
+            batch.unpersist()
 
 
 def refresh_warehouse(landing_stream: DataFrame, warehouse: Warehouse, checkpoint: str,

@@ -20,6 +20,7 @@ CASES = [
     (R.reply_threads, R.REPLY_THREADS_SQL),
     (R.hashtag_check, R.HASHTAG_CHECK_SQL),
     (R.author_daily_activity, R.AUTHOR_DAILY_ACTIVITY_SQL),
+    (R.username_changes, R.USERNAME_CHANGES_SQL),
 ]
 
 
