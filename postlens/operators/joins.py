@@ -59,6 +59,34 @@ def new_rows_by_hour(incoming: DataFrame, existing: DataFrame, key: str,
     return incoming.join(existing.select(key, *HOUR), [key, *HOUR], "left_anti")
 
 
+# A key with at least this many rows on the probe side of a lookup is hot.
+HOT_KEY_ROWS = 1_000_000
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Keys with at least ``min_rows`` rows.  There are at most
+    ``rows / min_rows`` of them, which bounds what is broadcast below."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows).select(key)
+
+
+def lookup_join(left: DataFrame, right: DataFrame, key: str, how: str = "left",
+                min_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Join ``left`` to ``right``, which has at most one row per key, so
+    that no key's rows meet in one task.
+
+    Rows of hot keys (``hot_keys``) are joined to a broadcast copy of their
+    few lookup rows where they lie, without a shuffle; all other rows take
+    the usual shuffle join.  Both branches read ``left`` through the same
+    exchange, which the planner reuses.
+    """
+    hot = F.broadcast(hot_keys(left, key, min_rows).withColumn("_hot", F.lit(True)))
+    marked = left.join(hot, key, "left")
+    hot_rows = marked.where(F.col("_hot")).drop("_hot")
+    cold_rows = marked.where(F.col("_hot").isNull()).drop("_hot")
+    hot_lookup = F.broadcast(right.join(hot.drop("_hot"), key, "left_semi"))
+    return hot_rows.join(hot_lookup, key, how).unionByName(cold_rows.join(right, key, how))
+
+
 def new_rows_by_key(incoming: DataFrame, existing: DataFrame, key: str) -> DataFrame:
     """Rows of ``incoming`` whose key has no row in ``existing``."""
     return incoming.join(existing.select(key).distinct(), key, "left_anti")
