@@ -5,7 +5,8 @@ ancestor by that ancestor's known ancestor and adds the distances, so a chain
 of length n resolves in about log2(n) passes, each one equi-join on the
 ancestor id.  The state is checkpointed to the shared folder after every
 pass, which cuts the growing lineage and lets a lost executor recompute only
-the last pass.
+the last pass.  Ancestors shared by very many posts (a viral root) are
+joined in place from a broadcast copy, so they never load one task.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.operators.joins import HOT_KEY_ROWS, lookup_join
+
 # More passes than any chain can need (chains up to 2^62 posts long).
 MAX_PASSES = 62
 
@@ -31,10 +34,12 @@ def reply_parents(landing: DataFrame) -> DataFrame:
         "id", F.when(F.col("landed"), F.col("parent")).alias("parent"))
 
 
-def _jump(state: DataFrame) -> DataFrame:
+def _jump(state: DataFrame, hot_rows: int) -> DataFrame:
     above = state.select(F.col("id").alias("anc"), F.col("anc").alias("anc2"),
                          F.col("d").alias("d2"), F.col("resolved").alias("resolved2"))
-    nxt = state.join(above, "anc", "inner")
+    # A viral root can be the ancestor of a large share of all posts:
+    # lookup_join keeps such an ancestor's rows where they lie.
+    nxt = lookup_join(state, above, "anc", "inner", min_rows=hot_rows)
     return nxt.select(
         "id",
         F.col("anc2").alias("anc"),
@@ -43,7 +48,7 @@ def _jump(state: DataFrame) -> DataFrame:
     )
 
 
-def reply_threads(landing: DataFrame) -> DataFrame:
+def reply_threads(landing: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Per distinct landed post: root_id of its reply chain and depth (0 for
     a root).  Should parents ever form a loop, posts on or leading into it
     get the loop's smallest id (as a number) as root_id and a null depth."""
@@ -64,7 +69,7 @@ def reply_threads(landing: DataFrame) -> DataFrame:
     for _ in range(MAX_PASSES):
         if open_before == 0:
             break
-        state = _jump(state).checkpoint()
+        state = _jump(state, hot_rows).checkpoint()
         open_now = state.where(~F.col("resolved")).count()
         if open_now == open_before:
             break

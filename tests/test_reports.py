@@ -29,3 +29,17 @@ CASES = [
 def test_matches_sql(spark, job, sql, sf):
     folder = data_dir(sf)
     assert_same(job(spark, folder), sql, folder)
+
+
+def test_reply_threads_hot_root_chain_and_loop(spark):
+    from postlens.operators.threads import reply_threads
+    # Made-up reply links: 300 replies to one root, a chain of depth 5, a loop.
+    links = ([("r", None)] + [(f"c{i}", "r") for i in range(300)] + [("a0", None)]
+             + [(f"a{i}", f"a{i - 1}") for i in range(1, 6)] + [("7", "8"), ("8", "9"), ("9", "7")])
+    df = spark.createDataFrame(
+        [(i, [{"type": "replied_to", "id": p}] if p else []) for i, p in links],
+        "id string, referenced_tweets array<map<string,string>>")
+    out = {r.id: (r.root_id, r.depth) for r in reply_threads(df, hot_rows=50).collect()}
+    assert len(out) == len(links)
+    assert out["c5"] == ("r", 1) and out["r"] == ("r", 0) and out["a5"] == ("a0", 5)
+    assert out["7"] == out["8"] == out["9"] == ("7", None)
