@@ -66,7 +66,7 @@ def fact_user_posts(posts: DataFrame, users: DataFrame, media: DataFrame) -> Dat
     with_author = lookup_join(per_post, known_users, "author_id", "left")
     keys = posts.select("tweet_id", F.explode("media_ids").alias("media_id")).distinct()
     known_media = media.select("media_id").distinct()
-    media_counts = keys.join(known_media, "media_id", "left_semi").groupBy("tweet_id").agg(
+    media_counts = lookup_join(keys, known_media, "media_id", "left_semi").groupBy("tweet_id").agg(
         F.count(F.lit(1)).alias("num_media"))
     return with_author.join(media_counts, "tweet_id", "left").select(
         "tweet_id", "user_id", "num_hashtags",
