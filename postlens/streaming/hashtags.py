@@ -96,10 +96,14 @@ def top_hashtags_stream(lines: DataFrame, path: str, checkpoint: str, k: int = 1
     re-delivered identical line changes nothing), a streaming aggregation
     keeps one running count per hashtag, and every micro-batch rewrites the
     small top-``k`` table at ``path``.  Both states are in the checkpoint.
-    The deduplication state grows with the post dimension: on a cluster use
-    the RocksDB state store.
+    Rows are deduplicated by the SHA-256 digest of their JSON form, so the
+    state holds 32 bytes per distinct row instead of the row and its text;
+    it still grows with the post dimension, so on a cluster use the RocksDB
+    state store.
     """
-    rows = post_rows(landing_records(parse_posts(lines))).dropDuplicates()
+    dims = post_rows(landing_records(parse_posts(lines)))
+    row_key = F.sha2(F.to_json(F.struct(*[F.col(c) for c in dims.columns])), 256)
+    rows = dims.select(row_key.alias("row_key"), "hashtags_list").dropDuplicates(["row_key"])
     counts = (rows.select(F.explode("hashtags_list").alias("hashtag"))
               .groupBy("hashtag").agg(F.count(F.lit(1)).alias("count")))
 
