@@ -11,7 +11,7 @@ from postlens.operators import facts, insights
 from postlens.operators.basic import after_batch
 from postlens.plans.inputs import landing
 from postlens.session import run_dir
-from postlens.sources.catalog import Warehouse
+from postlens.sources.catalog import Warehouse, new_run_id
 
 # Batch high-water mark that splits landing into a first and a second load:
 # the poll rounds of the first seven days (7 * 24 * 12 five-minute rounds).
@@ -116,19 +116,20 @@ def build_fact_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_fact_user_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute the per-post fact and replace the stored one."""
+    """Recompute the per-post fact, publish it as a new run (which replaces
+    the stored fact for readers) and return the latest run."""
     wh = new_warehouse(spark, "fact_user_posts", ["fact_user_posts"])
     d = _dimensions(spark, data_dir)
-    wh.replace("fact_user_posts", facts.fact_user_posts(d["dim_post"], d["dim_user"], d["dim_media"]))
-    return wh.table("fact_user_posts")
+    wh.publish("fact_user_posts", facts.fact_user_posts(d["dim_post"], d["dim_user"], d["dim_media"]),
+               new_run_id())
+    return wh.latest("fact_user_posts")
 
 
 def build_fact_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append this run's totals row under a new run_id and return it."""
-    import uuid
     wh = new_warehouse(spark, "fact_totals", ["fact_totals"])
     d = _dimensions(spark, data_dir)
-    run_id = uuid.uuid4().hex
+    run_id = new_run_id()
     totals = facts.fact_totals(d["dim_post"], d["dim_user"], d["dim_media"], d["dim_place"])
     wh.insert("fact_totals", totals.select(F.lit(run_id).alias("run_id"), "*"))
     return wh.table("fact_totals").where(F.col("run_id") == run_id).drop("run_id")

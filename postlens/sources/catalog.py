@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlens.schemas import HOUR, LANDING
@@ -96,8 +97,9 @@ class Warehouse:
         out = {name: (df.schema, HOUR) for name, df in dims.items()}
         out["fact_post_engagement"] = (fact_ops.fact_post_engagement(dims["dim_post"]).schema, [])
         out["fact_user_activity"] = (fact_ops.fact_user_activity(dims["dim_user"]).schema, [])
+        per_post = fact_ops.fact_user_posts(dims["dim_post"], dims["dim_user"], dims["dim_media"]).schema
         out["fact_user_posts"] = (
-            fact_ops.fact_user_posts(dims["dim_post"], dims["dim_user"], dims["dim_media"]).schema, [])
+            T.StructType(per_post.fields + [T.StructField("run_id", T.StringType())]), ["run_id"])
         totals = fact_ops.fact_totals(dims["dim_post"], dims["dim_user"], dims["dim_media"], dims["dim_place"])
         out["fact_totals"] = (T.StructType([T.StructField("run_id", T.StringType())] + totals.schema.fields), [])
         return out
@@ -120,10 +122,28 @@ class Warehouse:
             df = rebalance_by_hour(df)
         insert_rows(df, self.name(table))
 
-    def replace(self, table: str, df: DataFrame) -> None:
-        """Replace the contents of a table that is recomputed in full from
-        other tables (never from itself)."""
-        df.write.mode("overwrite").insertInto(self.name(table))
+    def publish(self, table: str, df: DataFrame, run_id: str) -> None:
+        """Store a full recomputation of a run-versioned table as the new
+        run ``run_id``.  Nothing is deleted: readers see the latest complete
+        run (``latest``), so a failed run never leaves a half-written table,
+        and old runs stay until the operator removes them."""
+        insert_rows(df.withColumn("run_id", F.lit(run_id)), self.name(table))
+
+    def latest(self, table: str) -> DataFrame:
+        """The rows of the newest run of a run-versioned table."""
+        runs = [r[0].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()]
+        rows = self.table(table)
+        if not runs:
+            return rows.where(F.lit(False)).drop("run_id")
+        return rows.where(F.col("run_id") == F.lit(max(runs))).drop("run_id")
+
+
+def new_run_id() -> str:
+    """A run id that sorts by start time (UTC, microseconds) and is unique."""
+    import datetime as dt
+    import uuid
+    now = dt.datetime.now(dt.timezone.utc)
+    return f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
 def create_warehouse(spark: SparkSession, root: str, database: str = "postlens") -> Warehouse:

@@ -18,13 +18,15 @@ class HourlyHashtagCounts:
     """Per creation hour and hashtag, the distinct posts carrying it, kept
     up to date per micro-batch.
 
-    State lives in two Parquet tables under ``root``: ``first_lines`` (one row
-    per post id: the hour and hashtags of its first usable line) and
-    ``counts`` (partitioned by hour).  Each micro-batch keeps, per post id, its
-    first line in line order, drops ids already stored, appends the rest, and
-    recomputes the counts of just the hours it touched from ``first_lines``,
-    replacing those hour partitions.  Replaying a micro-batch after a failure
-    therefore changes nothing, and late posts update their own old hour.
+    State lives in two append-only Parquet tables under ``root``:
+    ``first_lines`` (one row per post id: the hour and hashtags of its first
+    usable line) and ``counts`` (partitioned by hour).  Each micro-batch
+    keeps, per post id, its first line in line order, drops ids already
+    stored, appends the rest, and recomputes the complete counts of just the
+    hours it touched from ``first_lines``, appending them under its epoch.
+    The result of an hour is its newest epoch's counts.  Replaying a
+    micro-batch after a failure therefore changes nothing, late posts update
+    their own old hour, and nothing stored is ever rewritten.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -43,11 +45,11 @@ class HourlyHashtagCounts:
         # for this call (a lost copy is recomputed from the replayable source).
         batch.persist()
         try:
-            self._process(batch)
+            self._process(batch, epoch_id)
         finally:
             batch.unpersist()
 
-    def _process(self, batch: DataFrame) -> None:
+    def _process(self, batch: DataFrame, epoch_id: int) -> None:
         landed = landing_records(parse_posts(batch), keep=("line_id",))
         first = F.min_by(F.struct("created_at", "hashtags"), F.col("line_id"))
         hour_start = F.date_trunc("hour", F.col("f.created_at"))
@@ -71,11 +73,16 @@ class HourlyHashtagCounts:
         pairs = current.select("hour_start", "id", F.explode(F.array_distinct("hashtags")).alias("hashtag"),
                                *HOUR)
         counts = pairs.groupBy(*HOUR, "hour_start", "hashtag").agg(F.count(F.lit(1)).alias("posts"))
-        (counts.repartition(*HOUR).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*HOUR).parquet(self.counts_path))
+        (counts.withColumn("epoch", F.lit(epoch_id).cast("long")).repartition(*HOUR)
+         .write.mode("append").partitionBy(*HOUR).parquet(self.counts_path))
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(self.counts_path).select("hour_start", "hashtag", "posts")
+        """Counts per (hour_start, hashtag) from each hour's newest epoch."""
+        stored = self.spark.read.parquet(self.counts_path)
+        newest = stored.groupBy("hour_start").agg(F.max("epoch").alias("epoch"))
+        latest = stored.join(newest, ["hour_start", "epoch"], "left_semi")
+        # A replayed epoch may have appended the same counts twice.
+        return latest.groupBy("hour_start", "hashtag").agg(F.max("posts").alias("posts"))
 
 
 def hourly_hashtag_counts_stream(lines: DataFrame, root: str, checkpoint: str,
@@ -99,7 +106,8 @@ def top_hashtags_stream(lines: DataFrame, path: str, checkpoint: str, k: int = 1
     Rows are deduplicated by the SHA-256 digest of their JSON form, so the
     state holds 32 bytes per distinct row instead of the row and its text;
     it still grows with the post dimension, so on a cluster use the RocksDB
-    state store.
+    state store.  Each micro-batch appends its top-``k`` under its epoch;
+    ``read_top`` returns the newest.
     """
     dims = post_rows(landing_records(parse_posts(lines)))
     row_key = F.sha2(F.to_json(F.struct(*[F.col(c) for c in dims.columns])), 256)
@@ -108,8 +116,18 @@ def top_hashtags_stream(lines: DataFrame, path: str, checkpoint: str, k: int = 1
               .groupBy("hashtag").agg(F.count(F.lit(1)).alias("count")))
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        top_k(batch, "count", "hashtag", k).coalesce(1).write.mode("overwrite").parquet(path)
+        top = top_k(batch, "count", "hashtag", k).withColumn("epoch", F.lit(epoch_id).cast("long"))
+        top.coalesce(1).write.mode("append").parquet(path)
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
     return start_stream(writer, every, once)
+
+
+def read_top(spark: SparkSession, path: str) -> DataFrame:
+    """The newest top list written by ``top_hashtags_stream``."""
+    stored = spark.read.parquet(path)
+    newest = stored.agg(F.max("epoch").alias("epoch"))
+    # A replayed epoch may have appended the same list twice.
+    return (stored.join(newest, "epoch", "left_semi").drop("epoch")
+            .dropDuplicates(["rank"]))

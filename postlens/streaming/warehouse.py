@@ -3,8 +3,6 @@ the incremental refresh of dimensions, facts, totals and insights."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +12,7 @@ from postlens.operators.dimensions import DIMENSIONS, post_rows, user_rows
 from postlens.functions.time import hour_parts
 from postlens.operators.joins import hours_in, new_rows_by_hour, restrict_to_hours
 from postlens.schemas import HOUR
-from postlens.sources.catalog import Warehouse
+from postlens.sources.catalog import Warehouse, new_run_id
 from postlens.streaming.ingest import start_stream
 
 
@@ -142,16 +140,20 @@ class WarehouseRefresh:
             new = new.checkpoint()
             self.wh.insert(name, new)
             added[name] = new.count()
-        per_post = facts.fact_user_posts(dims["dim_post"], dims["dim_user"], dims["dim_media"]).checkpoint()
-        self.wh.replace("fact_user_posts", per_post)
-        added["fact_user_posts"] = self.wh.table("fact_user_posts").count()
+        run_id = run_id or new_run_id()
+        per_post = facts.fact_user_posts(dims["dim_post"], dims["dim_user"], dims["dim_media"])
+        self.wh.publish("fact_user_posts", per_post, run_id)
+        added["fact_user_posts"] = self.wh.latest("fact_user_posts").count()
         totals = facts.fact_totals(dims["dim_post"], dims["dim_user"], dims["dim_media"], dims["dim_place"])
-        self.wh.insert("fact_totals", totals.select(F.lit(run_id or uuid.uuid4().hex).alias("run_id"), "*"))
+        self.wh.insert("fact_totals", totals.select(F.lit(run_id).alias("run_id"), "*"))
         added["fact_totals"] = 1
+        # Insights are appended under the run id; a reader takes the newest
+        # run (see ``insight``), so nothing stored is ever rewritten.
         for name, build in INSIGHTS.items():
             path = f"{self.wh.root}/insights/{name}"
-            build(dims).coalesce(1).write.mode("overwrite").parquet(path)
-            added[name] = self.spark.read.parquet(path).count()
+            build(dims).withColumn("run_id", F.lit(run_id)).coalesce(1).write.mode("append") \
+                .partitionBy("run_id").parquet(path)
+            added[name] = self.insight(name, run_id).count()
         self.passes.append(added)
         return added
 
@@ -165,12 +167,19 @@ class WarehouseRefresh:
                 out[name] = n if name in recomputed else out.get(name, 0) + n
         return sorted(out.items())
 
+    def insight(self, name: str, run_id: str | None = None) -> DataFrame:
+        """An insight as computed by run ``run_id``, or by the newest run."""
+        stored = self.spark.read.parquet(f"{self.wh.root}/insights/{name}")
+        if run_id is None:
+            run_id = stored.agg(F.max("run_id")).first()[0]
+        return stored.where(F.col("run_id") == F.lit(run_id)).drop("run_id")
+
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         # The pass reads the micro-batch many times; keep it cached for the
         # pass (a lost copy is recomputed from the replayable source).
         batch.persist()
         try:
-            self.load(batch, run_id=f"epoch-{epoch_id}")
+            self.load(batch)
         finally:
             batch.unpersist()
 
