@@ -84,3 +84,29 @@ def test_refresh_is_safe_to_rerun(spark):
         assert again[table] == 0, table
     assert again["fact_totals"] == 1
     assert wh.table("fact_totals").count() == 2
+
+
+def test_late_post_after_restart_lands_once_in_its_hour(spark, tmp_path):
+    # Made-up delivered lines: the second file, read after a restart,
+    # carries a post created five days before the first one.
+    schema = "line_id bigint, received_at timestamp, value string"
+    src, out, ck = tmp_path / "in", str(tmp_path / "landing"), str(tmp_path / "ck")
+    fresh = '{"id": "10", "created_at": "2024-03-10T12:30:00.000Z", "batch_id": 5}'
+    late = '{"id": "11", "created_at": "2024-03-05T08:15:00.000Z", "batch_id": 6}'
+    import datetime as dt
+    now = dt.datetime(2024, 3, 10, 13)
+
+    def run():
+        stream = read_line_stream(spark, str(src) + "/*")
+        for q in ingest_stream(stream, out, str(tmp_path / "rejects"), ck, once=True):
+            q.awaitTermination()
+
+    spark.createDataFrame([(1, now, fresh)], schema).write.parquet(str(src / "part1"))
+    run()
+    spark.createDataFrame([(2, now, late), (3, now, late)], schema).write.parquet(str(src / "part2"))
+    run()
+    run()
+    got = sorted((r.id, r.year, r.month, r.day, r.hour) for r in read_landed(spark, out).collect())
+    # The late line was delivered twice: two landing rows, both in its own
+    # hour; the restart itself added nothing.
+    assert got == [("10", 2024, 3, 10, 12), ("11", 2024, 3, 5, 8), ("11", 2024, 3, 5, 8)]
