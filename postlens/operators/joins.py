@@ -61,12 +61,19 @@ def new_rows_by_hour(incoming: DataFrame, existing: DataFrame, key: str,
 
 # A key with at least this many rows on the probe side of a lookup is hot.
 HOT_KEY_ROWS = 1_000_000
+# At most this many hot keys (the hottest) take the broadcast path, which
+# bounds the broadcast whatever the data size.
+MAX_HOT_KEYS = 10_000
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Keys with at least ``min_rows`` rows.  There are at most
-    ``rows / min_rows`` of them, which bounds what is broadcast below."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows).select(key)
+def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS,
+             limit: int = MAX_HOT_KEYS) -> DataFrame:
+    """The (at most ``limit``) keys with the most rows, among those with at
+    least ``min_rows``.  Counting is a partial aggregation, and the hottest
+    are taken per task before the final sort, so a hot key costs one row per
+    task."""
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
+    return counts.orderBy(F.col("_n").desc(), F.col(key)).limit(limit).select(key)
 
 
 def lookup_join(left: DataFrame, right: DataFrame, key: str, how: str = "left",
@@ -74,10 +81,12 @@ def lookup_join(left: DataFrame, right: DataFrame, key: str, how: str = "left",
     """Join ``left`` to ``right``, which has at most one row per key, so
     that no key's rows meet in one task.
 
-    Rows of hot keys (``hot_keys``) are joined to a broadcast copy of their
-    few lookup rows where they lie, without a shuffle; all other rows take
-    the usual shuffle join.  Both branches read ``left`` through the same
-    exchange, which the planner reuses.
+    Rows of hot keys (``hot_keys``, at most ``MAX_HOT_KEYS`` of them, so the
+    broadcast is bounded) are joined to a broadcast copy of their few lookup
+    rows where they lie, without a shuffle; all other rows take the usual
+    shuffle join, where adaptive skew handling still splits any remaining
+    large key.  Both branches read ``left`` through the same exchange, which
+    the planner reuses.
     """
     hot = F.broadcast(hot_keys(left, key, min_rows).withColumn("_hot", F.lit(True)))
     marked = left.join(hot, key, "left")

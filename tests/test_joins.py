@@ -10,6 +10,7 @@ def test_lookup_join_equals_plain_join_with_hot_keys(spark):
         "n int, k string")
     right = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3), ("d", 4)], "k string, v int")
     assert [r.k for r in hot_keys(left, "k", 10).collect()] == ["a"]
+    assert hot_keys(left, "k", 1, limit=2).count() == 2
     for how in ("left", "inner"):
         got = Counter(lookup_join(left, right, "k", how, min_rows=10).select("n", "k", "v").collect())
         want = Counter(left.join(right, "k", how).select("n", "k", "v").collect())
