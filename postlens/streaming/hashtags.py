@@ -11,6 +11,7 @@ from postlens.operators.dimensions import post_rows
 from postlens.operators.joins import hours_in, restrict_to_hours
 from postlens.functions.time import hour_parts
 from postlens.schemas import HOUR
+from postlens.sources.lines import path_exists
 from postlens.streaming.ingest import landing_records, parse_posts, start_stream
 
 
@@ -35,10 +36,11 @@ class HourlyHashtagCounts:
         self.counts_path = f"{root}/counts"
 
     def _stored_firsts(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.first_path)
-        except Exception:
+        # Only a missing folder means "nothing stored yet"; any other read
+        # failure must fail the micro-batch, which is then retried.
+        if not path_exists(self.spark, self.first_path):
             return None
+        return self.spark.read.parquet(self.first_path)
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         # The micro-batch is read several times; keep it in executor memory
