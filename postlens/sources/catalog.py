@@ -119,7 +119,8 @@ class Warehouse:
     def insert(self, table: str, df: DataFrame) -> None:
         from postlens.sources.landing import rebalance_by_hour
         if set(HOUR) <= set(df.columns):
-            df = rebalance_by_hour(df)
+            # The first column is the dimension's key.
+            df = rebalance_by_hour(df, df.columns[0])
         insert_rows(df, self.name(table))
 
     def publish(self, table: str, df: DataFrame, run_id: str) -> None:
