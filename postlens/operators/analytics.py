@@ -16,6 +16,7 @@ from postlens.functions.tiers import TIERS, popularity_tier
 from postlens.functions.time import poll_round_start
 from postlens.functions.values import placeholder_to_null
 from postlens.operators.basic import top_k_per_group
+from postlens.operators.joins import lookup_join
 from postlens.schemas import HOUR
 
 COUNTERS = {
@@ -235,3 +236,19 @@ def username_changes(landing: DataFrame) -> DataFrame:
         F.col("first.created_at").alias("first_seen"),
         F.col("last.created_at").alias("last_seen"),
     )
+
+
+def media_reuse(landing: DataFrame) -> DataFrame:
+    """Media keys attached to more than one distinct post, with the number
+    of posts and whether the key is a known media item (the looked-up first
+    attachment of some post).  The (key, post) pairs are deduplicated
+    before counting, and a widely shared key is matched to the known keys
+    with ``lookup_join``, so it never loads one task."""
+    pairs = (landing.where(F.col("id").isNotNull())
+             .select(F.explode("attachments_media_keys").alias("media_key"), "id")
+             .where(F.col("media_key").isNotNull()).distinct())
+    shared = pairs.groupBy("media_key").agg(F.count(F.lit(1)).alias("posts")).where(F.col("posts") > 1)
+    known = (landing.select(placeholder_to_null(F.col("media_media_key")).alias("media_key"))
+             .where(F.col("media_key").isNotNull()).distinct().withColumn("known", F.lit(True)))
+    joined = lookup_join(shared, known, "media_key", "left")
+    return joined.select("media_key", "posts", F.coalesce("known", F.lit(False)).alias("known"))

@@ -69,6 +69,10 @@ def username_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.username_changes(landing(spark, data_dir))
 
 
+def media_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.media_reuse(landing(spark, data_dir))
+
+
 def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_threads(landing(spark, data_dir))
 
@@ -206,3 +210,12 @@ g AS (SELECT user_id, count(DISTINCT user_username) AS names,
       FROM n GROUP BY user_id HAVING count(DISTINCT user_username) > 1)
 SELECT user_id, names, f[2] AS first_username, l[2] AS last_username,
   f[1] AS first_seen, l[1] AS last_seen FROM g"""
+
+MEDIA_REUSE_SQL = """
+WITH pairs AS (SELECT DISTINCT unnest(attachments_media_keys) AS media_key, id FROM landing_posts
+               WHERE id IS NOT NULL),
+shared AS (SELECT media_key, count(*) AS posts FROM pairs WHERE media_key IS NOT NULL
+           GROUP BY media_key HAVING count(*) > 1),
+known AS (SELECT DISTINCT media_media_key AS media_key FROM landing_posts
+          WHERE media_media_key IS NOT NULL AND media_media_key NOT IN ('NaN', 'null'))
+SELECT s.media_key, s.posts, s.media_key IN (SELECT media_key FROM known) AS known FROM shared s"""

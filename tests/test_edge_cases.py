@@ -126,3 +126,15 @@ def test_top_k_ties_keep_smaller_string(spark):
     rows = land(spark, *[{"id": str(i), "hashtags": t} for i, t in enumerate(tags)])
     top = I.top_hashtags(D.dim_post(rows)).collect()
     assert [r.hashtag for r in top][-1] == "#yy" and len(top) == 10
+
+
+def test_media_reuse_counts_distinct_posts(spark):
+    from postlens.operators.analytics import media_reuse
+    rows = land(spark,
+                {"id": "p1", "attachments_media_keys": ["m1", "m2"], "media_media_key": "m1"},
+                {"id": "p1", "attachments_media_keys": ["m1", "m2"], "media_media_key": "m1"},
+                {"id": "p2", "attachments_media_keys": ["m2", "m1"], "media_media_key": "m2"},
+                {"id": "p3", "attachments_media_keys": ["m3"], "media_media_key": "NaN"},
+                {"id": "p4", "attachments_media_keys": ["m3"]})
+    got = {r.media_key: (r.posts, r.known) for r in media_reuse(rows).collect()}
+    assert got == {"m1": (2, True), "m2": (2, True), "m3": (2, False)}

@@ -21,6 +21,7 @@ CASES = [
     (R.hashtag_check, R.HASHTAG_CHECK_SQL),
     (R.author_daily_activity, R.AUTHOR_DAILY_ACTIVITY_SQL),
     (R.username_changes, R.USERNAME_CHANGES_SQL),
+    (R.media_reuse, R.MEDIA_REUSE_SQL),
 ]
 
 
