@@ -11,6 +11,7 @@ from postlens.operators.dimensions import post_rows
 from postlens.operators.joins import hours_in, restrict_to_hours
 from postlens.functions.time import hour_parts
 from postlens.schemas import HOUR
+from postlens.sources.landing import rebalance_by_hour
 from postlens.sources.lines import path_exists
 from postlens.streaming.ingest import landing_records, parse_posts, start_stream
 
@@ -69,7 +70,7 @@ class HourlyHashtagCounts:
             batch_ids = firsts.select("id")
             seen = stored.select("id").join(batch_ids, "id", "left_semi")
             new = firsts.join(seen, "id", "left_anti")
-        new.write.mode("append").partitionBy(*HOUR).parquet(self.first_path)
+        rebalance_by_hour(new, "id").write.mode("append").partitionBy(*HOUR).parquet(self.first_path)
         hours = hours_in(firsts)
         current = restrict_to_hours(self.spark.read.parquet(self.first_path), hours)
         pairs = current.select("hour_start", "id", F.explode(F.array_distinct("hashtags")).alias("hashtag"),
