@@ -9,23 +9,20 @@ from postlens.operators.joins import restrict_to_hours
 from postlens.schemas import HOUR, LANDING
 
 
-def rebalance_by_hour(df: DataFrame, key: str | None = None, ways: int = 8) -> DataFrame:
+def rebalance_by_hour(df: DataFrame) -> DataFrame:
     """Group rows by hour before a partitioned write so that each hour gets
-    few files.  Adaptive execution splits an oversized hour and merges small
-    ones; with ``key``, each hour is also hashed over up to ``ways`` groups,
-    so a hot hour is split even where adaptive execution does not run (as
-    inside a streaming micro-batch)."""
-    if key is None:
-        return df.hint("rebalance", *HOUR)
-    spread = df.withColumn("_spread", F.pmod(F.xxhash64(F.col(key)), F.lit(ways)))
-    return spread.hint("rebalance", *HOUR, "_spread").drop("_spread")
+    few files.  Adaptive execution (which also runs inside ``foreachBatch``)
+    splits an oversized hour over several tasks and merges small ones, so a
+    hot hour never lands on one task."""
+    return df.hint("rebalance", *HOUR)
 
 
 def spread_by_hour(df: DataFrame, ways: int = 8, key: str = "id") -> DataFrame:
-    """Group rows by hour for a partitioned write without adaptive execution
-    (as in a stream): each hour is spread over up to ``ways`` tasks by a hash
-    of ``key``, so the busy current hour of a micro-batch is written by
-    several tasks and a quiet hour gets at most ``ways`` files."""
+    """Group rows by hour for a partitioned write where adaptive execution
+    does not run (a streaming query's own sink): each hour is spread over up
+    to ``ways`` tasks by a hash of ``key``, so the busy current hour of a
+    micro-batch is written by several tasks and a quiet hour gets at most
+    ``ways`` files."""
     return df.repartition(*[F.col(c) for c in HOUR], F.pmod(F.xxhash64(F.col(key)), F.lit(ways)))
 
 
@@ -34,7 +31,7 @@ def write_landing(df: DataFrame, path: str, mode: str = "append") -> None:
     day and hour.  ``overwrite`` replaces exactly the hours this write holds
     and leaves other hours intact.  Never point it at a folder a stream
     writes: that stream's log would not list these files."""
-    writer = rebalance_by_hour(df, "id" if "id" in df.columns else None).write.partitionBy(*HOUR)
+    writer = rebalance_by_hour(df).write.partitionBy(*HOUR)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.mode(mode).parquet(path)

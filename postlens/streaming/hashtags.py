@@ -70,7 +70,7 @@ class HourlyHashtagCounts:
             batch_ids = firsts.select("id")
             seen = stored.select("id").join(batch_ids, "id", "left_semi")
             new = firsts.join(seen, "id", "left_anti")
-        rebalance_by_hour(new, "id").write.mode("append").partitionBy(*HOUR).parquet(self.first_path)
+        rebalance_by_hour(new).write.mode("append").partitionBy(*HOUR).parquet(self.first_path)
         hours = hours_in(firsts)
         current = restrict_to_hours(self.spark.read.parquet(self.first_path), hours)
         pairs = current.select("hour_start", "id", F.explode(F.array_distinct("hashtags")).alias("hashtag"),
