@@ -12,25 +12,31 @@ from postlens.plans.inputs import landing
 
 
 def fact_totals_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven totals with approximate distinct counts."""
     rows = landing(spark, data_dir)
     return A.fact_totals_approx(D.dim_post(rows), D.dim_user(rows), D.dim_media(rows), D.dim_place(rows))
 
 
 def hashtag_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hashtag, approximate distinct authors and posts."""
     return A.hashtag_reach_approx(landing(spark, data_dir))
 
 
 def top_hashtags_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate top ten hashtags over the post dimension."""
     return A.top_hashtags_approx(D.dim_post(landing(spark, data_dir)))
 
 
 def daily_active_authors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day, approximate distinct authors."""
     return A.daily_active_authors_approx(landing(spark, data_dir))
 
 
 def engagement_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, posts and approximate median and 90th percentile of peak likes."""
     return A.engagement_quantiles_approx(landing(spark, data_dir))
 
 
 def post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word-list sentiment of every landed post."""
     return score_posts(landing(spark, data_dir))

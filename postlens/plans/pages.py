@@ -16,26 +16,32 @@ from postlens.sources.lines import read_json_lines, write_json_lines
 
 
 def page_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per post of every stored page, with its position."""
     return S.page_posts(search_pages(spark, data_dir))
 
 
 def page_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per page and user id, the later entry of a page winning."""
     return S.page_users(search_pages(spark, data_dir))
 
 
 def page_media(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per page and media key, the later entry winning."""
     return S.page_media(search_pages(spark, data_dir))
 
 
 def page_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per page and place id, the later entry winning."""
     return S.page_places(search_pages(spark, data_dir))
 
 
 def duplicate_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages that repeat an earlier page of the same term byte for byte."""
     return P.duplicate_pages(search_pages(spark, data_dir))
 
 
 def page_lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, posts and the author, media and place lookups that miss."""
     return P.page_lookup_misses(search_pages(spark, data_dir))
 
 

@@ -10,70 +10,87 @@ from postlens.plans.inputs import landing
 
 
 def trending_hashtags_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day, the five hashtags carried by the most distinct posts."""
     return A.trending_hashtags_daily(landing(spark, data_dir))
 
 
 def engagement_by_hashtag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hashtag, distinct posts and the sums of their peak counters."""
     return A.engagement_by_hashtag(landing(spark, data_dir))
 
 
 def user_engagement_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author, distinct posts, summed peak likes, retweets and impressions, and the latest post time."""
     return A.user_engagement_totals(landing(spark, data_dir))
 
 
 def posts_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per creation hour, delivered rows, distinct posts and rows delivered more than an hour late."""
     return A.posts_per_hour(landing(spark, data_dir))
 
 
 def redelivered_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts delivered more than once, with their counter versions and batch span."""
     return A.redelivered_posts(landing(spark, data_dir))
 
 
 def user_tier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts whose snapshots fall in more than one popularity tier."""
     return A.user_tier_changes(landing(spark, data_dir))
 
 
 def posts_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country of the looked-up place, distinct posts and places."""
     return A.posts_by_country(landing(spark, data_dir))
 
 
 def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct posts per language code, unknown language as its own group."""
     return A.language_mix(landing(spark, data_dir))
 
 
 def mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per mentioned username, the distinct posts mentioning it."""
     return A.mention_counts(landing(spark, data_dir))
 
 
 def reference_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per referenced post and reference type, the distinct referring posts."""
     return A.reference_counts(landing(spark, data_dir))
 
 
 def edited_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts with an edit history, their number of versions and original id."""
     return A.edited_posts(landing(spark, data_dir))
 
 
 def conversation_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversations with at least two posts: posts, authors and time span."""
     return A.conversation_sizes(landing(spark, data_dir))
 
 
 def hashtag_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows whose stored hashtags disagree with the extraction rule."""
     return A.hashtag_check(landing(spark, data_dir))
 
 
 def author_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author and UTC day, distinct posts and summed peak likes and impressions."""
     return A.author_daily_activity(landing(spark, data_dir))
 
 
 def username_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts seen under more than one username."""
     return A.username_changes(landing(spark, data_dir))
 
 
 def media_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Media keys attached to more than one post, and whether each is a known media item."""
     return A.media_reuse(landing(spark, data_dir))
 
 
 def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Root and depth of every landed post's reply chain."""
     return resolve_threads(landing(spark, data_dir))
 
 

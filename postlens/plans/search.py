@@ -15,23 +15,28 @@ AS_OF = dt.date(2024, 3, 15)
 
 
 def search_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed posts an active search term would return, one row per (term, post)."""
     return S.search_posts(landing(spark, data_dir), search_terms(spark, data_dir))
 
 
 def recent_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct posts created in the six whole days before the poll day."""
     return S.recent_posts(landing(spark, data_dir), AS_OF)
 
 
 def cap_per_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 newest matching posts per search term, ranked."""
     matches = S.search_posts(landing(spark, data_dir), search_terms(spark, data_dir))
     return S.cap_per_keyword(matches).select("term", "rank", "id", "created_at")
 
 
 def fetch_round(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One emulated poll round: per term the 100 newest matches of the look-back window, with the next batch id."""
     return S.fetch_round(landing(spark, data_dir), search_terms(spark, data_dir), AS_OF)
 
 
 def posts_by_term_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per active term and UTC day, the distinct posts the search would match."""
     matches = S.search_posts(landing(spark, data_dir), search_terms(spark, data_dir))
     return (matches.groupBy("term", F.to_date("created_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("posts")))

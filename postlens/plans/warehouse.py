@@ -69,23 +69,27 @@ def two_loads(spark: SparkSession, data_dir: str, table: str,
 
 
 def incremental_dim_post(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two successive post-dimension loads (the second replayed once)."""
     return two_loads(spark, data_dir, "dim_post").select(
         "tweet_id", "like_count", "retweet_count", "impression_count", "tweet_date",
         "hashtags_list", "year", "month", "day", "hour")
 
 
 def incremental_dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two successive user-dimension loads (the second replayed once)."""
     return two_loads(spark, data_dir, "dim_user").select(
         "user_id", "username", "followers_count", "verified", "protected",
         "user_popularity", "year", "month", "day", "hour")
 
 
 def incremental_dim_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two successive place-dimension loads (the second replayed once)."""
     return two_loads(spark, data_dir, "dim_place").select(
         "place_id", "place_name", "place_type", "year", "month", "day", "hour")
 
 
 def incremental_dim_media(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two successive media-dimension loads (the second replayed once)."""
     return two_loads(spark, data_dir, "dim_media").select(
         "media_id", "media_type", "year", "month", "day", "hour")
 
@@ -138,22 +142,27 @@ def build_fact_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ insights
 
 def top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent hashtags over the post dimension."""
     return insights.top_hashtags(dims.dim_post(landing(spark, data_dir)))
 
 
 def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten usernames with the highest follower count seen."""
     return insights.top_users(dims.dim_user(landing(spark, data_dir)))
 
 
 def posts_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post-dimension rows per UTC weekday, Monday to Sunday."""
     return insights.posts_by_weekday(dims.dim_post(landing(spark, data_dir)))
 
 
 def media_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Media-dimension rows per media type."""
     return insights.media_type_counts(dims.dim_media(landing(spark, data_dir)))
 
 
 def popularity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User-dimension rows per popularity tier."""
     return insights.popularity_counts(dims.dim_user(landing(spark, data_dir)))
 
 
