@@ -82,19 +82,27 @@ def test_daily_active_authors_and_quantiles(spark, sf):
 
 def test_sentiment_matches_word_count(spark):
     import datetime as dt
-    from postlens.operators.sentiment import NEGATIVE_WORDS, POSITIVE_WORDS, post_sentiment
+    import re
+    from postlens.operators.sentiment import NEGATIVE_WORDS, NEGATORS, POSITIVE_WORDS, post_sentiment
     t = dt.datetime(2024, 3, 5, tzinfo=dt.timezone.utc)
     # Made-up posts for the test.
     texts = {"1": "Great demo, love it! #happy", "2": "so slow and broken, sad", "3": "plain words only",
-             "4": "good but bad", "5": None}
+             "4": "good but bad", "5": None, "6": "not good at all", "7": "this isn't bad",
+             "8": "never a boring day, great great"}
     df = spark.createDataFrame([(k, v, 1, t) for k, v in texts.items()],
                                "id string, text string, batch_id int, created_at timestamp")
     got = {r.id: r for r in post_sentiment(df).collect()}
-    import re
+    pos_words, neg_words = set(POSITIVE_WORDS), set(NEGATIVE_WORDS)
     for k, text in texts.items():
-        words = set(re.findall(r"[^\W]+", (text or "").lower()))
-        pos = len(words & set(POSITIVE_WORDS))
-        neg = len(words & set(NEGATIVE_WORDS))
-        assert (got[k].positive, got[k].negative) == (pos, neg)
+        words = [w for w in re.split(r"[^\w]+|_(?=a)", (text or "").lower()) if w]
+        pos = neg = 0
+        for i, w in enumerate(words):
+            v = 1 if w in pos_words else -1 if w in neg_words else 0
+            if any(j >= 0 and words[j] in NEGATORS for j in (i - 1, i - 2)):
+                v = -v
+            pos += v > 0
+            neg += v < 0
+        assert (got[k].positive, got[k].negative) == (pos, neg), (k, got[k])
     assert got["1"].label == "positive" and got["2"].label == "negative" and got["3"].label == "neutral"
     assert got["4"].score == 0.0
+    assert got["6"].label == "negative" and got["7"].label == "positive" and got["8"].label == "positive"
