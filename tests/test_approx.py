@@ -94,7 +94,7 @@ def test_sentiment_matches_word_count(spark):
     got = {r.id: r for r in post_sentiment(df).collect()}
     pos_words, neg_words = set(POSITIVE_WORDS), set(NEGATIVE_WORDS)
     for k, text in texts.items():
-        words = [w for w in re.split(r"[^\w]+|_(?=a)", (text or "").lower()) if w]
+        words = [w for w in re.split(r"[^\w]+", (text or "").lower()) if w]
         pos = neg = 0
         for i, w in enumerate(words):
             v = 1 if w in pos_words else -1 if w in neg_words else 0
