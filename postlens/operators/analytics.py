@@ -252,3 +252,20 @@ def media_reuse(landing: DataFrame) -> DataFrame:
              .where(F.col("media_key").isNotNull()).distinct().withColumn("known", F.lit(True)))
     joined = lookup_join(shared, known, "media_key", "left")
     return joined.select("media_key", "posts", F.coalesce("known", F.lit(False)).alias("known"))
+
+
+def hashtag_first_seen(landing: DataFrame) -> DataFrame:
+    """Per hashtag (case-sensitive): when it first appeared (the earliest
+    creation time of a post carrying it, and that UTC hour), that post's id
+    (the smallest id on a tie), and the distinct posts carrying it.  Pairs
+    of (hashtag, post) are reduced first; the grouping by hashtag is then a
+    partial aggregation, so a hot hashtag costs one row per task."""
+    pairs = (landing.where(F.col("id").isNotNull())
+             .select(F.explode("hashtags").alias("hashtag"), "id", "created_at")
+             .groupBy("hashtag", "id").agg(F.min("created_at").alias("created_at")))
+    first = F.min(F.struct("created_at", "id"))
+    per_tag = pairs.groupBy("hashtag").agg(first.alias("f"), F.count(F.lit(1)).alias("posts"))
+    return per_tag.select(
+        "hashtag", F.col("f.created_at").alias("first_at"),
+        F.date_trunc("hour", F.col("f.created_at")).alias("first_hour"),
+        F.col("f.id").alias("first_post_id"), "posts")

@@ -89,6 +89,11 @@ def media_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.media_reuse(landing(spark, data_dir))
 
 
+def hashtag_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hashtag, when and in which post it first appeared, and its distinct posts."""
+    return A.hashtag_first_seen(landing(spark, data_dir))
+
+
 def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Root and depth of every landed post's reply chain."""
     return resolve_threads(landing(spark, data_dir))
@@ -236,3 +241,10 @@ shared AS (SELECT media_key, count(*) AS posts FROM pairs WHERE media_key IS NOT
 known AS (SELECT DISTINCT media_media_key AS media_key FROM landing_posts
           WHERE media_media_key IS NOT NULL AND media_media_key NOT IN ('NaN', 'null'))
 SELECT s.media_key, s.posts, s.media_key IN (SELECT media_key FROM known) AS known FROM shared s"""
+
+HASHTAG_FIRST_SEEN_SQL = """
+WITH pairs AS (SELECT h AS hashtag, id, min(created_at) AS created_at
+               FROM (SELECT unnest(hashtags) AS h, id, created_at FROM landing_posts WHERE id IS NOT NULL)
+               GROUP BY h, id),
+g AS (SELECT hashtag, min((created_at, id)) AS f, count(*) AS posts FROM pairs GROUP BY hashtag)
+SELECT hashtag, f[1] AS first_at, date_trunc('hour', f[1]) AS first_hour, f[2] AS first_post_id, posts FROM g"""

@@ -22,6 +22,7 @@ CASES = [
     (R.author_daily_activity, R.AUTHOR_DAILY_ACTIVITY_SQL),
     (R.username_changes, R.USERNAME_CHANGES_SQL),
     (R.media_reuse, R.MEDIA_REUSE_SQL),
+    (R.hashtag_first_seen, R.HASHTAG_FIRST_SEEN_SQL),
 ]
 
 
