@@ -19,6 +19,19 @@ def distinct_rows(df: DataFrame, columns: Sequence[str | Column] | None = None)
     return (df.select(*columns) if columns else df).distinct()
 
 
+def distinct_by_digest(df: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns of the distinct rows of ``df``, one per distinct
+    full row.
+
+    Rows are deduplicated by the SHA-256 digest of their JSON form, so the
+    shuffle carries 32 bytes plus the kept columns instead of whole rows
+    (long texts included); two different rows would need a SHA-256
+    collision to be merged.
+    """
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+    return df.select(digest.alias("_row"), *keep).dropDuplicates(["_row"]).drop("_row")
+
+
 def last_per_key(df: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     """For each key, the row with the largest ``position`` (the later entry
     wins).  Partial aggregation keeps one candidate per key per task before

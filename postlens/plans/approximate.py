@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators import approx as A
 from postlens.operators import dimensions as D
+from postlens.operators.basic import distinct_by_digest
 from postlens.operators.sentiment import post_sentiment as score_posts
 from postlens.plans.inputs import landing
 
@@ -24,7 +25,8 @@ def hashtag_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_hashtags_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate top ten hashtags over the post dimension."""
-    return A.top_hashtags_approx(D.dim_post(landing(spark, data_dir)))
+    posts = distinct_by_digest(D.post_rows(landing(spark, data_dir)), ["hashtags_list"])
+    return A.top_hashtags_approx(posts)
 
 
 def daily_active_authors_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from postlens.operators import dimensions as dims
 from postlens.operators import facts, insights
-from postlens.operators.basic import after_batch
+from postlens.operators.basic import after_batch, distinct_by_digest
 from postlens.plans.inputs import landing
 from postlens.session import run_dir
 from postlens.sources.catalog import Warehouse, new_run_id
@@ -141,19 +141,27 @@ def build_fact_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ insights
 
+# The insights below read the dimensions as the first load builds them from
+# landing.  Only the columns an insight needs leave each task: the rows are
+# deduplicated by a digest of the whole dimension row (see
+# distinct_by_digest), which keeps the same rows as a full-row DISTINCT.
+
 def top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent hashtags over the post dimension."""
-    return insights.top_hashtags(dims.dim_post(landing(spark, data_dir)))
+    posts = distinct_by_digest(dims.post_rows(landing(spark, data_dir)), ["hashtags_list"])
+    return insights.top_hashtags(posts)
 
 
 def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten usernames with the highest follower count seen."""
-    return insights.top_users(dims.dim_user(landing(spark, data_dir)))
+    users = distinct_by_digest(dims.user_rows(landing(spark, data_dir)), ["username", "followers_count"])
+    return insights.top_users(users)
 
 
 def posts_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post-dimension rows per UTC weekday, Monday to Sunday."""
-    return insights.posts_by_weekday(dims.dim_post(landing(spark, data_dir)))
+    posts = distinct_by_digest(dims.post_rows(landing(spark, data_dir)), ["tweet_date"])
+    return insights.posts_by_weekday(posts)
 
 
 def media_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +171,8 @@ def media_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def popularity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """User-dimension rows per popularity tier."""
-    return insights.popularity_counts(dims.dim_user(landing(spark, data_dir)))
+    users = distinct_by_digest(dims.user_rows(landing(spark, data_dir)), ["user_popularity"])
+    return insights.popularity_counts(users)
 
 
 # ------------------------------------------------- reference SQL (DuckDB)
