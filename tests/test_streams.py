@@ -110,3 +110,20 @@ def test_late_post_after_restart_lands_once_in_its_hour(spark, tmp_path):
     # The late line was delivered twice: two landing rows, both in its own
     # hour; the restart itself added nothing.
     assert got == [("10", 2024, 3, 10, 12), ("11", 2024, 3, 5, 8), ("11", 2024, 3, 5, 8)]
+
+
+def test_ingest_from_text_files(spark, tmp_path):
+    # Made-up delivered lines written as plain text files, one broken.
+    src = tmp_path / "lines"
+    src.mkdir()
+    (src / "part1.txt").write_text(
+        '{"id": "1", "created_at": "2024-03-04T10:00:00.000Z", "text": "a\\nb #Fun"}\n'
+        'not json\n'
+        '{"id": "2", "created_at": "2024-03-05T11:30:00.000Z"}\n', encoding="utf-8")
+    out, rejects = str(tmp_path / "landing"), str(tmp_path / "rejects")
+    stream = read_line_stream(spark, str(src), format="text")
+    for q in ingest_stream(stream, out, rejects, str(tmp_path / "ck"), once=True):
+        q.awaitTermination()
+    landed = sorted((r.id, r.text, r.hour) for r in read_landed(spark, out).collect())
+    assert landed == [("1", "a b #Fun", 10), ("2", None, 11)]
+    assert [r.value for r in spark.read.parquet(rejects).collect()] == ["not json"]
