@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,12 +17,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Streaming checkpoints, materialised tables and warehouse folders live
-    there, because every executor can reach it.  It is never a default
-    chosen here: a cluster names it, and tests set it.
+    there, because every executor can reach it.  A cluster must name it; on a
+    single machine an unset folder is created once per session.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.split("[")[0] == "local":
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="postlens-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder in it")
     return path.rstrip("/")
