@@ -58,7 +58,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3, key: str = "doc_id", text: s
 
 
 def link_tiles(left: np.ndarray, right: np.ndarray, distance: int) -> list[tuple[int, int]]:
-    """Links between two tiles of fingerprints that join them as all pairs
+    """Links between two tiles of unsigned fingerprints that join them as all pairs
     within ``distance`` bits would, without the pairs that add nothing."""
     group = np.arange(len(left) + len(right))
     links = []
@@ -133,9 +133,10 @@ def link_fingerprints(distinct: DataFrame, distance: int, tile: int = 4096) -> D
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for one, other in zip(*(c.to_pylist() for c in batch.columns)):
-                left, right = (np.frombuffer(x, np.int64) for x in (one, other))
+                left, right = (np.frombuffer(x, np.uint64) for x in (one, other))
                 found = np.array(link_tiles(left, right, distance), dtype=np.int64).reshape(-1, 2)
-                yield pa.RecordBatch.from_arrays([pa.array(left[found[:, 0]]), pa.array(right[found[:, 1]])], ["a", "b"])
+                ends = left[found[:, 0]].view(np.int64), right[found[:, 1]].view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(e) for e in ends], ["a", "b"])
 
     return pairs.mapInArrow(compare, "a long, b long").where("a != b")
 
