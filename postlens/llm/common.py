@@ -47,6 +47,14 @@ def text_function(function: Callable[..., pa.Array], returns: DataType | str) ->
     return F.arrow_udf(batch, returns).asNondeterministic()
 
 
+def sample_by_key(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """About ``rows`` rows of ``df``, or all if there are no more, picked by a
+    hash of ``key``: always the same ones, and without gathering or sorting."""
+    share = rows / max(df.count(), rows, 1)
+    draw = F.shiftrightunsigned(F.xxhash64(key), 11) / F.lit(float(2**53))
+    return df.where(draw < share) if share < 1 else df
+
+
 def by_size(texts: list[str | None], limit: int = CHUNK_CHARS) -> Iterator[tuple[int, int]]:
     """Consecutive index ranges whose texts hold about ``limit`` characters;
     a longer text has a range of its own."""

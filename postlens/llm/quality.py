@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.common import text_function
+from postlens.llm.common import sample_by_key, text_function
 
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\v\f\r"
@@ -180,13 +180,13 @@ def keeps(rules: list[Rule], stats: Column) -> Column:
 
 def train_rules(docs: DataFrame, labels: DataFrame, sample: int = 20_000, key: str = "doc_id", text: str = "text",
                 label: str = "quality", **options) -> list[Rule]:
-    """Learn rules from at most ``sample`` labelled documents (1 good, 0 bad),
+    """Learn rules from about ``sample`` labelled documents (1 good, 0 bad),
     picked by a hash of the key, that pass the base rules.  Without labelled
     bad texts there are none."""
-    picked = (labels.where(F.col(key).isNotNull() & F.col(label).isNotNull())
-              .select(F.col(key).alias("_key"), F.col(label).alias("_label"))
-              .orderBy(F.xxhash64("_key"), "_key").limit(sample))
-    # At most ``sample`` narrow rows, so every task can hold them.
+    known = (labels.where(F.col(key).isNotNull() & F.col(label).isNotNull())
+             .select(F.col(key).alias("_key"), F.col(label).alias("_label")))
+    picked = sample_by_key(known, "_key", sample)
+    # About ``sample`` narrow rows, so every task can hold them.
     rows = (docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(picked), "_key")
             .select("_label", statistics(F.col("_text")).alias("s")).where(~base_failed(F.col("s")))
             .select("_label", "s.*").toPandas())

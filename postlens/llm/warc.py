@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.common import materialize, new_file, one_task_each, open_file
+from postlens.llm.common import materialize, new_file, one_task_each, open_file, sample_by_key
 from postlens.session import run_dir
 
 #: Magic number of the skippable frame that holds the dictionary.
@@ -31,11 +31,11 @@ RECORDS = ("page_id long, url string, record_type string, refers_to long, "
 
 
 def train_dictionary(pages: DataFrame, key: str, payload: str, records: int, record_bytes: int, size: int) -> bytes:
-    """A dictionary of at most ``size`` bytes, learned from at most ``records``
-    whole payloads of at most ``record_bytes`` each, picked by a hash of the
-    key.  Empty if they are too few to learn from."""
-    sample = (pages.where(F.octet_length(payload).between(1, record_bytes))
-              .orderBy(F.xxhash64(key), key).select(payload).limit(records))
+    """A dictionary of at most ``size`` bytes, learned from the whole payloads
+    of up to ``record_bytes`` each among about ``records`` pages, picked by a
+    hash of the key.  Empty if they are too few to learn from."""
+    sample = (sample_by_key(pages, key, records).where(F.octet_length(payload).between(1, record_bytes))
+              .select(payload))
     samples = [record_head(None, None, 0, "response", None, None) + r[0].encode() for r in sample.collect()]
     try:
         return zstandard.train_dictionary(size, samples, level=3).as_bytes()
