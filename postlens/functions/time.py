@@ -6,9 +6,10 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-8601 instant: date, 'T', time, optional fraction of 1 to 6 digits, and a
-# zone ('Z' or an offset).  Impossible dates and times do not parse.
-ISO_INSTANT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+# ISO-8601 instant: date, 'T', time with optional seconds and a fraction of 1
+# to 9 digits, and a zone ('Z' or an offset).  Impossible dates and times do
+# not parse.
+ISO_INSTANT = "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]XXX"
 
 # Full English day names, Monday first.
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")

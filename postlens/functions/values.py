@@ -23,11 +23,17 @@ def default_empty(array: Column, element_type: T.DataType) -> Column:
 def to_string_maps(elements: Column) -> Column:
     """Array of JSON-object texts (or their Python-literal form, with single
     quotes) to an array of string-to-string maps; numbers become their
-    decimal text.  An element that is not an object becomes null."""
-    return F.transform(
-        elements,
-        lambda e: F.from_json(e, STRING_MAP, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"}),
-    )
+    decimal text, and None, True and False what they are in JSON.  An element
+    that is not an object becomes null."""
+    def parse(text: Column) -> Column:
+        return F.from_json(text, STRING_MAP, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
+
+    def as_json(text: Column) -> Column:
+        for name, value in (("None", "null"), ("True", "true"), ("False", "false")):
+            text = F.regexp_replace(text, rf"(?<=[:,\[]\s?){name}(?=\s*[,}}\]])", value)
+        return text
+
+    return F.transform(elements, lambda e: F.coalesce(parse(e), parse(as_json(e))))
 
 
 def empty_to_null(value: Column) -> Column:

@@ -8,7 +8,7 @@ possibly hot key, where partial aggregation keeps one row per key per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.text import extract_hashtags
@@ -16,7 +16,7 @@ from postlens.functions.tiers import TIERS, popularity_tier
 from postlens.functions.time import poll_round_start
 from postlens.functions.values import placeholder_to_null
 from postlens.operators.basic import top_k_per_group
-from postlens.operators.joins import lookup_join
+from postlens.operators.dimensions import user_rows
 from postlens.schemas import HOUR
 
 COUNTERS = {
@@ -242,15 +242,14 @@ def media_reuse(landing: DataFrame) -> DataFrame:
     """Media keys attached to more than one distinct post, with the number
     of posts and whether the key is a known media item (the looked-up first
     attachment of some post).  The (key, post) pairs are deduplicated
-    before counting, and a widely shared key is matched to the known keys
-    with ``lookup_join``, so it never loads one task."""
+    before counting; the join then has one row per key on either side."""
     pairs = (landing.where(F.col("id").isNotNull())
              .select(F.explode("attachments_media_keys").alias("media_key"), "id")
              .where(F.col("media_key").isNotNull()).distinct())
     shared = pairs.groupBy("media_key").agg(F.count(F.lit(1)).alias("posts")).where(F.col("posts") > 1)
     known = (landing.select(placeholder_to_null(F.col("media_media_key")).alias("media_key"))
              .where(F.col("media_key").isNotNull()).distinct().withColumn("known", F.lit(True)))
-    joined = lookup_join(shared, known, "media_key", "left")
+    joined = shared.join(known, "media_key", "left")
     return joined.select("media_key", "posts", F.coalesce("known", F.lit(False)).alias("known"))
 
 
@@ -269,3 +268,25 @@ def hashtag_first_seen(landing: DataFrame) -> DataFrame:
         "hashtag", F.col("f.created_at").alias("first_at"),
         F.date_trunc("hour", F.col("f.created_at")).alias("first_hour"),
         F.col("f.id").alias("first_post_id"), "posts")
+
+
+def user_profile_history(landing: DataFrame) -> DataFrame:
+    """Each account's profile as numbered versions with the delivery batches
+    they held: from ``from_batch`` up to, but not including, ``until_batch``
+    (null for the current version).
+
+    Rows of an account within a batch are first merged, taking the largest
+    known value of each field, so an account costs one row per batch however
+    much it posts.  A profile that returns to an earlier state is a new version.
+    """
+    profile = ["username", "name", "profile_description", "location", "protected", "verified"]
+    merged = (user_rows(landing, keep=("batch_id",)).groupBy("user_id", "batch_id")
+              .agg(*[F.max(c).alias(c) for c in profile], F.max("followers_count").alias("followers")))
+    state = merged.select("user_id", "batch_id", F.struct(
+        *profile, popularity_tier(F.coalesce("followers", F.lit(0))).alias("user_popularity")).alias("profile"))
+    by_batch = Window.partitionBy("user_id").orderBy("batch_id")
+    changes = (state.withColumn("before", F.lag("profile").over(by_batch))
+               .where(~F.col("profile").eqNullSafe(F.col("before"))))
+    return changes.select(
+        "user_id", F.row_number().over(by_batch).alias("version"), "profile.*",
+        F.col("batch_id").alias("from_batch"), F.lead("batch_id").over(by_batch).alias("until_batch"))

@@ -1,5 +1,5 @@
-"""General operators: distinct rows, last entry per key, grouped counts and
-maxima, conditional distinct counts, top-k, weekday order, batch marks."""
+"""General operators: distinct rows by digest, conditional distinct counts,
+top-k, unions and newer batches."""
 
 from __future__ import annotations
 
@@ -8,15 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.functions.time import DAY_NAMES
-from postlens.functions.values import placeholder_to_null
 
-
-def distinct_rows(df: DataFrame, columns: Sequence[str | Column] | None = None) -> DataFrame:
-    """Distinct over the whole projected row, arrays compared element by
-    element and nulls equal.  Map columns cannot be compared: project them
-    away first."""
-    return (df.select(*columns) if columns else df).distinct()
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a whole row.  JSON texts stop at milliseconds, so times
+    count as microseconds."""
+    values = [F.unix_micros(c).alias(c) if kind == "timestamp" else F.col(c) for c, kind in df.dtypes]
+    return F.sha2(F.to_json(F.struct(*values)), 256)
 
 
 def distinct_by_digest(df: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -28,35 +25,7 @@ def distinct_by_digest(df: DataFrame, keep: Sequence[str]) -> DataFrame:
     (long texts included); two different rows would need a SHA-256
     collision to be merged.
     """
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
-    return df.select(digest.alias("_row"), *keep).dropDuplicates(["_row"]).drop("_row")
-
-
-def last_per_key(df: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
-    """For each key, the row with the largest ``position`` (the later entry
-    wins).  Partial aggregation keeps one candidate per key per task before
-    the shuffle, so a hot key costs one row per task."""
-    others = [c for c in df.columns if c not in keys]
-    latest = F.max_by(F.struct(*others), F.col(position))
-    return df.groupBy(*keys).agg(latest.alias("_last")).select(*keys, "_last.*")
-
-
-def count_by(df: DataFrame, column: str | Column, counted: str | Column | None = None,
-             name: str = "count") -> DataFrame:
-    """Rows per group, or non-null values of ``counted`` per group."""
-    measure = F.count(F.lit(1) if counted is None else counted)
-    return df.groupBy(column).agg(measure.alias(name))
-
-
-def max_by_group(df: DataFrame, key: str, value: str, name: str | None = None) -> DataFrame:
-    """Largest ``value`` per ``key``, nulls ignored."""
-    return df.groupBy(key).agg(F.max(value).alias(name or value))
-
-
-def count_matches(df: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
-    """Non-null values of ``column`` per group: after an outer join, the
-    number of matched rows."""
-    return df.groupBy(*keys).agg(F.count(column).alias(name))
+    return df.select(row_digest(df).alias("_row"), *keep).dropDuplicates(["_row"]).drop("_row")
 
 
 def conditional_distinct_counts(entities: dict[str, tuple[DataFrame, str, dict[str, Column]]],
@@ -100,12 +69,6 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     return ranked.where(F.col(rank) <= k)
 
 
-def order_by_weekday(df: DataFrame, day_name: str = "week_day") -> DataFrame:
-    """Rows ordered Monday to Sunday by a full day name column."""
-    days = F.array(*[F.lit(d) for d in DAY_NAMES])
-    return df.orderBy(F.array_position(days, F.col(day_name)))
-
-
 def union_batches(*dfs: DataFrame) -> DataFrame:
     """Concatenate batches by column name; a column missing from a batch is
     null there, and duplicate rows are kept."""
@@ -118,20 +81,3 @@ def union_batches(*dfs: DataFrame) -> DataFrame:
 def after_batch(df: DataFrame, last_batch_id: int, batch: str = "batch_id") -> DataFrame:
     """Rows above a batch high-water mark."""
     return df.where(F.col(batch) > F.lit(last_batch_id))
-
-
-def batch_mark(df: DataFrame, last_batch_id: int = 0, batch: str = "batch_id") -> Column:
-    """The new high-water mark as a scalar subquery-free column: the larger
-    of the old mark and the largest batch seen.  Use as
-    ``df.agg(batch_mark(df))``."""
-    return F.greatest(F.lit(last_batch_id), F.coalesce(F.max(batch), F.lit(last_batch_id)))
-
-
-def with_hashtags(posts: DataFrame, column: str = "hashtags_list") -> DataFrame:
-    """Rows whose hashtag array is not empty."""
-    return posts.where(F.size(column) > 0)
-
-
-def drop_missing(df: DataFrame, column: str) -> DataFrame:
-    """Rows whose category is neither null nor a placeholder text."""
-    return df.where(placeholder_to_null(F.col(column)).isNotNull())

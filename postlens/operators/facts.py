@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postlens.functions.time import is_weekend
 from postlens.functions.values import array_length
 from postlens.operators.basic import conditional_distinct_counts
-from postlens.operators.joins import lookup_join, new_rows_by_key
+from postlens.operators.joins import new_rows_by_key
 
 TOTALS_MEASURES = [
     "count_weekend_tweets",
@@ -54,8 +54,8 @@ def fact_user_posts(posts: DataFrame, users: DataFrame, media: DataFrame) -> Dat
     Every input is first reduced to distinct keys, so no join fans out: the
     media match is an equi-join of exploded (post, key) pairs against known
     media ids, and the author match joins one row per post to one row per
-    user.  The author lookup splits off hot authors (see ``lookup_join``),
-    so an account with a third of all posts does not load one task.
+    user.  Adaptive execution splits the partition of an account with very
+    many posts.
     """
     per_post = posts.groupBy("tweet_id").agg(
         F.max("author_id").alias("author_id"),
@@ -63,10 +63,10 @@ def fact_user_posts(posts: DataFrame, users: DataFrame, media: DataFrame) -> Dat
     )
     known_users = users.select(F.col("user_id").alias("author_id")).distinct()
     known_users = known_users.withColumn("user_id", F.col("author_id"))
-    with_author = lookup_join(per_post, known_users, "author_id", "left")
+    with_author = per_post.join(known_users, "author_id", "left")
     keys = posts.select("tweet_id", F.explode("media_ids").alias("media_id")).distinct()
     known_media = media.select("media_id").distinct()
-    media_counts = lookup_join(keys, known_media, "media_id", "left_semi").groupBy("tweet_id").agg(
+    media_counts = keys.join(known_media, "media_id", "left_semi").groupBy("tweet_id").agg(
         F.count(F.lit(1)).alias("num_media"))
     return with_author.join(media_counts, "tweet_id", "left").select(
         "tweet_id", "user_id", "num_hashtags",

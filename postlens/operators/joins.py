@@ -10,104 +10,44 @@ from pyspark.sql import functions as F
 
 from postlens.schemas import HOUR
 
-# The most hour partitions whose list is sent to the scan as a filter.  A
-# load normally touches a few hundred; beyond this the guard reads the whole
-# table instead, which is slower but still exact.
-MAX_PRUNED_HOURS = 20000
 
+def days_in(df: DataFrame) -> list[tuple]:
+    """Distinct (year, month, day) of a batch's hours: the only values that
+    leave the executors, one per calendar day."""
+    days = df.select(*HOUR[:3]).dropna().distinct()
+    return sorted(tuple(d) for d in days.collect())
 
-def hours_in(df: DataFrame, limit: int = MAX_PRUNED_HOURS) -> list[tuple] | None:
-    """Distinct (year, month, day, hour) of a batch, or None when there are
-    more than ``limit`` of them.  Only the hour keys are collected, never
-    rows."""
-    hours = [tuple(h) for h in df.select(*HOUR).distinct().limit(limit + 1).collect()]
-    # Too many hours, or rows without a time: read the whole table instead.
-    if len(hours) > limit or any(v is None for h in hours for v in h):
-        return None
-    return hours
 
-
-def restrict_to_hours(existing: DataFrame, hours: list[tuple] | None) -> DataFrame:
-    """Keep only the given hour partitions of an hour-partitioned table, as a
-    literal filter the scan turns into partition pruning."""
-    if hours is None:
-        return existing
-    if not hours:
+def restrict_to_days(existing: DataFrame, days: list[tuple]) -> DataFrame:
+    """Keep only the given days of an hour-partitioned table, as a literal
+    filter the scan turns into partition pruning."""
+    if not days:
         return existing.where(F.lit(False))
-    by_day: dict[tuple[int, int], set[int]] = {}
-    for y, m, d, _ in hours:
-        by_day.setdefault((int(y), int(m)), set()).add(int(d))
-    # A coarse year/month/day filter prunes directories cheaply; the exact
-    # hour list then removes the rest.  Both are written as one SQL
-    # expression, so a long hour list costs one call, not one per value.
-    coarse = " OR ".join(
-        f"(year = {y} AND month = {m} AND day IN ({', '.join(str(d) for d in sorted(days))}))"
-        for (y, m), days in sorted(by_day.items()))
-    exact = ", ".join(f"({int(y)}, {int(m)}, {int(d)}, {int(h)})" for y, m, d, h in sorted(hours))
-    return existing.where(F.expr(f"({coarse}) AND (year, month, day, hour) IN ({exact})"))
+    by_month: dict[tuple[int, int], list[str]] = {}
+    for y, m, d in days:
+        by_month.setdefault((int(y), int(m)), []).append(str(int(d)))
+    return existing.where(F.expr(" OR ".join(
+        f"(year = {y} AND month = {m} AND day IN ({', '.join(in_month)}))"
+        for (y, m), in_month in sorted(by_month.items()))))
 
 
 def new_rows_by_hour(incoming: DataFrame, existing: DataFrame, key: str,
-                     prune: bool = True, hours_from: DataFrame | None = None) -> DataFrame:
+                     hours_from: DataFrame | None = None) -> DataFrame:
     """Rows of ``incoming`` whose (key, hour) has no row in ``existing``:
     the insert-if-absent guard of every dimension.  The existing table is
-    read only for the hours the batch touches, taken from ``hours_from``
+    read only for the days the batch touches, taken from ``hours_from``
     (any frame whose hours cover the incoming ones, such as the rows before
-    deduplication, which is cheaper to scan) or from ``incoming``."""
-    if prune:
-        existing = restrict_to_hours(existing, hours_in(incoming if hours_from is None else hours_from))
+    deduplication, which is cheaper to scan) or from ``incoming``.  A row
+    without an hour equals no stored row and is always new."""
+    existing = restrict_to_days(existing, days_in(incoming if hours_from is None else hours_from))
     return incoming.join(existing.select(key, *HOUR), [key, *HOUR], "left_anti")
 
 
-# A key with at least this many rows on the probe side of a lookup is hot.
-HOT_KEY_ROWS = 1_000_000
-# At most this many hot keys (the hottest) take the broadcast path, which
-# bounds the broadcast whatever the data size.
-MAX_HOT_KEYS = 10_000
-
-
-def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS,
-             limit: int = MAX_HOT_KEYS) -> DataFrame:
-    """The (at most ``limit``) keys with the most rows, among those with at
-    least ``min_rows``.  Counting is a partial aggregation, and the hottest
-    are taken per task before the final sort, so a hot key costs one row per
-    task."""
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
-    return counts.orderBy(F.col("_n").desc(), F.col(key)).limit(limit).select(key)
-
-
-def lookup_join(left: DataFrame, right: DataFrame, key: str, how: str = "left",
-                min_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Join ``left`` to ``right``, which has at most one row per key, so
-    that no key's rows meet in one task.
-
-    Rows of hot keys (``hot_keys``, at most ``MAX_HOT_KEYS`` of them, so the
-    broadcast is bounded) are joined to a broadcast copy of their few lookup
-    rows where they lie, without a shuffle; all other rows take the usual
-    shuffle join, where adaptive skew handling still splits any remaining
-    large key.  Both branches read ``left`` through the same exchange, which
-    the planner reuses.
-    """
-    hot = F.broadcast(hot_keys(left, key, min_rows).withColumn("_hot", F.lit(True)))
-    marked = left.join(hot, key, "left")
-    hot_rows = marked.where(F.col("_hot")).drop("_hot")
-    cold_rows = marked.where(F.col("_hot").isNull()).drop("_hot")
-    hot_lookup = F.broadcast(right.join(hot.drop("_hot"), key, "left_semi"))
-    return hot_rows.join(hot_lookup, key, how).unionByName(cold_rows.join(right, key, how))
-
-
 def new_rows_by_key(incoming: DataFrame, existing: DataFrame, key: str) -> DataFrame:
     """Rows of ``incoming`` whose key has no row in ``existing``."""
     return incoming.join(existing.select(key).distinct(), key, "left_anti")
 
 
-def join_users(posts: DataFrame, users: DataFrame, author: str = "author_id",
-               user: str = "user_id") -> DataFrame:
-    """Left equi-join of posts to users on author id.  It ignores hours, so
-    a post meets every snapshot of its author."""
-    return posts.join(users, posts[author] == users[user], "left")
-
-
 def join_media(posts: DataFrame, media: DataFrame, keys: str = "media_ids",
                post_key: Sequence[str] = ("tweet_id",), media_key: str = "media_id") -> DataFrame:
     """Left join of posts to media whose id is one of the post's media keys.
@@ -120,9 +60,3 @@ def join_media(posts: DataFrame, media: DataFrame, keys: str = "media_ids",
     exploded = posts.select(*post_key, F.explode(F.array_distinct(keys)).alias(media_key)).distinct()
     matched = exploded.join(media, media_key, "inner")
     return posts.join(matched, list(post_key), "left")
-
-
-def join_places(posts: DataFrame, places: DataFrame, place: str = "tweet_location",
-                key: str = "place_id") -> DataFrame:
-    """Left equi-join of posts to places on the post's place id."""
-    return posts.join(places, posts[place] == places[key], "left")

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from postlens.functions.text import contains_word, word_tokens
 from postlens.operators.basic import top_k_per_group
 
-DEFAULT_TERMS = ("Technology", "Sport", "Fun", "Education", "Learn")
-
 
 def search_posts(posts: DataFrame, terms: DataFrame, lang: str = "en") -> DataFrame:
     """One row per distinct (term, id) of posts that match an active term.
@@ -70,7 +68,8 @@ def fetch_round(posts: DataFrame, terms: DataFrame, as_of: dt.date, n: int = 100
     """One emulated poll round: per active term the ``n`` newest matching
     posts of the look-back window, all stamped with the next batch id (one
     more than the largest delivered so far)."""
-    matches = search_posts(posts, terms).where(in_window("created_at", as_of, days))
+    # The window comes first, so older posts are never read or split into words.
+    matches = search_posts(posts.where(in_window("created_at", as_of, days)), terms)
     capped = cap_per_keyword(matches, n)
     next_batch = posts.select((F.coalesce(F.max("batch_id"), F.lit(0)) + 1).cast("int")).scalar()
     return capped.select("term", "rank", "id", "created_at", next_batch.alias("batch_id"))

@@ -42,18 +42,23 @@ def _polarity_map() -> Column:
 
 def word_scores(text: Column) -> Column:
     """Score of every word of ``text`` (0 for words off the list)."""
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}_]+"),
+    split = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}_]+"),
                      lambda w: w != F.lit(""))
     polarity = _polarity_map()
     negators = F.array(*[F.lit(w) for w in NEGATORS])
 
-    def negated(i):
+    def negated(words, i):
         before = [F.when(i >= k, F.array_contains(negators, F.element_at(words, i - k + 1)))
                   for k in (1, 2)]
         return F.coalesce(before[0], F.lit(False)) | F.coalesce(before[1], F.lit(False))
 
-    return F.transform(words, lambda w, i: F.coalesce(F.try_element_at(polarity, w), F.lit(0))
-                       * F.when(negated(i), -1).otherwise(1))
+    def scored(words):
+        return F.transform(words, lambda w, i: F.coalesce(F.try_element_at(polarity, w), F.lit(0))
+                           * F.when(negated(words, i), -1).otherwise(1))
+
+    # As the variable of an outer function, the split text is computed once
+    # and not again for every word.
+    return F.element_at(F.transform(F.array(split), scored), 1)
 
 
 def post_sentiment(landing: DataFrame) -> DataFrame:

@@ -3,10 +3,10 @@
 Chains are resolved by pointer jumping: each pass replaces a post's known
 ancestor by that ancestor's known ancestor and adds the distances, so a chain
 of length n resolves in about log2(n) passes, each one equi-join on the
-ancestor id.  The state is checkpointed to the shared folder after every
-pass, which cuts the growing lineage and lets a lost executor recompute only
-the last pass.  Ancestors shared by very many posts (a viral root) are
-joined in place from a broadcast copy, so they never load one task.
+ancestor id.  Posts whose root is known leave the passes.  The state is
+checkpointed to the shared folder after every pass, which cuts the growing
+lineage and lets a lost executor recompute only the last pass.  Adaptive
+execution splits the partition of an ancestor shared by very many posts.
 """
 
 from __future__ import annotations
@@ -14,11 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.operators.joins import HOT_KEY_ROWS, lookup_join
-
-# More passes than any chain can need (chains up to 2^62 posts long).
-MAX_PASSES = 62
-
 
 def reply_parents(landing: DataFrame) -> DataFrame:
     """One row per landed post id with its parent: the id of the first
@@ -34,66 +29,50 @@ def reply_parents(landing: DataFrame) -> DataFrame:
         "id", F.when(F.col("landed"), F.col("parent")).alias("parent"))
 
 
-def _jump(state: DataFrame, hot_rows: int) -> DataFrame:
-    above = state.select(F.col("id").alias("anc"), F.col("anc").alias("anc2"),
-                         F.col("d").alias("d2"), F.col("resolved").alias("resolved2"))
-    # A viral root can be the ancestor of a large share of all posts:
-    # lookup_join keeps such an ancestor's rows where they lie.
-    nxt = lookup_join(state, above, "anc", "inner", min_rows=hot_rows)
-    return nxt.select(
-        "id",
-        F.col("anc2").alias("anc"),
-        (F.col("d") + F.col("d2")).alias("d"),
-        F.col("resolved2").alias("resolved"),
-    )
-
-
-def reply_threads(landing: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def reply_threads(landing: DataFrame) -> DataFrame:
     """Per distinct landed post: root_id of its reply chain and depth (0 for
     a root).  Should parents ever form a loop, posts on or leading into it
     get the loop's smallest id (as a number) as root_id and a null depth."""
-    parents = reply_parents(landing)
-    # anc is the furthest ancestor known so far, d its distance, resolved
-    # whether anc is a root.
-    state = parents.select(
-        "id",
-        F.coalesce("parent", "id").alias("anc"),
-        F.when(F.col("parent").isNull(), 0).otherwise(1).cast("long").alias("d"),
-        F.col("parent").isNull().alias("resolved"),
-    )
-    state = state.join(
-        parents.where(F.col("parent").isNull()).select(F.col("id").alias("anc"), F.lit(True).alias("root")),
-        "anc", "left",
-    ).select("id", "anc", "d", F.coalesce("root", F.lit(False)).alias("resolved")).checkpoint()
-    open_before = state.where(~F.col("resolved")).count()
-    for _ in range(MAX_PASSES):
-        if open_before == 0:
-            break
-        state = _jump(state, hot_rows).checkpoint()
-        open_now = state.where(~F.col("resolved")).count()
-        if open_now == open_before:
+    parents = reply_parents(landing).checkpoint()
+    done = parents.where(F.col("parent").isNull()).select(
+        "id", F.col("id").alias("root_id"), F.lit(0).cast("long").alias("depth"))
+    # anc is the furthest ancestor known so far and d its distance.
+    waiting = parents.where(F.col("parent").isNotNull()).select(
+        "id", F.col("parent").alias("anc"), F.lit(1).cast("long").alias("d"))
+    left = waiting.count()
+    while left:
+        above = done.select(F.col("id").alias("anc"), "root_id", F.col("depth").alias("d2"),
+                            F.lit(None).cast("string").alias("anc2")).unionByName(
+            waiting.select(F.col("id").alias("anc"), F.lit(None).cast("string").alias("root_id"),
+                           F.col("d").alias("d2"), F.col("anc").alias("anc2")))
+        jumped = waiting.join(above, "anc").select(
+            "id", "root_id", F.col("anc2").alias("anc"), (F.col("d") + F.col("d2")).alias("d")).checkpoint()
+        done = done.unionByName(jumped.where(F.col("root_id").isNotNull())
+                                .select("id", "root_id", F.col("d").alias("depth")))
+        waiting = jumped.where(F.col("root_id").isNull()).select("id", "anc", "d")
+        before, left = left, waiting.count()
+        # A pass reaches twice as far as the one before: if it ends no chain,
+        # none of those left has an end.
+        if left == before:
             break
-        open_before = open_now
-    resolved = state.where(F.col("resolved")).select(
-        "id", F.col("anc").alias("root_id"), F.col("d").cast("int").alias("depth"))
-    if open_before == 0:
-        return resolved
-    return resolved.unionByName(_loop_roots(parents, state.where(~F.col("resolved"))))
+    resolved = done.select("id", "root_id", F.col("depth").cast("int").alias("depth"))
+    return resolved.unionByName(_loop_roots(parents, waiting)) if left else resolved
 
 
 def _loop_roots(parents: DataFrame, open_posts: DataFrame) -> DataFrame:
-    """Smallest id (as a number) reachable from each post that never
-    reaches a root, found by min-propagation with pointer jumping."""
+    """The loop's smallest id (as a number) for each post that never reaches
+    a root.  After as many jumps as there are posts, every pointer lies on a
+    loop, and the smallest id a post on a loop has met is the loop's."""
     def number(c):
         return F.col(c).try_cast("decimal(38,0)")
 
     cur = (open_posts.select("id").join(parents, "id")
            .select("id", F.col("parent").alias("nxt"),
                    F.least(number("id"), number("parent")).alias("m"))).checkpoint()
-    n = max(cur.count(), 1)
-    for _ in range(n.bit_length() + 1):
+    for _ in range(cur.count().bit_length() + 1):
         above = cur.select(F.col("id").alias("nxt"), F.col("nxt").alias("nxt2"), F.col("m").alias("m2"))
         cur = cur.join(above, "nxt").select(
             "id", F.col("nxt2").alias("nxt"), F.least("m", "m2").alias("m")).checkpoint()
-    return cur.select("id", F.col("m").cast("string").alias("root_id"),
-                      F.lit(None).cast("int").alias("depth"))
+    on_loop = cur.select(F.col("id").alias("nxt"), F.col("m").alias("smallest"))
+    return cur.join(on_loop, "nxt").select("id", F.col("smallest").cast("string").alias("root_id"),
+                                           F.lit(None).cast("int").alias("depth"))

@@ -13,9 +13,10 @@ from postlens.plans.inputs import landing
 
 
 def fact_totals_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eleven totals with approximate distinct counts."""
+    """The eleven totals with approximate distinct counts.  Sketches ignore
+    repeats, so posts and users aren't deduplicated first."""
     rows = landing(spark, data_dir)
-    return A.fact_totals_approx(D.dim_post(rows), D.dim_user(rows), D.dim_media(rows), D.dim_place(rows))
+    return A.fact_totals_approx(D.post_rows(rows), D.user_rows(rows), D.dim_media(rows), D.dim_place(rows))
 
 
 def hashtag_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:

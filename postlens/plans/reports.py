@@ -89,6 +89,11 @@ def media_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.media_reuse(landing(spark, data_dir))
 
 
+def user_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions of every account's profile and the batches they held."""
+    return A.user_profile_history(landing(spark, data_dir))
+
+
 def hashtag_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hashtag, when and in which post it first appeared, and its distinct posts."""
     return A.hashtag_first_seen(landing(spark, data_dir))
@@ -248,3 +253,19 @@ WITH pairs AS (SELECT h AS hashtag, id, min(created_at) AS created_at
                GROUP BY h, id),
 g AS (SELECT hashtag, min((created_at, id)) AS f, count(*) AS posts FROM pairs GROUP BY hashtag)
 SELECT hashtag, f[1] AS first_at, date_trunc('hour', f[1]) AS first_hour, f[2] AS first_post_id, posts FROM g"""
+
+USER_PROFILE_HISTORY_SQL = """
+WITH merged AS (SELECT user_id, batch_id, max(user_username) AS username, max(user_name) AS name,
+    max(user_description) AS profile_description, max(user_location) AS location,
+    max(user_protected) AS protected, max(user_verified) AS verified,
+    CASE WHEN max(user_public_metrics_followers_count) > 5000 THEN 'High'
+         WHEN max(user_public_metrics_followers_count) >= 1000 THEN 'Middle' ELSE 'Low' END AS user_popularity
+  FROM landing_posts WHERE user_id IS NOT NULL GROUP BY user_id, batch_id),
+rows AS (SELECT *, (username, name, profile_description, location, protected, verified, user_popularity) AS state
+         FROM merged),
+steps AS (SELECT *, lag(state) OVER w AS before, row_number() OVER w AS nth FROM rows
+          WINDOW w AS (PARTITION BY user_id ORDER BY batch_id))
+SELECT user_id, CAST(row_number() OVER w AS INTEGER) AS version, username, name, profile_description, location,
+  protected, verified, user_popularity, batch_id AS from_batch, lead(batch_id) OVER w AS until_batch
+FROM steps WHERE nth = 1 OR state IS DISTINCT FROM before
+WINDOW w AS (PARTITION BY user_id ORDER BY batch_id)"""

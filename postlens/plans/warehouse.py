@@ -55,41 +55,39 @@ def load_dim_media(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def two_loads(spark: SparkSession, data_dir: str, table: str,
-              last_batch: int = FIRST_LOAD_LAST_BATCH, replay: bool = True) -> DataFrame:
+              last_batch: int = FIRST_LOAD_LAST_BATCH) -> DataFrame:
     """Load ``table`` from landing rows up to ``last_batch``, then from the
-    later rows, inserting only (key, hour) pairs the first load lacks.  With
-    ``replay`` the second load runs twice, which must add nothing."""
+    later rows, inserting only (key, hour) pairs the first load lacks."""
     wh = new_warehouse(spark, f"incremental_{table}", [table])
     build, _ = dims.DIMENSIONS[table]
     rows = landing(spark, data_dir)
     wh.insert(table, build(rows.where(F.col("batch_id") <= last_batch)))
-    for _ in range(2 if replay else 1):
-        wh.insert(table, build(after_batch(rows, last_batch), existing=wh.table(table)))
+    wh.insert(table, build(after_batch(rows, last_batch), existing=wh.table(table)))
     return wh.table(table)
 
 
 def incremental_dim_post(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two successive post-dimension loads (the second replayed once)."""
+    """Two successive post-dimension loads."""
     return two_loads(spark, data_dir, "dim_post").select(
         "tweet_id", "like_count", "retweet_count", "impression_count", "tweet_date",
         "hashtags_list", "year", "month", "day", "hour")
 
 
 def incremental_dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two successive user-dimension loads (the second replayed once)."""
+    """Two successive user-dimension loads."""
     return two_loads(spark, data_dir, "dim_user").select(
         "user_id", "username", "followers_count", "verified", "protected",
         "user_popularity", "year", "month", "day", "hour")
 
 
 def incremental_dim_place(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two successive place-dimension loads (the second replayed once)."""
+    """Two successive place-dimension loads."""
     return two_loads(spark, data_dir, "dim_place").select(
         "place_id", "place_name", "place_type", "year", "month", "day", "hour")
 
 
 def incremental_dim_media(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two successive media-dimension loads (the second replayed once)."""
+    """Two successive media-dimension loads."""
     return two_loads(spark, data_dir, "dim_media").select(
         "media_id", "media_type", "year", "month", "day", "hour")
 

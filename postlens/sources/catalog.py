@@ -124,18 +124,20 @@ class Warehouse:
 
     def publish(self, table: str, df: DataFrame, run_id: str) -> None:
         """Store a full recomputation of a run-versioned table as the new
-        run ``run_id``.  Nothing is deleted: readers see the latest complete
-        run (``latest``), so a failed run never leaves a half-written table,
-        and old runs stay until the operator removes them."""
+        run ``run_id`` and point the view ``current_<table>`` at it.
+
+        Nothing is deleted: the view changes only once the run is complete,
+        so a failed run never shows.  Old runs stay until they are expired
+        with ``ALTER TABLE ... DROP PARTITION (run_id = ...)``."""
         insert_rows(df.withColumn("run_id", F.lit(run_id)), self.name(table))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name('current_' + table)} AS "
+                       f"SELECT {', '.join(df.columns)} FROM {self.name(table)} WHERE run_id = '{run_id}'")
 
     def latest(self, table: str) -> DataFrame:
         """The rows of the newest run of a run-versioned table."""
-        runs = [r[0].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()]
-        rows = self.table(table)
-        if not runs:
-            return rows.where(F.lit(False)).drop("run_id")
-        return rows.where(F.col("run_id") == F.lit(max(runs))).drop("run_id")
+        if not self.spark.catalog.tableExists(self.name(f"current_{table}")):
+            return self.table(table).where(F.lit(False)).drop("run_id")
+        return self.table(f"current_{table}")
 
 
 def new_run_id() -> str:

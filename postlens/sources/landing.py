@@ -5,10 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.operators.joins import restrict_to_hours
+from postlens.operators.joins import restrict_to_days
 from postlens.schemas import HOUR, LANDING
 
 
+def restrict_to_hours(rows: DataFrame, hours: list[tuple]) -> DataFrame:
+    """Keep only the given (year, month, day, hour) partitions, as literal
+    filters the scan turns into partition pruning: plain ones by day, which
+    any catalog can prune by, and the exact hours."""
+    if not hours:
+        return rows.where(F.lit(False))
+    wanted = ", ".join(f"({int(y)}, {int(m)}, {int(d)}, {int(h)})" for y, m, d, h in sorted(hours))
+    return restrict_to_days(rows, sorted({tuple(h[:3]) for h in hours})).where(F.expr(f"(year, month, day, hour) IN ({wanted})"))
+
+
 def rebalance_by_hour(df: DataFrame) -> DataFrame:
     """Group rows by hour before a partitioned write so that each hour gets
     few files.  Adaptive execution (which also runs inside ``foreachBatch``)
@@ -62,8 +72,3 @@ def hour_range(start, end) -> list[tuple]:
         out.append((t.year, t.month, t.day, t.hour))
         t += dt.timedelta(hours=1)
     return out
-
-
-def landing_hours(df: DataFrame) -> DataFrame:
-    """Landing rows per hour partition."""
-    return df.groupBy(*HOUR).agg(F.count(F.lit(1)).alias("rows"))

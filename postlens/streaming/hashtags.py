@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postlens.operators.basic import top_k
+from postlens.operators.basic import row_digest, top_k
 from postlens.operators.dimensions import post_rows
-from postlens.operators.joins import hours_in, restrict_to_hours
+from postlens.operators.joins import days_in, restrict_to_days
 from postlens.functions.time import hour_parts
 from postlens.schemas import HOUR
 from postlens.sources.landing import rebalance_by_hour
@@ -71,12 +71,12 @@ class HourlyHashtagCounts:
             seen = stored.select("id").join(batch_ids, "id", "left_semi")
             new = firsts.join(seen, "id", "left_anti")
         rebalance_by_hour(new).write.mode("append").partitionBy(*HOUR).parquet(self.first_path)
-        hours = hours_in(firsts)
-        current = restrict_to_hours(self.spark.read.parquet(self.first_path), hours)
+        touched = restrict_to_days(self.spark.read.parquet(self.first_path), days_in(firsts))
+        current = touched.join(firsts.select(*HOUR).distinct(), HOUR, "left_semi")
         pairs = current.select("hour_start", "id", F.explode(F.array_distinct("hashtags")).alias("hashtag"),
                                *HOUR)
         counts = pairs.groupBy(*HOUR, "hour_start", "hashtag").agg(F.count(F.lit(1)).alias("posts"))
-        (counts.withColumn("epoch", F.lit(epoch_id).cast("long")).repartition(*HOUR)
+        (counts.withColumn("epoch", F.lit(epoch_id).cast("long")).hint("rebalance", *HOUR)
          .write.mode("append").partitionBy(*HOUR).parquet(self.counts_path))
 
     def result(self) -> DataFrame:
@@ -113,8 +113,7 @@ def top_hashtags_stream(lines: DataFrame, path: str, checkpoint: str, k: int = 1
     ``read_top`` returns the newest.
     """
     dims = post_rows(landing_records(parse_posts(lines)))
-    row_key = F.sha2(F.to_json(F.struct(*[F.col(c) for c in dims.columns])), 256)
-    rows = dims.select(row_key.alias("row_key"), "hashtags_list").dropDuplicates(["row_key"])
+    rows = dims.select(row_digest(dims).alias("row_key"), "hashtags_list").dropDuplicates(["row_key"])
     counts = (rows.select(F.explode("hashtags_list").alias("hashtag"))
               .groupBy("hashtag").agg(F.count(F.lit(1)).alias("count")))
 

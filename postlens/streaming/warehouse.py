@@ -3,6 +3,8 @@ the incremental refresh of dimensions, facts, totals and insights."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,9 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from postlens.operators import facts, insights
 from postlens.operators.dimensions import DIMENSIONS, post_rows, user_rows
 from postlens.functions.time import hour_parts
-from postlens.operators.joins import hours_in, new_rows_by_hour, restrict_to_hours
+from postlens.operators.joins import days_in, new_rows_by_hour, restrict_to_days
 from postlens.schemas import HOUR
 from postlens.sources.catalog import Warehouse, new_run_id
+from postlens.sources.lines import path_exists
 from postlens.streaming.ingest import start_stream
 
 
@@ -108,29 +111,42 @@ class WarehouseRefresh:
     without recomputing an anti-join that would by then find them present.
     The two insert-only facts read the dimension rows of the post and user
     ids of this pass, so a pass replayed after a failure still completes
-    them.  The per-post fact and the insights are recomputed in full.
+    them.  The per-post fact and the insights are recomputed in full, unless
+    the pass added no dimension row.
+
+    ``name`` tells streams apart: with the number of a micro-batch it names a
+    pass, so a repeated pass is known as such and stores its totals once.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, name: str = "refresh"):
         self.wh = warehouse
+        self.name = hashlib.sha256(name.encode()).hexdigest()[:16]
         self.passes: list[dict[str, int]] = []
 
     @property
     def spark(self) -> SparkSession:
         return self.wh.spark
 
-    def load(self, rows: DataFrame, run_id: str | None = None) -> dict[str, int]:
+    def load(self, rows: DataFrame, pass_id: str | None = None) -> dict[str, int]:
+        run_id = new_run_id()
+        pass_id = pass_id or run_id
+        # A pass that began before may have failed after its dimension rows
+        # were stored: what depends on them is then computed in any case.
+        begun = f"{self.wh.root}/passes/{pass_id}"
+        repeated = path_exists(self.spark, begun)
+        if not repeated:
+            self.spark.range(1).write.parquet(begun)
         added = {name: new.count() for name, new in load_late_posts(rows, self.wh).items()}
         dims = {name: self.wh.table(name) for name in DIMENSIONS}
         # An id missing from an insert-only fact was missing from its
         # dimension before this pass too, so all of its dimension rows were
         # inserted by this pass (or by a failed attempt at it), in the hours
         # of this pass's posts: only those hour partitions are read.
-        hours = hours_in(rows.select(*hour_parts(F.col("created_at"))))
+        days = days_in(rows.select(*hour_parts(F.col("created_at"))))
         post_ids = rows.select(F.col("id").alias("tweet_id")).distinct()
         user_ids = rows.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-        touched_posts = restrict_to_hours(dims["dim_post"], hours).join(post_ids, "tweet_id", "left_semi")
-        touched_users = restrict_to_hours(dims["dim_user"], hours).join(user_ids, "user_id", "left_semi")
+        touched_posts = restrict_to_days(dims["dim_post"], days).join(post_ids, "tweet_id", "left_semi")
+        touched_users = restrict_to_days(dims["dim_user"], days).join(user_ids, "user_id", "left_semi")
         for name, new in (
             ("fact_post_engagement",
              facts.fact_post_engagement(touched_posts, self.wh.table("fact_post_engagement"))),
@@ -140,13 +156,18 @@ class WarehouseRefresh:
             new = new.checkpoint()
             self.wh.insert(name, new)
             added[name] = new.count()
-        run_id = run_id or new_run_id()
+        totals = facts.fact_totals(dims["dim_post"], dims["dim_user"], dims["dim_media"], dims["dim_place"])
+        stored = self.wh.table("fact_totals").where(F.col("run_id") == pass_id).limit(1).count()
+        if not stored:
+            self.wh.insert("fact_totals", totals.select(F.lit(pass_id).alias("run_id"), "*"))
+        added["fact_totals"] = 1 - stored
+        if not repeated and not any(added[name] for name in DIMENSIONS):
+            added |= dict.fromkeys(("fact_user_posts", *INSIGHTS), 0)
+            self.passes.append(added)
+            return added
         per_post = facts.fact_user_posts(dims["dim_post"], dims["dim_user"], dims["dim_media"])
         self.wh.publish("fact_user_posts", per_post, run_id)
         added["fact_user_posts"] = self.wh.latest("fact_user_posts").count()
-        totals = facts.fact_totals(dims["dim_post"], dims["dim_user"], dims["dim_media"], dims["dim_place"])
-        self.wh.insert("fact_totals", totals.select(F.lit(run_id).alias("run_id"), "*"))
-        added["fact_totals"] = 1
         # Insights are appended under the run id; a reader takes the newest
         # run (see ``insight``), so nothing stored is ever rewritten.
         for name, build in INSIGHTS.items():
@@ -164,7 +185,7 @@ class WarehouseRefresh:
         recomputed = {"fact_user_posts", *INSIGHTS}
         for added in self.passes:
             for name, n in added.items():
-                out[name] = n if name in recomputed else out.get(name, 0) + n
+                out[name] = (n or out.get(name, 0)) if name in recomputed else out.get(name, 0) + n
         return sorted(out.items())
 
     def insight(self, name: str, run_id: str | None = None) -> DataFrame:
@@ -179,7 +200,7 @@ class WarehouseRefresh:
         # pass (a lost copy is recomputed from the replayable source).
         batch.persist()
         try:
-            self.load(batch)
+            self.load(batch, f"{self.name}-{epoch_id:012d}")
         finally:
             batch.unpersist()
 
@@ -189,6 +210,6 @@ def refresh_warehouse(landing_stream: DataFrame, warehouse: Warehouse, checkpoin
     """Run refresh passes over new landing rows; the stream's checkpoint
     keeps the progress, so a restart neither skips nor repeats rows.
     Returns the query and the ``WarehouseRefresh`` that counts added rows."""
-    refresh = WarehouseRefresh(warehouse)
+    refresh = WarehouseRefresh(warehouse, checkpoint)
     writer = landing_stream.writeStream.foreachBatch(refresh.process).option("checkpointLocation", checkpoint)
     return start_stream(writer, every, once), refresh

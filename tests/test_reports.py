@@ -23,6 +23,7 @@ CASES = [
     (R.username_changes, R.USERNAME_CHANGES_SQL),
     (R.media_reuse, R.MEDIA_REUSE_SQL),
     (R.hashtag_first_seen, R.HASHTAG_FIRST_SEEN_SQL),
+    (R.user_profile_history, R.USER_PROFILE_HISTORY_SQL),
 ]
 
 
@@ -41,7 +42,7 @@ def test_reply_threads_hot_root_chain_and_loop(spark):
     df = spark.createDataFrame(
         [(i, [{"type": "replied_to", "id": p}] if p else []) for i, p in links],
         "id string, referenced_tweets array<map<string,string>>")
-    out = {r.id: (r.root_id, r.depth) for r in reply_threads(df, hot_rows=50).collect()}
+    out = {r.id: (r.root_id, r.depth) for r in reply_threads(df).collect()}
     assert len(out) == len(links)
     assert out["c5"] == ("r", 1) and out["r"] == ("r", 0) and out["a5"] == ("a0", 5)
     assert out["7"] == out["8"] == out["9"] == ("7", None)
