@@ -121,9 +121,11 @@ def build_fact_user_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the per-post fact, publish it as a new run (which replaces
     the stored fact for readers) and return the latest run."""
     wh = new_warehouse(spark, "fact_user_posts", ["fact_user_posts"])
-    d = _dimensions(spark, data_dir)
-    wh.publish("fact_user_posts", facts.fact_user_posts(d["dim_post"], d["dim_user"], d["dim_media"]),
-               new_run_id())
+    rows = landing(spark, data_dir)
+    # The fact ignores repeated rows, so nothing needs a distinct over whole
+    # rows with their texts first.
+    wh.publish("fact_user_posts", facts.fact_user_posts(
+        dims.post_rows(rows), dims.user_rows(rows), dims.dim_media(rows)), new_run_id())
     return wh.latest("fact_user_posts")
 
 
