@@ -48,22 +48,21 @@ def fact_user_activity(users: DataFrame, existing: DataFrame | None = None) -> D
 
 def fact_user_posts(posts: DataFrame, users: DataFrame, media: DataFrame) -> DataFrame:
     """One row per post: its author when that id is a known user (else
-    null), its largest hashtag count, and the number of distinct keys among
+    null; the largest id if its rows disagree), its largest hashtag count, and the number of distinct keys among
     its media ids that are known media items.
 
     Every input is first reduced to distinct keys, so no join fans out: the
     media match is an equi-join of exploded (post, key) pairs against known
-    media ids, and the author match joins one row per post to one row per
-    user.  Adaptive execution splits the partition of an account with very
+    media ids, and the author match joins one row per post and author to one
+    row per user.  Adaptive execution splits the partition of an account with very
     many posts.
     """
-    per_post = posts.groupBy("tweet_id").agg(
-        F.max("author_id").alias("author_id"),
-        F.max(array_length(F.col("hashtags_list"))).alias("num_hashtags"),
-    )
+    per_author = posts.groupBy("tweet_id", "author_id").agg(
+        F.max(array_length(F.col("hashtags_list"))).alias("num_hashtags"))
     known_users = users.select(F.col("user_id").alias("author_id")).distinct()
     known_users = known_users.withColumn("user_id", F.col("author_id"))
-    with_author = per_post.join(known_users, "author_id", "left")
+    with_author = per_author.join(known_users, "author_id", "left").groupBy("tweet_id").agg(
+        F.max("user_id").alias("user_id"), F.max("num_hashtags").alias("num_hashtags"))
     keys = posts.select("tweet_id", F.explode("media_ids").alias("media_id")).distinct()
     known_media = media.select("media_id").distinct()
     media_counts = keys.join(known_media, "media_id", "left_semi").groupBy("tweet_id").agg(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators import analytics as A
+from postlens.operators.influence import account_influence as score_accounts
 from postlens.operators.threads import reply_threads as resolve_threads
 from postlens.plans.inputs import landing
 
@@ -69,6 +70,11 @@ def conversation_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.conversation_sizes(landing(spark, data_dir))
 
 
+def account_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account, its PageRank over replies and mentions, and how many accounts link to it."""
+    return score_accounts(landing(spark, data_dir))
+
+
 def hashtag_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed rows whose stored hashtags disagree with the extraction rule."""
     return A.hashtag_check(landing(spark, data_dir))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from postlens.operators.basic import after_batch as rows_after
 from postlens.operators.basic import union_batches as concat_batches
 from postlens.operators.dimensions import DIMENSIONS
+from postlens.operators.upkeep import repair_landing
 from postlens.plans.inputs import landing
 from postlens.plans.warehouse import FIRST_LOAD_LAST_BATCH, new_warehouse
 from postlens.schemas import HOUR, LANDING
@@ -47,6 +48,14 @@ def write_landing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landing(spark, path).select("id", "batch_id", "created_at", *HOUR)
 
 
+def repair_legacy_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all landing rows by hour in the form that the ingest gives them
+    today, and read them back."""
+    path = f"{run_dir(spark, 'landing_repaired')}/landing"
+    write_landing(repair_landing(landing(spark, data_dir)), path)
+    return read_landing(spark, path)
+
+
 def append_landing_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a landing table on first append, then append a batch whose
     columns come in reverse order; columns are matched by name."""

@@ -126,7 +126,7 @@ def build_fact_user_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     # rows with their texts first.
     wh.publish("fact_user_posts", facts.fact_user_posts(
         dims.post_rows(rows), dims.user_rows(rows), dims.dim_media(rows)), new_run_id())
-    return wh.latest("fact_user_posts")
+    return wh.table("fact_user_posts")
 
 
 def build_fact_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,13 +263,12 @@ FACT_USER_ACTIVITY_SQL = f"""{_DIMS_CTE}
 SELECT DISTINCT user_id, tweet_count, followers_count, following_count FROM dim_user"""
 
 FACT_USER_POSTS_SQL = f"""{_DIMS_CTE},
-per_post AS (SELECT tweet_id, max(author_id) AS author_id,
+per_post AS (SELECT tweet_id, max(author_id) FILTER (author_id IN (SELECT user_id FROM dim_user)) AS user_id,
   max(coalesce(len(hashtags_list), 0)) AS num_hashtags FROM dim_post GROUP BY tweet_id),
 keys AS (SELECT DISTINCT tweet_id, unnest(media_ids) AS media_id FROM dim_post),
 matched AS (SELECT tweet_id, count(DISTINCT media_id) AS n FROM keys
   WHERE media_id IN (SELECT media_id FROM dim_media) GROUP BY tweet_id)
-SELECT p.tweet_id,
-  CASE WHEN p.author_id IN (SELECT user_id FROM dim_user) THEN p.author_id END AS user_id,
+SELECT p.tweet_id, p.user_id,
   CAST(p.num_hashtags AS BIGINT) AS num_hashtags, CAST(coalesce(m.n, 0) AS BIGINT) AS num_media
 FROM per_post p LEFT JOIN matched m USING (tweet_id)"""
 

@@ -77,6 +77,11 @@ def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+#: Facts recomputed in full.  The runs of such a fact are stored in the table
+#: ``<fact>_runs``; the fact's own name is a view of the newest complete run.
+RECOMPUTED = ("fact_user_posts",)
+
+
 class Warehouse:
     """The star schema in database ``database`` with data under ``root``:
     four hour-partitioned dimensions, four facts, and the totals history."""
@@ -109,8 +114,14 @@ class Warehouse:
         by default)."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_db'")
         for table, (schema, parts) in self.schemas().items():
-            if tables is None or table in tables:
+            if tables is not None and table not in tables:
+                continue
+            if table not in RECOMPUTED:
                 create_table(self.spark, self.name(table), schema, self.location(table), parts)
+                continue
+            create_table(self.spark, self.name(f"{table}_runs"), schema, self.location(table), parts)
+            if not self.spark.catalog.tableExists(self.name(table)):
+                self.show_run(table, "")
         return self
 
     def table(self, table: str) -> DataFrame:
@@ -123,21 +134,21 @@ class Warehouse:
         insert_rows(df, self.name(table))
 
     def publish(self, table: str, df: DataFrame, run_id: str) -> None:
-        """Store a full recomputation of a run-versioned table as the new
-        run ``run_id`` and point the view ``current_<table>`` at it.
+        """Replace a fact that is recomputed in full: store the rows as run
+        ``run_id`` and let the fact's name show them.
 
         Nothing is deleted: the view changes only once the run is complete,
         so a failed run never shows.  Old runs stay until they are expired
-        with ``ALTER TABLE ... DROP PARTITION (run_id = ...)``."""
-        insert_rows(df.withColumn("run_id", F.lit(run_id)), self.name(table))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name('current_' + table)} AS "
-                       f"SELECT {', '.join(df.columns)} FROM {self.name(table)} WHERE run_id = '{run_id}'")
-
-    def latest(self, table: str) -> DataFrame:
-        """The rows of the newest run of a run-versioned table."""
-        if not self.spark.catalog.tableExists(self.name(f"current_{table}")):
-            return self.table(table).where(F.lit(False)).drop("run_id")
-        return self.table(f"current_{table}")
+        with ``ALTER TABLE <fact>_runs DROP PARTITION (run_id = ...)``."""
+        insert_rows(df.withColumn("run_id", F.lit(run_id)), self.name(f"{table}_runs"))
+        self.show_run(table, run_id)
+
+    def show_run(self, table: str, run_id: str) -> None:
+        """Let the name of a recomputed fact show the rows of one run."""
+        runs = self.name(f"{table}_runs")
+        columns = [c for c in self.spark.table(runs).columns if c != "run_id"]
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(table)} AS "
+                       f"SELECT {', '.join(columns)} FROM {runs} WHERE run_id = '{run_id}'")
 
 
 def new_run_id() -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postlens.operators.joins import restrict_to_days
 from postlens.schemas import HOUR, LANDING
+from postlens.sources.catalog import new_run_id
 
 
 def restrict_to_hours(rows: DataFrame, hours: list[tuple]) -> DataFrame:
@@ -55,6 +56,31 @@ def read_landing(spark: SparkSession, path: str, hours: list[tuple] | None = Non
     return df if hours is None else restrict_to_hours(df, hours)
 
 
+def compact_landing(spark: SparkSession, source: str, target: str) -> str:
+    """Copy a landing folder into few files per hour; only an hour too large
+    for one task gets more.
+
+    Every copy is a new folder under ``target``, whose path is returned, and
+    ``read_compacted`` reads the newest finished one, so copying again doubles
+    nothing.  Of a folder that a stream writes, the files of finished
+    micro-batches count; it stays as it is, and the stream can go on.
+    """
+    copy = f"{target}/copy-{new_run_id()}"
+    write_landing(read_landing(spark, source), copy)
+    return copy
+
+
+def read_compacted(spark: SparkSession, target: str) -> DataFrame:
+    """The newest finished copy that ``compact_landing`` made under ``target``."""
+    # Spark marks a finished write with this file.
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{target}/copy-*/_SUCCESS")
+    files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    copies = sorted(f.getPath().getParent().toString() for f in files)
+    if not copies:
+        raise FileNotFoundError(f"no finished copy under {target}")
+    return read_landing(spark, copies[-1])
+
+
 def read_landing_stream(spark: SparkSession, path: str, **options) -> DataFrame:
     """Landing records as a stream of new files under ``path`` (a folder or a
     single Parquet file), with the declared landing schema."""

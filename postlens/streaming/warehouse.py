@@ -167,7 +167,7 @@ class WarehouseRefresh:
             return added
         per_post = facts.fact_user_posts(dims["dim_post"], dims["dim_user"], dims["dim_media"])
         self.wh.publish("fact_user_posts", per_post, run_id)
-        added["fact_user_posts"] = self.wh.latest("fact_user_posts").count()
+        added["fact_user_posts"] = self.wh.table("fact_user_posts").count()
         # Insights are appended under the run id; a reader takes the newest
         # run (see ``insight``), so nothing stored is ever rewritten.
         for name, build in INSIGHTS.items():
@@ -190,7 +190,9 @@ class WarehouseRefresh:
 
     def insight(self, name: str, run_id: str | None = None) -> DataFrame:
         """An insight as computed by run ``run_id``, or by the newest run."""
-        stored = self.spark.read.parquet(f"{self.wh.root}/insights/{name}")
+        # Declared, because an insight without any row leaves no file to infer it from.
+        schema = INSIGHTS[name]({d: self.wh.table(d) for d in DIMENSIONS}).schema.add("run_id", "string")
+        stored = self.spark.read.schema(schema).parquet(f"{self.wh.root}/insights/{name}")
         if run_id is None:
             run_id = stored.agg(F.max("run_id")).first()[0]
         return stored.where(F.col("run_id") == F.lit(run_id)).drop("run_id")

@@ -24,7 +24,16 @@ LINES = {
 
 def test_exactly_one_object_per_line(spark):
     lines = spark.createDataFrame(list(enumerate(LINES)), "line_id long, value string")
-    assert {r["value"]: r["usable"] for r in parse_posts(lines).collect()} == LINES
+    assert {r["value"]: r["outcome"] == "landed" for r in parse_posts(lines).collect()} == LINES
+
+
+def test_reasons_for_setting_lines_aside(spark):
+    reasons = {
+        "null": "not_json", GOOD + "]": "not_json", "{}": "no_id", '{"id": ""}': "no_id", '{"id": null}': "no_id",
+        '{"created_at": "2024-03-04"}': "no_id", '{"id": "1"}': "no_time", POST % "yesterday": "no_time",
+    }
+    lines = spark.createDataFrame([(v,) for v in reasons], "value string")
+    assert {r["value"]: r["outcome"] for r in parse_posts(lines).collect()} == reasons
 
 
 def test_literal_elements(spark):

@@ -12,7 +12,7 @@ from tests.oracle import norm
 
 
 def test_flatten_normalize_conform_give_landing_columns(spark):
-    parsed = parse_posts(post_lines(spark, data_dir("sf0.001"))).where("usable")
+    parsed = parse_posts(post_lines(spark, data_dir("sf0.001"))).where("outcome = 'landed'")
     flat = normalize_names(flatten_posts(parsed.select("post.*")))
     assert "user_public_metrics_followers_count" in flat.columns
     maps = {c: to_string_maps(F.col(c)) for c in ("referenced_tweets", "entities_mentions")}

@@ -27,12 +27,12 @@ def test_repeated_passes(spark):
     refresh = WarehouseRefresh(wh, "checkpoint")
     rows = landing(spark, data_dir()).where("hour < 10")
     first = refresh.load(rows, "pass-1")
-    assert first["fact_user_posts"] == wh.table("current_fact_user_posts").count() == first_ids(rows)
+    assert first["fact_user_posts"] == wh.table("fact_user_posts").count() == first_ids(rows)
     # The same pass again, as after a failure before its end was recorded.
     again = refresh.load(rows, "pass-1")
     assert not any(again[t] for t in (*DIMENSIONS, "fact_post_engagement", "fact_user_activity", "fact_totals"))
     assert wh.table("fact_totals").count() == 1
-    assert wh.latest("fact_user_posts").count() == first["fact_user_posts"]
+    assert wh.table("fact_user_posts").count() == first["fact_user_posts"]
     # A new pass over rows that are all stored.
     idle = refresh.load(rows, "pass-2")
     assert idle.pop("fact_totals") == 1 and not any(idle.values())
