@@ -70,11 +70,16 @@ def hashtag_reach_approx(landing: DataFrame) -> DataFrame:
         approx_distinct("author_id").alias("authors"), approx_distinct("id").alias("posts"))
 
 
-def top_hashtags_approx(posts: DataFrame, k: int = 10, tracked: int = 100000) -> DataFrame:
-    """Approximate top-``k`` hashtags by occurrence with a frequent-items
-    sketch that tracks at most ``tracked`` hashtags per task."""
+def top_hashtags_approx(posts: DataFrame, k: int = 10, tracked: int = 100000, groups: int = 32) -> DataFrame:
+    """Approximate top-``k`` hashtags by occurrence with frequent-items
+    sketches that track at most ``tracked`` hashtags per task.
+
+    Hashtags are dealt into ``groups`` by their hash, each with its own sketch.
+    So the sketches of all tasks merge in many tasks, and as every hashtag is
+    in one group only, the overall top ``k`` is among the groups' top ``k``."""
     tags = posts.select(F.explode("hashtags_list").alias("hashtag"))
-    top = tags.agg(F.expr(f"approx_top_k(hashtag, {k}, {tracked})").alias("top"))
+    top = tags.groupBy(F.pmod(F.xxhash64("hashtag"), F.lit(groups)).alias("group")).agg(
+        F.expr(f"approx_top_k(hashtag, {k}, {max(k, tracked // groups)})").alias("top"))
     items = top.select(F.explode("top").alias("t")).select(
         F.col("t.item").alias("hashtag"), F.col("t.count").cast("double").alias("count"))
     return top_k(items, "count", "hashtag", k)
