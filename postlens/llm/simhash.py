@@ -18,6 +18,8 @@ from postlens.llm.components import connected_components
 #: Fingerprints are split into this many segments of equal width for their bit counts.
 SEGMENTS = 4
 SEGMENT_BITS = 64 // SEGMENTS
+#: Tiles of one bit count that a task compares with all tiles of another.
+TILES_PER_TASK = 8
 #: Hashes whose bits are counted at once, to bound memory for long texts.
 HASHES = 65_536
 
@@ -82,7 +84,8 @@ def link_fingerprints(distinct: DataFrame, distance: int, tile: int = 4096) -> D
     Two fingerprints differ in at least as many bits as their bit counts do,
     summed over segments.  Fingerprints of equal bit counts form tiles of at
     most ``tile`` rows, and only tiles whose counts are within ``distance``
-    are compared, each pair of tiles once and in full.
+    are compared, each pair of tiles once and in full.  The tiles of a frequent
+    bit count are dealt over several tasks.
     """
     mask = (1 << SEGMENT_BITS) - 1
     counts = [F.bit_count(F.shiftrightunsigned("fingerprint", i * SEGMENT_BITS).bitwiseAND(F.lit(mask)))
@@ -126,8 +129,11 @@ def link_fingerprints(distinct: DataFrame, distance: int, tile: int = 4096) -> D
     shifts = sorted({reduce(lambda n, d: n * base + d, s, 0) for s in steps})
     near = F.explode(F.array([F.col("counts") + F.lit(s) for s in shifts if s >= 0]))
     left = tiles.select(F.col("counts").alias("left_counts"), F.col("part").alias("left_part"),
-                        F.col("prints").alias("left_prints"), near.alias("counts"))
-    pairs = (left.join(tiles, "counts").where("left_counts < counts or left_part <= part")
+                        F.col("prints").alias("left_prints"), near.alias("counts"),
+                        F.floor(F.col("part") / TILES_PER_TASK).cast("int").alias("deal"))
+    last = tiles.agg(F.max("part")).first()[0] or 0
+    right = tiles.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(last // TILES_PER_TASK))))
+    pairs = (left.join(right, ["counts", "deal"]).where("left_counts < counts or left_part <= part")
              .select("left_prints", "prints"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,7 +2,8 @@ import random
 
 import xxhash
 
-from postlens.llm.simhash import drop_near_duplicates, simhash_components
+from postlens.llm.components import connected_components
+from postlens.llm.simhash import drop_near_duplicates, link_fingerprints, simhash_components
 
 from .conftest import ODD_TEXTS, make_docs
 
@@ -46,6 +47,17 @@ def test_components_equal_brute_force(spark, no_docs):
     assert simhash_components(no_docs).count() == 0
 
 
+def test_many_tiles_of_one_bit_count(spark):
+    rng = random.Random(8)
+    # Few bits, all in the lowest segment and the sign bit: bit counts repeat often.
+    prints = sorted({rng.getrandbits(14) | rng.getrandbits(1) << 63 for _ in range(700)})
+    signed = [(p - 2**64 if p >> 63 else p,) for p in prints]
+    links = link_fingerprints(spark.createDataFrame(signed, "fingerprint long"), distance=1, tile=3)
+    found = {r["node"]: r["component"] for r in connected_components(links).collect()}
+    wanted = smallest_reachable({s: p for (s,), p in zip(signed, prints)}, 1)
+    assert {s: found.get(s, s) for s, in signed} == wanted
+
+
 def test_one_of_each_group_stays(spark):
     docs = make_docs(spark, ["a b c d", "a b c d", "A b c  d", "other words in here", None], [4, 2, 9, 1, None])
     assert sorted(r["doc_id"] or 0 for r in drop_near_duplicates(docs).collect()) == [0, 1, 2]
