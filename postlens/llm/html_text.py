@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -105,15 +106,17 @@ def page_blocks(html: str | None) -> list[tuple[str, int, str]]:
     return parser.blocks
 
 
-def branch_number(branch: str) -> int:
+def branch_number(branch: str | bytes) -> int:
     return xxhash.xxh64_intdigest(branch) - (1 << 63)
 
 
 def style_tree(pages: DataFrame, smallest_site: int = 10, beside: float = 0.4) -> DataFrame:
     """Importance of every branch of every site: ``host``, ``branch``, ``importance``.
 
-    ``pages`` has ``host`` and ``html``.  Two entropies, each from 0 to 1 for
-    the number of pages with the branch, make up the importance:
+    ``pages`` has ``host`` and ``html``.  Pages of equal content count as one,
+    whatever stands beside it, so a text that only copies repeat is no template.
+    Two entropies, each from 0 to 1 for the number of pages with the branch,
+    make up the importance, which is 1 for a branch on one page:
 
     - presentation (a tenth): how much pages differ in the number of blocks
       that the branch has;
@@ -121,29 +124,37 @@ def style_tree(pages: DataFrame, smallest_site: int = 10, beside: float = 0.4) -
 
     A branch on fewer than ``smallest_site`` pages of its host takes the
     importance it has over all hosts.  So does a branch of a declared article
-    if that is higher: a site of many copies is no template.  A branch that
+    if that is higher: a site of many near-copies is no template.  A branch that
     markup declares as something beside the article, such as reader comments,
     which never repeat, counts for ``beside`` of its importance.  Only hashes
     are counted, and a host may have any number of pages.
     """
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The branches of each page by role, with a hash of what makes it a page
+        of its own: for an article its text, for others also the text around it."""
         for batch in batches:
             found = []
             for host, html in zip(*(c.to_pylist() for c in batch.columns)):
-                blocks = page_blocks(html)
-                roles = {branch_number(b): r for b, r, _ in blocks}
-                counts = Counter(branch_number(b) for b, _, _ in blocks)
-                found += [(host, b, roles[b], False, n) for b, n in counts.items()]
-                found += [(host, b, roles[b], True, v) for b, v in
-                          {(branch_number(b), branch_number(t)) for b, _, t in blocks}]
-            columns = list(zip(*found)) or [[]] * 5
-            types = [pa.string(), pa.int64(), pa.int32(), pa.bool_(), pa.int64()]
+                blocks = [(branch_number(b), r, branch_number(t)) for b, r, t in page_blocks(html)]
+                for role in {r for _, r, _ in blocks}:
+                    content = np.array([(b, t) for b, r, t in blocks if r >= role], np.int64)
+                    own = [(b, t) for b, r, t in blocks if r == role]
+                    seen = [{"branch": b, "content": False, "value": n} for b, n in Counter(b for b, _ in own).items()]
+                    seen += [{"branch": b, "content": True, "value": t} for b, t in set(own)]
+                    found.append((host, role, branch_number(content.tobytes()), seen))
+            columns = list(zip(*found)) or [[]] * 4
+            types = [pa.string(), pa.int32(), pa.int64(), pa.list_(pa.struct(
+                [("branch", pa.int64()), ("content", pa.bool_()), ("value", pa.int64())]))]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                             ["host", "branch", "role", "content", "value"])
+                                             ["host", "role", "page", "nodes"])
 
-    seen = (pages.select("host", "html").mapInArrow(
-        nodes, "host string, branch long, role int, content boolean, value long")
-        .groupBy("host", "branch", "role", "content", "value").count())
+    def count(distinct: DataFrame, *by: str) -> DataFrame:
+        return (distinct.select(*by, "role", F.explode("nodes").alias("node")).select(*by, "role", "node.*")
+                .groupBy(*by, "branch", "role", "content", "value").count())
+
+    seen = materialize(pages.select("host", "html").mapInArrow(
+        nodes, "host string, role int, page long, nodes array<struct<branch:long,content:boolean,value:long>>")
+        .dropDuplicates(["host", "role", "page"]), "style-tree")
 
     def importance(counts: DataFrame, *by: str) -> DataFrame:
         n, layout = F.col("count"), ~F.col("content")
@@ -156,10 +167,9 @@ def style_tree(pages: DataFrame, smallest_site: int = 10, beside: float = 0.4) -
                 .select(*by, "pages", F.when(F.col("pages") > 1, 0.1 * presentation + 0.9 * content)
                         .otherwise(1.0).alias("importance")))
 
-    seen = materialize(seen, "style-tree")
-    own = importance(seen, "host", "branch", "role")
-    everywhere = importance(seen.groupBy("branch", "role", "content", "value").agg(F.sum("count").alias("count")),
-                            "branch", "role").select("branch", "role", F.col("importance").alias("overall"))
+    own = importance(count(seen, "host"), "host", "branch", "role")
+    everywhere = (importance(count(seen.dropDuplicates(["role", "page"])), "branch", "role")
+                  .select("branch", "role", F.col("importance").alias("overall")))
     value = (F.when(F.col("pages") < smallest_site, F.col("overall"))
              .when(F.col("role") == ARTICLE, F.greatest("importance", "overall")).otherwise(F.col("importance")))
     declared = F.when(F.col("role") == BESIDE, beside).otherwise(1.0)

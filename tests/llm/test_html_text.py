@@ -31,6 +31,18 @@ def test_copies_of_an_article_are_no_template(spark):
     assert all(found[i] == TEXT.format(i=0) for i in range(30))
 
 
+def test_copied_pages_count_once(spark):
+    # Whole branches of their own, only on copies; the adverts differ.
+    own = "<article class='a{i}'><h1>Title {i}</h1><h2 id='intro'>Why {i}</h2><p>Text {i}.</article>"
+    plain = "<div><h1>Title {i}</h1><p>Text {i}.</div><div class='x'>Follow us</div>"
+    rows = [(i, f"https://one.example/{i}", f"<div class='ad'>Buy {i}</div>" + own.format(i="x")) for i in range(2)]
+    rows += [(i, f"https://two.example/{i}", f"<div class='ad'>Buy {i}</div>" + plain.format(i=i % 5))
+             for i in range(100, 200)]
+    found = extract(spark, rows)
+    assert [found[i] for i in range(2)] == ["Title x Why x Text x."] * 2
+    assert all(found[i] == f"Title {i % 5} Text {i % 5}." for i in range(100, 200))
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "not a url", ""), (3, "http://a.example", "plain &lt;text&gt; < 5"), (None, None, "<p>x"),
             (5, "http://a.example", "</div></p><li>a<li>b<td>c"), (6, "http://a.example", "<p>" + "long text " * 50_000)]
