@@ -26,20 +26,22 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 #: Elements without content.
 VOID = frozenset("area base br col embed hr input link meta param source track".split())
 #: Elements that hold no text of the page, or controls.
-SILENT = frozenset("head title script style noscript template svg math iframe object canvas audio video form button "
-                   "select textarea".split())
+SILENT = frozenset("head title script style noscript template svg math iframe object canvas audio video button select "
+                   "textarea".split())
 #: Elements that HTML defines for content beside the article.
 ASIDE = frozenset("nav aside footer menu dialog".split())
-#: Words in class and id that declare a branch as something else than the article.
+#: Whole names in class, id and role that declare a branch as something else than the article.
 ASIDE_NAMES = frozenset("ad ads advert adverts advertisement sponsor sponsored promo banner sidebar comment comments "
                         "cookie cookies consent notice notices popup modal menu nav navbar navigation breadcrumb "
                         "breadcrumbs footer header related share social newsletter subscribe".split())
 #: Elements that declare the article.
 CONTENT = frozenset(["article", "main"])
+#: Elements that hold or head the article, whatever they are named.
+NEVER_ASIDE = CONTENT | frozenset("html body h1 h2 h3 h4 h5 h6 hgroup".split())
 #: Elements that end an open element of the given kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}}
-NAMES = re.compile(r"[a-z]+")
+NUMBERS = re.compile(r"[0-9]+")
 #: What markup declares a branch as.
 BESIDE, OTHER, ARTICLE = -1, 0, 1
 ROOT = ("", "", OTHER, False)
@@ -77,12 +79,15 @@ class PageBlocks(HTMLParser):
         while self.open and (self.open[-1][0] == "p" or self.open[-1][0] in ended):
             self.open.pop()
         _, parent, role, silent = self.open[-1] if self.open else ROOT
-        names = sorted({n for k, v in attrs if k in ("class", "id", "role") and v for n in NAMES.findall(v.lower())})
-        if tag in ASIDE or (tag == "header" and role == OTHER) or not ASIDE_NAMES.isdisjoint(names):
+        # Numbers tell pages apart, not branches.
+        names = sorted({NUMBERS.sub("0", n) for k, v in attrs if k in ("class", "id", "role") and v
+                        for n in v.lower().split()})
+        named_aside = tag not in NEVER_ASIDE and not ASIDE_NAMES.isdisjoint(names)
+        if tag in ASIDE or (tag == "header" and role == OTHER) or named_aside:
             role = BESIDE
-        elif tag in CONTENT and role == OTHER:
+        elif tag == "main" or (tag in CONTENT and role == OTHER):
             role = ARTICLE
-        self.open.append((tag, f"{parent}/{'.'.join([tag, *names])}", role, silent or tag in SILENT))
+        self.open.append((tag, f"{parent}/{' '.join([tag, *names])}", role, silent or tag in SILENT))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE or tag in VOID:
@@ -181,7 +186,7 @@ def main_text(pages: DataFrame, least: float = 0.5, key: str = "page_id", url: s
     """The main text of every whole page: ``key``, ``url`` and ``text``.
 
     Branches below an importance of ``least`` in the style tree of their site
-    are removed; scripts, styles and forms hold no text.  The other blocks are
+    are removed; scripts, styles and controls hold no text.  The other blocks are
     joined in page order by a space.  Null and empty pages have an
     empty text; pages without a host in their address form one site.
     """

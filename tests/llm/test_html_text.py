@@ -43,6 +43,18 @@ def test_copied_pages_count_once(spark):
     assert all(found[i] == f"Title {i % 5} Text {i % 5}." for i in range(100, 200))
 
 
+def test_names_do_not_hide_articles(spark):
+    pages = ["<body class='has-sidebar'><p>Text {i}", "<body class='sidebar'><p>Text {i}",
+             "<article class='post comments comments-open'><p>Text {i}</article>",
+             "<section id='related-work'><p>Text {i}</section>", "<h2 id='social'>Text {i}</h2>",
+             "<form id='page'><div><p>Text {i}</div><select><option>One</select></form>",
+             "<div class='sidebar'><p>Menu {i}</p><main>Text {i}</main></div>",
+             "<div class='post'>Text {i}</div><div class='Comments open'>Nice {i}</div>"]
+    rows = [(100 * n + i, f"https://site{n}.example/{i}", page.format(i=i)) for n, page in enumerate(pages)
+            for i in range(12)]
+    assert extract(spark, rows) == {k: f"Text {k % 100}" for k, _, _ in rows}
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "not a url", ""), (3, "http://a.example", "plain &lt;text&gt; < 5"), (None, None, "<p>x"),
             (5, "http://a.example", "</div></p><li>a<li>b<td>c"), (6, "http://a.example", "<p>" + "long text " * 50_000)]
