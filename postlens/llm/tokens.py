@@ -21,7 +21,8 @@ class TextEncoder(dict):
     For tokenizers that lower-case texts and drop white space, the ids of a
     text are those of its words in order, whatever surrounds them.  Words are
     therefore encoded once and looked up afterwards.  A text holding one of
-    the tokenizer's special strings is encoded as a whole.
+    the tokenizer's special strings, in any case of letters, is encoded as a
+    whole: only the exact string is special.
 
     The dictionary maps lower-cased UTF-8 words to the bytes of their ids.
     When it is full, it becomes the older generation and a new one starts.
@@ -33,7 +34,7 @@ class TextEncoder(dict):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.older: dict[bytes, bytes] = {}
 
     def whole(self, texts: list[str]) -> list[bytes]:
@@ -53,11 +54,12 @@ class TextEncoder(dict):
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if any(s in text for s in self.special):
+        lower = text.encode().lower()
+        if any(s in lower for s in self.special):
             return self.whole([text])[0]
         # bytes.lower() and bytes.split() touch ASCII only: words are cut at
         # white space that every such tokenizer drops.
-        return b"".join(map(self.__getitem__, text.encode().lower().split()))
+        return b"".join(map(self.__getitem__, lower.split()))
 
 
 @lru_cache(maxsize=2)

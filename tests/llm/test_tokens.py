@@ -27,6 +27,11 @@ def test_cached_words_encode_like_whole_texts(text):
     assert text_encoder(TOKENIZER).encode(text) == ids_of(text)
 
 
+@pytest.mark.parametrize("text", ["<|EndOfText|>", "a <|ENDOFTEXT|> b", "x<|StartOfText|>y", "<|endoftext|> <|EndOfText|>"])
+def test_special_strings_in_other_case_are_ordinary(text):
+    assert text_encoder(TOKENIZER).encode(text) == ids_of(text)
+
+
 @given(st.dictionaries(st.integers(1, 64), st.integers(1, 50), max_size=20))
 def test_patterns_hold_the_histogram(histogram):
     patterns = packing.pack_histogram(histogram, 64)
