@@ -36,6 +36,12 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def number_rows(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` with a ``number`` for each row, beside the whole row as the
+    struct ``doc``.  Numbers tell rows apart whatever keys they have."""
+    return materialize(df.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("doc")), name)
+
+
 def text_function(function: Callable[..., pa.Array], returns: DataType | str) -> Callable[..., Column]:
     """A column function from Arrow batches: ``function`` gets one list per
     argument and returns one Arrow array.  It is marked as not deterministic

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.common import materialize, text_function
+from postlens.llm.common import materialize, number_rows, text_function
 
 #: Words of an n-gram.  Of ``window - GRAM + 1`` consecutive ones the smallest hash is kept.
 GRAM = 5
@@ -165,10 +165,10 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, key:
                     F.coalesce("spans", F.array().cast("array<struct<start:bigint,end:bigint>>")).alias("spans")))
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text",
-                      **options) -> DataFrame:
+def drop_contaminated(docs: DataFrame, items: DataFrame, text: str = "text", **options) -> DataFrame:
     """The rows of ``docs`` that share no run of words with an item, with all
-    their columns.  Rows of equal keys go together."""
-    found = find_contamination(docs, items, key=key, text=text, **options)
-    hit = materialize(found.where("n_hit > 0").select(F.col(key).alias("_hit")).distinct(), "contaminated")
-    return docs.join(hit, docs[key].eqNullSafe(hit["_hit"]), "left_anti")
+    their columns.  Each row is judged by its own text, whatever its key."""
+    rows = number_rows(docs, "numbered")
+    found = find_contamination(rows.select("number", F.col("doc")[text].alias("text")), items, key="number", **options)
+    hit = materialize(found.where("n_hit > 0").select("number"), "contaminated")
+    return rows.join(hit, "number", "left_anti").select("doc.*")

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.common import materialize, text_function
+from postlens.llm.common import materialize, number_rows, text_function
 from postlens.llm.components import connected_components
 
 #: Fingerprints are split into this many segments of equal width for their bit counts.
@@ -175,9 +175,12 @@ def drop_near_duplicates(docs: DataFrame, distance: int = 2, shingle: int = 3,
                          key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row of each group of near-duplicates, with all its columns.
 
-    Keeps the row with the smallest key.  Rows with a null key can't be told
-    apart and stay.  Only keys are shuffled to find what goes.
+    Keeps the row with the smallest key; a null key comes last, and of equal
+    keys one row stays.  Only keys are shuffled to find what goes.
     """
-    found = simhash_components(docs, distance, shingle, key, text)
-    gone = materialize(found.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("_gone")), "copies")
-    return docs.join(gone, docs[key] == gone["_gone"], "left_anti")
+    rows = number_rows(docs, "numbered")
+    place = F.struct(F.col("doc")[key].isNull().alias("last"), F.col("doc")[key].alias("key"), "number")
+    found = simhash_components(rows.select(place.alias("place"), F.col("doc")[text].alias("text")),
+                               distance, shingle, "place", "text")
+    gone = materialize(found.where("place.number != component_id.number").select("place.number"), "copies")
+    return rows.join(gone, "number", "left_anti").select("doc.*")

@@ -54,3 +54,10 @@ def test_contaminated_documents_go(spark):
     docs = make_docs(spark, [f"before {item} after", "clean text", None, item], [1, 2, 3, None])
     kept = drop_contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [2, 3]
+
+
+def test_rows_of_one_key_are_judged_apart(spark):
+    item = " ".join(f"w{i}" for i in range(12))
+    docs = make_docs(spark, [item, "clean one", "clean two", item, "clean three"], [None, None, None, 7, 7])
+    kept = drop_contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted(r["text"] for r in kept.collect()) == ["clean one", "clean three", "clean two"]

@@ -62,3 +62,10 @@ def test_one_of_each_group_stays(spark):
     docs = make_docs(spark, ["a b c d", "a b c d", "A b c  d", "other words in here", None], [4, 2, 9, 1, None])
     assert sorted(r["doc_id"] or 0 for r in drop_near_duplicates(docs).collect()) == [0, 1, 2]
     assert drop_near_duplicates(docs).columns == docs.columns
+
+
+def test_one_row_stays_whatever_the_keys(spark):
+    texts = ["a b c d"] * 3 + ["other words in here"] * 2 + ["a text of its own", "one more that stands alone"]
+    docs = make_docs(spark, texts, [2, 2, 5, None, None, 5, None])
+    assert sorted((r["text"], r["doc_id"]) for r in drop_near_duplicates(docs).collect()) == [
+        ("a b c d", 2), ("a text of its own", 5), ("one more that stands alone", None), ("other words in here", None)]
