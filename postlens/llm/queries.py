@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import (decontamination, html_text, language, packing, quality, sharding, simhash, token_counts,
-                          token_files, warc)
+from postlens.llm import (decontamination, divergence, html_text, language, packing, quality, sharding, simhash,
+                          token_counts, token_files, warc)
 from postlens.llm.common import read_table
 from postlens.llm.tokens import tokenizer_file
 
@@ -106,3 +106,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the main text of all pages."""
     pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
     return html_text.main_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the sources of all documents by their words, language by language."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"))
