@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.time import is_weekend
@@ -73,41 +73,46 @@ def fact_user_posts(posts: DataFrame, users: DataFrame, media: DataFrame) -> Dat
     )
 
 
-def fact_totals(posts: DataFrame, users: DataFrame, media: DataFrame,
-                places: DataFrame, weekend_days: tuple[int, ...] = (6, 7)) -> DataFrame:
-    """One row of eleven exact distinct counts.
-
-    Users, media and places count only when some post refers to them, so
-    each is first semi-joined to the distinct references of the posts; each
-    entity is then reduced to one flag row per key and the flags summed.
-    """
-    weekend = is_weekend(F.col("tweet_date"), weekend_days)
-    post_rows = posts.select("tweet_id", "tweet_date", "who_can_reply")
-    authors = posts.select(F.col("author_id").alias("user_id")).distinct()
-    ref_users = users.join(authors, "user_id", "left_semi")
-    keys = posts.select(F.explode("media_ids").alias("media_id")).distinct()
-    ref_media = media.join(keys, "media_id", "left_semi")
-    locations = posts.select(F.col("tweet_location").alias("place_id")).distinct()
-    ref_places = places.join(locations, "place_id", "left_semi")
-    tier = F.col("user_popularity")
-    return conditional_distinct_counts({
-        "posts": (post_rows, "tweet_id", {
+def totals_measures(weekend_days: tuple[int, ...] = (6, 7)) -> dict[str, tuple[str, dict[str, Column]]]:
+    """For every dimension its key and which of its rows make a key count, by measure."""
+    weekend, tier = is_weekend(F.col("tweet_date"), weekend_days), F.col("user_popularity")
+    return {
+        "dim_post": ("tweet_id", {
             "count_weekend_tweets": weekend,
             "count_week_tweets": ~weekend,
             "limited_reply_tweet_count": F.col("who_can_reply") != F.lit("everyone"),
         }),
-        "users": (ref_users, "user_id", {
+        "dim_user": ("user_id", {
             "verified_user_count": F.col("verified"),
             "protected_user_count": F.col("protected"),
             "high_popularity_user_count": tier == F.lit("High"),
             "middle_popularity_user_count": tier == F.lit("Middle"),
             "low_popularity_user_count": tier == F.lit("Low"),
         }),
-        "media": (ref_media, "media_id", {
+        "dim_media": ("media_id", {
             "photo_media_count": F.col("media_type") == F.lit("photo"),
             "video_media_count": F.col("media_type") == F.lit("video"),
         }),
-        "places": (ref_places, "place_id", {
+        "dim_place": ("place_id", {
             "city_count": F.col("place_type") == F.lit("city"),
         }),
-    }, TOTALS_MEASURES)
+    }
+
+
+def fact_totals(posts: DataFrame, users: DataFrame, media: DataFrame,
+                places: DataFrame, weekend_days: tuple[int, ...] = (6, 7)) -> DataFrame:
+    """One row of eleven exact distinct counts.
+
+    Users, media and places count only when some post refers to them, so
+    each is first semi-joined to the distinct references of the posts; each
+    entity is then reduced to one flag row per key and the flags summed.
+    """
+    authors = posts.select(F.col("author_id").alias("user_id")).distinct()
+    keys = posts.select(F.explode("media_ids").alias("media_id")).distinct()
+    locations = posts.select(F.col("tweet_location").alias("place_id")).distinct()
+    rows = {"dim_post": posts.select("tweet_id", "tweet_date", "who_can_reply"),
+            "dim_user": users.join(authors, "user_id", "left_semi"),
+            "dim_media": media.join(keys, "media_id", "left_semi"),
+            "dim_place": places.join(locations, "place_id", "left_semi")}
+    return conditional_distinct_counts(
+        {name: (rows[name], *measures) for name, measures in totals_measures(weekend_days).items()}, TOTALS_MEASURES)

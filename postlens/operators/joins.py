@@ -44,8 +44,9 @@ def new_rows_by_hour(incoming: DataFrame, existing: DataFrame, key: str,
 
 
 def new_rows_by_key(incoming: DataFrame, existing: DataFrame, key: str) -> DataFrame:
-    """Rows of ``incoming`` whose key has no row in ``existing``."""
-    return incoming.join(existing.select(key).distinct(), key, "left_anti")
+    """Rows of ``incoming`` whose key has no row in ``existing``.  A stored table
+    that is bucketed by the key is read in place, without a shuffle."""
+    return incoming.join(existing.select(key), key, "left_anti")
 
 
 def join_media(posts: DataFrame, media: DataFrame, keys: str = "media_ids",

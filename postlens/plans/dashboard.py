@@ -9,23 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.operators.enrich import enrich_pages
+from postlens.operators.dimensions import DIMENSIONS
 from postlens.plans.inputs import landing, search_pages
 from postlens.plans.warehouse import FIRST_LOAD_LAST_BATCH, new_warehouse
 from postlens.session import run_dir
 from postlens.sources.catalog import Warehouse
 from postlens.sources.lines import read_line_stream, write_json_lines
+from postlens.streaming.dashboard import LiveDashboard
 from postlens.streaming.ingest import await_all, ingest_stream, read_landed
-from postlens.streaming.warehouse import WarehouseRefresh
-
-# The label and value column of each insight.
-INSIGHT_COLUMNS = {
-    "top_hashtags": ("hashtag", "count"),
-    "top_users": ("username", "followers_count"),
-    "posts_by_weekday": ("week_day", "count"),
-    "media_type_counts": ("media_type", "count"),
-    "popularity_counts": ("user_popularity", "count"),
-}
-
+from postlens.streaming.warehouse import INSIGHTS, WarehouseRefresh, load_late_posts
 
 def dashboard_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich all stored search pages, hand the posts on as JSON lines, ingest
@@ -36,10 +28,7 @@ def dashboard_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     await_all(ingest_stream(lines, f"{root}/landing", f"{root}/rejects", f"{root}/checkpoint", once=True))
     refresh = WarehouseRefresh(new_warehouse(spark, "dashboard_warehouse"))
     refresh.load(read_landed(spark, f"{root}/landing"))
-    return reduce(DataFrame.unionByName, (
-        refresh.insight(name).select(F.lit(name).alias("insight"), F.col(label).alias("label"),
-                                     F.col(value).cast("long").alias("value"))
-        for name, (label, value) in INSIGHT_COLUMNS.items()))
+    return refresh.dashboard.figures().where(F.col("insight").isin(*INSIGHTS))
 
 
 def post_report(warehouse: Warehouse) -> DataFrame:
@@ -57,12 +46,31 @@ def warehouse_post_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse in three refresh passes, a week of poll rounds each
     and then the rest, and report its posts."""
     warehouse, rows = new_warehouse(spark, "post_report"), landing(spark, data_dir)
-    refresh, batch, week = WarehouseRefresh(warehouse), F.col("batch_id"), FIRST_LOAD_LAST_BATCH
-    for part in (batch <= week, (batch > week) & (batch <= 2 * week), batch > 2 * week):
-        refresh.load(rows.where(part))
+    refresh = WarehouseRefresh(warehouse)
+    for part in weekly_passes(rows):
+        refresh.load(part)
     return post_report(warehouse)
 
 
+def weekly_passes(rows: DataFrame) -> list[DataFrame]:
+    """Landing rows as three passes see them: a week of poll rounds each, then the rest."""
+    batch, week = F.col("batch_id"), FIRST_LOAD_LAST_BATCH
+    return [rows.where(p) for p in (batch <= week, (batch > week) & (batch <= 2 * week), batch > 2 * week)]
+
+
+def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals and the five insights after each of four passes over the
+    landing rows, the last of which brings nothing new."""
+    warehouse = new_warehouse(spark, "live_dashboard", list(DIMENSIONS))
+    dashboard, passes = LiveDashboard(warehouse), weekly_passes(landing(spark, data_dir))
+    shown = []
+    for number, rows in enumerate([*passes, passes[-1]], 1):
+        loaded = load_late_posts(rows, warehouse, f"pass-{number}")
+        dashboard.update({name: new for name, (new, _) in loaded.items()}, f"pass-{number}")
+        shown.append(dashboard.figures().select(F.lit(number).alias("pass_no"), "*").checkpoint())
+    return reduce(DataFrame.unionByName, shown)
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 # A pass stores rows of an id and hour not stored before, and figures of ids

@@ -21,10 +21,11 @@ def ddl_columns(schema: T.StructType) -> str:
 
 
 def create_table(spark: SparkSession, table: str, schema: T.StructType, location: str,
-                 partitioned: Iterable[str] = ()) -> None:
+                 partitioned: Iterable[str] = (), bucketed: Iterable[str] = (), buckets: int = 0) -> None:
     """Create a Parquet table at ``location`` if it does not exist."""
-    parts = list(partitioned)
+    parts, keys = list(partitioned), list(bucketed)
     clause = f" PARTITIONED BY ({', '.join(parts)})" if parts else ""
+    clause += f" CLUSTERED BY ({', '.join(keys)}) INTO {buckets} BUCKETS" if keys else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({ddl_columns(schema)}) USING parquet"
         f"{clause} LOCATION '{location}'"
@@ -80,14 +81,20 @@ def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
 #: Facts recomputed in full.  The runs of such a fact are stored in the table
 #: ``<fact>_runs``; the fact's own name is a view of the newest complete run.
 RECOMPUTED = ("fact_user_posts",)
+#: Tables that passes look keys up in, with these keys.  Their rows are stored in
+#: buckets by key, so a lookup shuffles only the rows of the pass.
+BUCKETED = {"fact_post_engagement": ("tweet_id",), "fact_user_activity": ("user_id",), "dashboard_keys": ("kind", "key")}
 
 
 class Warehouse:
     """The star schema in database ``database`` with data under ``root``:
-    four hour-partitioned dimensions, four facts, and the totals history."""
+    four hour-partitioned dimensions, four facts, and the totals history.
 
-    def __init__(self, spark: SparkSession, root: str, database: str = "postlens"):
-        self.spark, self.root, self.database = spark, root.rstrip("/"), database
+    ``buckets`` counts the buckets of tables that are created with some: about one
+    for every 200 MB that such a table will hold."""
+
+    def __init__(self, spark: SparkSession, root: str, database: str = "postlens", buckets: int = 8):
+        self.spark, self.root, self.database, self.buckets = spark, root.rstrip("/"), database, buckets
 
     def name(self, table: str) -> str:
         return f"{self.database}.{table}"
@@ -117,7 +124,8 @@ class Warehouse:
             if tables is not None and table not in tables:
                 continue
             if table not in RECOMPUTED:
-                create_table(self.spark, self.name(table), schema, self.location(table), parts)
+                create_table(self.spark, self.name(table), schema, self.location(table), parts,
+                             BUCKETED.get(table, ()), self.buckets)
                 continue
             create_table(self.spark, self.name(f"{table}_runs"), schema, self.location(table), parts)
             if not self.spark.catalog.tableExists(self.name(table)):
@@ -131,6 +139,8 @@ class Warehouse:
         from postlens.sources.landing import rebalance_by_hour
         if set(HOUR) <= set(df.columns):
             df = rebalance_by_hour(df)
+        elif table in BUCKETED:
+            df = df.repartition(self.buckets, *BUCKETED[table])  # one file for each bucket
         insert_rows(df, self.name(table))
 
     def publish(self, table: str, df: DataFrame, run_id: str) -> None:
@@ -159,5 +169,13 @@ def new_run_id() -> str:
     return f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
-def create_warehouse(spark: SparkSession, root: str, database: str = "postlens") -> Warehouse:
-    return Warehouse(spark, root, database).create()
+def finished_writes(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that match ``pattern`` and hold a finished write, in order."""
+    # Spark marks a finished write with this file.
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    files = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(f.getPath().getParent().toString() for f in files or ())
+
+
+def create_warehouse(spark: SparkSession, root: str, database: str = "postlens", buckets: int = 8) -> Warehouse:
+    return Warehouse(spark, root, database, buckets).create()

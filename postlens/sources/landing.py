@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postlens.operators.joins import restrict_to_days
 from postlens.schemas import HOUR, LANDING
-from postlens.sources.catalog import new_run_id
+from postlens.sources.catalog import finished_writes, new_run_id
 
 
 def restrict_to_hours(rows: DataFrame, hours: list[tuple]) -> DataFrame:
@@ -72,10 +72,7 @@ def compact_landing(spark: SparkSession, source: str, target: str) -> str:
 
 def read_compacted(spark: SparkSession, target: str) -> DataFrame:
     """The newest finished copy that ``compact_landing`` made under ``target``."""
-    # Spark marks a finished write with this file.
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{target}/copy-*/_SUCCESS")
-    files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    copies = sorted(f.getPath().getParent().toString() for f in files)
+    copies = finished_writes(spark, f"{target}/copy-*")
     if not copies:
         raise FileNotFoundError(f"no finished copy under {target}")
     return read_landing(spark, copies[-1])

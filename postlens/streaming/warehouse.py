@@ -5,19 +5,20 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postlens.operators import facts, insights
+from postlens.operators import facts
 from postlens.operators.dimensions import DIMENSIONS, post_rows, user_rows
-from postlens.functions.time import hour_parts
-from postlens.operators.joins import days_in, new_rows_by_hour, restrict_to_days
+from postlens.operators.joins import new_rows_by_hour
 from postlens.schemas import HOUR
-from postlens.sources.catalog import Warehouse, new_run_id
-from postlens.sources.lines import path_exists
+from postlens.sources.catalog import Warehouse, finished_writes, new_run_id
+from postlens.streaming.dashboard import LiveDashboard
 from postlens.streaming.ingest import start_stream
 
+INSIGHTS = ("top_hashtags", "top_users", "posts_by_weekday", "media_type_counts", "popularity_counts")
+
 
 def first_batch_versions(rows: DataFrame, key: str, batch: str = "batch_id") -> DataFrame:
     """Distinct rows of the smallest delivery batch per (key, hour).
@@ -72,109 +73,75 @@ def stream_dimension_load(landing_stream: DataFrame, warehouse: Warehouse, table
     return start_stream(writer, every, once)
 
 
-def load_late_posts(batch: DataFrame, warehouse: Warehouse, materialise: bool = True) -> dict[str, DataFrame]:
+def load_late_posts(batch: DataFrame, warehouse: Warehouse, pass_id: str) -> dict[str, tuple[DataFrame, int]]:
     """Insert a batch of landing records into the four dimensions.
 
     A post goes to the hour it was created in, however late it arrives; a
     re-delivered post or snapshot adds nothing because rows are inserted only
     for (key, hour) pairs not stored yet.  There is no watermark, so no post
-    is dropped for its age.  Returns the inserted rows per dimension,
-    checkpointed to the shared folder when ``materialise`` is set (they can
-    then be counted or reused without re-running the guard, which would by
-    then find them stored).
-    """
-    inserted = {}
-    for name, (build, _) in DIMENSIONS.items():
-        new = build(batch, existing=warehouse.table(name))
-        if materialise:
-            new = new.checkpoint()
-        warehouse.insert(name, new)
-        inserted[name] = new
-    return inserted
-
+    is dropped for its age.
 
-INSIGHTS = {
-    "top_hashtags": lambda d: insights.top_hashtags(d["dim_post"]),
-    "top_users": lambda d: insights.top_users(d["dim_user"]),
-    "posts_by_weekday": lambda d: insights.posts_by_weekday(d["dim_post"]),
-    "media_type_counts": lambda d: insights.media_type_counts(d["dim_media"]),
-    "popularity_counts": lambda d: insights.popularity_counts(d["dim_user"]),
-}
+    Returns, per dimension, the rows that pass ``pass_id`` adds and how many of
+    them were inserted just now.  The rows are stored under the pass first: if it
+    fails and is repeated, it finds the same ones and inserts those still missing.
+    """
+    result = {}
+    for name, (build, key) in DIMENSIONS.items():
+        stored, folder = warehouse.table(name), f"{warehouse.root}/passes/{pass_id}/{name}"
+        before = finished_writes(warehouse.spark, f"{folder}-*")
+        path = before[0] if before else f"{folder}-{new_run_id()}"
+        if not before:
+            build(batch, existing=stored).write.parquet(path)
+        rows = warehouse.spark.read.schema(stored.schema).parquet(path)
+        missing = new_rows_by_hour(rows, stored, key).checkpoint() if before else rows
+        warehouse.insert(name, missing)
+        result[name] = rows, missing.count()
+    return result
 
 
 class WarehouseRefresh:
     """One incremental pass per call of ``load``: new landing rows into the
     dimensions, then the facts, then the totals and the insights.
 
-    New dimension rows are materialised (checkpointed to the shared folder)
-    before they are inserted, so they can be counted and fed to the facts
-    without recomputing an anti-join that would by then find them present.
-    The two insert-only facts read the dimension rows of the post and user
-    ids of this pass, so a pass replayed after a failure still completes
-    them.  The per-post fact and the insights are recomputed in full, unless
-    the pass added no dimension row.
+    All but the per-post fact follow from the rows that the pass adds to the
+    dimensions; earlier rows aren't read again.  The per-post fact is
+    recomputed in full, unless the pass added no dimension row.
 
     ``name`` tells streams apart: with the number of a micro-batch it names a
-    pass, so a repeated pass is known as such and stores its totals once.
+    pass, so a repeated pass is known as such and counts once.
     """
 
     def __init__(self, warehouse: Warehouse, name: str = "refresh"):
-        self.wh = warehouse
+        self.wh, self.dashboard = warehouse, LiveDashboard(warehouse)
         self.name = hashlib.sha256(name.encode()).hexdigest()[:16]
         self.passes: list[dict[str, int]] = []
 
-    @property
-    def spark(self) -> SparkSession:
-        return self.wh.spark
-
     def load(self, rows: DataFrame, pass_id: str | None = None) -> dict[str, int]:
         run_id = new_run_id()
         pass_id = pass_id or run_id
-        # A pass that began before may have failed after its dimension rows
-        # were stored: what depends on them is then computed in any case.
-        begun = f"{self.wh.root}/passes/{pass_id}"
-        repeated = path_exists(self.spark, begun)
-        if not repeated:
-            self.spark.range(1).write.parquet(begun)
-        added = {name: new.count() for name, new in load_late_posts(rows, self.wh).items()}
-        dims = {name: self.wh.table(name) for name in DIMENSIONS}
-        # An id missing from an insert-only fact was missing from its
-        # dimension before this pass too, so all of its dimension rows were
-        # inserted by this pass (or by a failed attempt at it), in the hours
-        # of this pass's posts: only those hour partitions are read.
-        days = days_in(rows.select(*hour_parts(F.col("created_at"))))
-        post_ids = rows.select(F.col("id").alias("tweet_id")).distinct()
-        user_ids = rows.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-        touched_posts = restrict_to_days(dims["dim_post"], days).join(post_ids, "tweet_id", "left_semi")
-        touched_users = restrict_to_days(dims["dim_user"], days).join(user_ids, "user_id", "left_semi")
-        for name, new in (
-            ("fact_post_engagement",
-             facts.fact_post_engagement(touched_posts, self.wh.table("fact_post_engagement"))),
-            ("fact_user_activity",
-             facts.fact_user_activity(touched_users, self.wh.table("fact_user_activity"))),
-        ):
-            new = new.checkpoint()
-            self.wh.insert(name, new)
-            added[name] = new.count()
-        totals = facts.fact_totals(dims["dim_post"], dims["dim_user"], dims["dim_media"], dims["dim_place"])
+        loaded = load_late_posts(rows, self.wh, pass_id)
+        new = {name: dimension for name, (dimension, _) in loaded.items()}
+        added = {name: inserted for name, (_, inserted) in loaded.items()}
+        # An id that a fact lacks was missing from its dimension before this pass too.
+        for name, figures in (("fact_post_engagement", facts.fact_post_engagement(new["dim_post"], self.wh.table("fact_post_engagement"))),
+                              ("fact_user_activity", facts.fact_user_activity(new["dim_user"], self.wh.table("fact_user_activity")))):
+            figures = figures.checkpoint()
+            self.wh.insert(name, figures)
+            added[name] = figures.count()
+        self.dashboard.update(new, pass_id)
         stored = self.wh.table("fact_totals").where(F.col("run_id") == pass_id).limit(1).count()
         if not stored:
-            self.wh.insert("fact_totals", totals.select(F.lit(pass_id).alias("run_id"), "*"))
+            self.wh.insert("fact_totals", self.dashboard.totals().select(F.lit(pass_id).alias("run_id"), "*"))
         added["fact_totals"] = 1 - stored
-        if not repeated and not any(added[name] for name in DIMENSIONS):
-            added |= dict.fromkeys(("fact_user_posts", *INSIGHTS), 0)
-            self.passes.append(added)
-            return added
-        per_post = facts.fact_user_posts(dims["dim_post"], dims["dim_user"], dims["dim_media"])
-        self.wh.publish("fact_user_posts", per_post, run_id)
-        added["fact_user_posts"] = self.wh.table("fact_user_posts").count()
-        # Insights are appended under the run id; a reader takes the newest
-        # run (see ``insight``), so nothing stored is ever rewritten.
-        for name, build in INSIGHTS.items():
-            path = f"{self.wh.root}/insights/{name}"
-            build(dims).withColumn("run_id", F.lit(run_id)).coalesce(1).write.mode("append") \
-                .partitionBy("run_id").parquet(path)
-            added[name] = self.insight(name, run_id).count()
+        # A repeated pass may have failed after its rows were stored, so its own rows decide.
+        added |= dict.fromkeys(("fact_user_posts", *INSIGHTS), 0)
+        if any(not dimension.isEmpty() for dimension in new.values()):
+            dims = {name: self.wh.table(name) for name in DIMENSIONS}
+            self.wh.publish("fact_user_posts", facts.fact_user_posts(dims["dim_post"], dims["dim_user"], dims["dim_media"]),
+                            run_id)
+            added["fact_user_posts"] = self.wh.table("fact_user_posts").count()
+            shown = self.dashboard.figures().where(F.col("insight").isin(*INSIGHTS)).groupBy("insight").count()
+            added |= dict(tuple(r) for r in shown.collect())
         self.passes.append(added)
         return added
 
@@ -188,15 +155,6 @@ class WarehouseRefresh:
                 out[name] = (n or out.get(name, 0)) if name in recomputed else out.get(name, 0) + n
         return sorted(out.items())
 
-    def insight(self, name: str, run_id: str | None = None) -> DataFrame:
-        """An insight as computed by run ``run_id``, or by the newest run."""
-        # Declared, because an insight without any row leaves no file to infer it from.
-        schema = INSIGHTS[name]({d: self.wh.table(d) for d in DIMENSIONS}).schema.add("run_id", "string")
-        stored = self.spark.read.schema(schema).parquet(f"{self.wh.root}/insights/{name}")
-        if run_id is None:
-            run_id = stored.agg(F.max("run_id")).first()[0]
-        return stored.where(F.col("run_id") == F.lit(run_id)).drop("run_id")
-
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         # The pass reads the micro-batch many times; keep it cached for the
         # pass (a lost copy is recomputed from the replayable source).

@@ -1,7 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from postlens.plans import streams, warehouse
+from postlens.operators import facts, insights
+from postlens.operators.dimensions import DIMENSIONS as DIMS
+from postlens.operators.joins import new_rows_by_key
+from postlens.plans import dashboard, streams, warehouse
 from postlens.plans.inputs import landing
 from postlens.plans.warehouse import FIRST_LOAD_LAST_BATCH, new_warehouse
 from postlens.streaming.ingest import await_all, start_stream
@@ -36,7 +39,7 @@ def test_repeated_passes(spark):
     # A new pass over rows that are all stored.
     idle = refresh.load(rows, "pass-2")
     assert idle.pop("fact_totals") == 1 and not any(idle.values())
-    assert refresh.insight("popularity_counts").count() == first["popularity_counts"]
+    assert refresh.dashboard.figures().where("insight = 'popularity_counts'").count() == first["popularity_counts"]
     assert set(INSIGHTS) <= idle.keys()
 
 
@@ -55,3 +58,66 @@ def test_one_failing_query_stops_the_others(spark, tmp_path):
     with pytest.raises(Exception, match="made to fail"):
         await_all([good, bad])
     assert not good.isActive
+
+
+def full_dashboard(dims):
+    """All figures computed from whole dimensions."""
+    totals = facts.fact_totals(*(dims[f"dim_{d}"] for d in ("post", "user", "media", "place"))).first().asDict()
+    found = {("build_fact_totals", m, n) for m, n in totals.items()}
+    for name, table in (("top_hashtags", "dim_post"), ("top_users", "dim_user"), ("posts_by_weekday", "dim_post"),
+                        ("media_type_counts", "dim_media"), ("popularity_counts", "dim_user")):
+        found |= {(name, *tuple(r)[-2:]) for r in getattr(insights, name)(dims[table]).collect()}
+    return found
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_dashboard_equals_full_computation_after_every_pass(spark, sf):
+    rows = landing(spark, data_dir(sf))
+    shown = {}
+    for r in dashboard.live_dashboard(spark, data_dir(sf)).collect():
+        shown.setdefault(r["pass_no"], []).append(tuple(r)[1:])
+    dims = {}
+    for number, part in enumerate(dashboard.weekly_passes(rows), 1):
+        for name, (build, _) in DIMS.items():
+            new = build(part, existing=dims.get(name))
+            dims[name] = (dims[name].unionByName(new) if name in dims else new).checkpoint()
+        assert len(shown[number]) == len(set(shown[number])) and set(shown[number]) == full_dashboard(dims)
+    assert sorted(shown[4]) == sorted(shown[3])
+
+
+def test_pass_that_failed_on_the_way_is_completed(spark, monkeypatch):
+    wh, parts = new_warehouse(spark, "failing"), dashboard.weekly_passes(landing(spark, data_dir()))
+    refresh = WarehouseRefresh(wh)
+    refresh.load(parts[0], "pass-1")
+    publish = wh.publish
+
+    def fail(*_):
+        raise OSError("made to fail")
+
+    monkeypatch.setattr(wh, "publish", fail)
+    with pytest.raises(OSError):
+        refresh.load(parts[1], "pass-2")
+    monkeypatch.setattr(wh, "publish", publish)
+    refresh.load(parts[1], "pass-2")
+    refresh.load(parts[1], "pass-2")
+    found = refresh.dashboard.figures().collect()
+    assert {tuple(r) for r in found} == full_dashboard({name: wh.table(name) for name in DIMS})
+    assert wh.table("fact_totals").count() == 2
+
+
+def test_lookups_do_not_shuffle_stored_rows(spark):
+    wh = new_warehouse(spark, "buckets", ["fact_post_engagement"])
+    row = "SELECT CAST(id AS STRING) AS tweet_id, id AS like_count FROM range({})"
+    columns = wh.table("fact_post_engagement").schema
+    stored, more = (spark.createDataFrame([], columns).unionByName(spark.sql(row.format(n)), allowMissingColumns=True)
+                    for n in (50, 60))
+    wh.insert("fact_post_engagement", stored)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        new = new_rows_by_key(more, wh.table("fact_post_engagement"), "tweet_id")
+        assert new.count() == 10
+        plan = new._jdf.queryExecution().sparkPlan().toString() + new._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    scan = plan.index("Bucketed: true")
+    assert plan[:scan].count("Exchange hashpartitioning") <= 1
