@@ -6,10 +6,11 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-8601 instant: date, 'T', time with optional seconds and a fraction of 1
-# to 9 digits, and a zone ('Z' or an offset).  Impossible dates and times do
-# not parse.
-ISO_INSTANT = "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]XXX"
+# ISO-8601 instant: date, 'T', hour with optional minutes, seconds and a fraction of
+# 1 to 9 digits after a point or comma, and a zone: 'Z' or an offset of hours with
+# optional minutes.  Impossible dates and times match but do not parse.
+ISO_INSTANT = (r"^(\d{4}-\d\d-\d\dT\d\d)(?::(\d\d)(?::(\d\d)(?:[.,](\d{1,9}))?)?)?"
+               r"(?:(Z)|([+-]\d\d)(?::?(\d\d))?)\z")
 
 # Full English day names, Monday first.
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
@@ -21,7 +22,18 @@ POLL_MINUTES = 5
 
 def parse_created_at(text: Column) -> Column:
     """ISO instant text to a timestamp; anything else becomes null."""
-    return F.try_to_timestamp(text, F.lit(ISO_INSTANT))
+    usual = F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXXX"))
+
+    # In the rarer forms, absent parts are filled in, so that one pattern fits all.
+    def part(group: int, absent: str) -> Column:
+        found = F.regexp_extract(text, ISO_INSTANT, group)
+        return F.when(found == "", absent).otherwise(found)
+
+    zone = F.when(F.regexp_extract(text, ISO_INSTANT, 5) == "Z", "+00:00").otherwise(
+        F.concat(F.regexp_extract(text, ISO_INSTANT, 6), F.lit(":"), part(7, "00")))
+    full = F.concat(F.regexp_extract(text, ISO_INSTANT, 1), F.lit(":"), part(2, "00"), F.lit(":"), part(3, "00"),
+                    F.lit("."), part(4, "0"), zone)
+    return F.coalesce(usual, F.try_to_timestamp(full, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSSSSxxx")))
 
 
 def hour_parts(ts: Column) -> list[Column]:

@@ -11,29 +11,30 @@ execution splits the partition of an ancestor shared by very many posts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _numbered(post_id: str) -> Column:
+    """An id that sorts as a decimal number."""
+    return F.struct(F.col(post_id).try_cast("decimal(38,0)").alias("number"), F.col(post_id).alias("id"))
+
+
 def reply_parents(landing: DataFrame) -> DataFrame:
     """One row per landed post id with its parent: the id of the first
-    'replied_to' reference of its rows (the smallest when rows disagree),
-    kept only when that id is itself a landed post."""
+    'replied_to' reference of any of its rows, if that is itself a landed post.
+    The smallest such id counts when rows disagree."""
     replies = F.filter("referenced_tweets", lambda r: r["type"] == F.lit("replied_to"))
     first = F.try_element_at(replies, F.lit(1))["id"]
-    per_post = (landing.where(F.col("id").isNotNull())
-                .select("id", first.alias("parent"))
-                .groupBy("id").agg(F.min("parent").alias("parent")))
-    landed = per_post.select(F.col("id").alias("parent"), F.lit(True).alias("landed"))
-    return per_post.join(landed, "parent", "left").select(
-        "id", F.when(F.col("landed"), F.col("parent")).alias("parent"))
+    named = landing.where(F.col("id").isNotNull()).select("id", first.alias("parent")).distinct()
+    landed = named.select(F.col("id").alias("parent")).distinct().withColumn("landed", F.lit(True))
+    return (named.join(landed, "parent", "left")
+            .groupBy("id").agg(F.min(F.when(F.col("landed"), _numbered("parent")))["id"].alias("parent")))
 
 
-def reply_threads(landing: DataFrame) -> DataFrame:
-    """Per distinct landed post: root_id of its reply chain and depth (0 for
-    a root).  Should parents ever form a loop, posts on or leading into it
-    get the loop's smallest id (as a number) as root_id and a null depth."""
-    parents = reply_parents(landing).checkpoint()
+def follow_parents(parents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The root and depth of every post that has a root, and the ``id`` of the
+    others: those on a loop or leading into one."""
     done = parents.where(F.col("parent").isNull()).select(
         "id", F.col("id").alias("root_id"), F.lit(0).cast("long").alias("depth"))
     # anc is the furthest ancestor known so far and d its distance.
@@ -55,24 +56,33 @@ def reply_threads(landing: DataFrame) -> DataFrame:
         # none of those left has an end.
         if left == before:
             break
-    resolved = done.select("id", "root_id", F.col("depth").cast("int").alias("depth"))
-    return resolved.unionByName(_loop_roots(parents, waiting)) if left else resolved
-
+    return done, waiting.select("id")
 
-def _loop_roots(parents: DataFrame, open_posts: DataFrame) -> DataFrame:
-    """The loop's smallest id (as a number) for each post that never reaches
-    a root.  After as many jumps as there are posts, every pointer lies on a
-    loop, and the smallest id a post on a loop has met is the loop's."""
-    def number(c):
-        return F.col(c).try_cast("decimal(38,0)")
 
-    cur = (open_posts.select("id").join(parents, "id")
-           .select("id", F.col("parent").alias("nxt"),
-                   F.least(number("id"), number("parent")).alias("m"))).checkpoint()
+def loop_heads(parents: DataFrame) -> DataFrame:
+    """The smallest id on each loop, where every post leads into a loop.  After
+    as many jumps as there are posts, every pointer lies on a loop, and the
+    smallest id that a post on a loop has met is the loop's."""
+    cur = parents.select("id", F.col("parent").alias("nxt"),
+                         F.least(_numbered("id"), _numbered("parent")).alias("m")).checkpoint()
     for _ in range(cur.count().bit_length() + 1):
         above = cur.select(F.col("id").alias("nxt"), F.col("nxt").alias("nxt2"), F.col("m").alias("m2"))
         cur = cur.join(above, "nxt").select(
             "id", F.col("nxt2").alias("nxt"), F.least("m", "m2").alias("m")).checkpoint()
-    on_loop = cur.select(F.col("id").alias("nxt"), F.col("m").alias("smallest"))
-    return cur.join(on_loop, "nxt").select("id", F.col("smallest").cast("string").alias("root_id"),
-                                           F.lit(None).cast("int").alias("depth"))
+    on_loop = cur.select(F.col("nxt").alias("id")).distinct()
+    return cur.join(on_loop, "id", "left_semi").select(F.col("m.id").alias("id")).distinct()
+
+
+def reply_threads(landing: DataFrame) -> DataFrame:
+    """Per distinct landed post: root_id of its reply chain and depth, the
+    number of steps to it (0 for a root).  If parents form a loop, the smallest
+    id on it (as a number) is the root of all posts on or leading into it."""
+    parents = reply_parents(landing).checkpoint()
+    threads, endless = follow_parents(parents)
+    if not endless.isEmpty():
+        looped = parents.join(endless, "id", "left_semi").checkpoint()
+        heads = loop_heads(looped).withColumn("head", F.lit(True))
+        # Cut where it starts, a loop is a chain like any other.
+        cut = looped.join(heads, "id", "left").select("id", F.when(F.col("head").isNull(), F.col("parent")).alias("parent"))
+        threads = threads.unionByName(follow_parents(cut.checkpoint())[0])
+    return threads.select("id", "root_id", F.col("depth").cast("int").alias("depth"))

@@ -53,6 +53,28 @@ def without_accounts(landing: DataFrame, accounts: DataFrame) -> DataFrame:
     return kept.select(*landing.columns)
 
 
+def export_accounts(landing: DataFrame, accounts: DataFrame, path: str) -> DataFrame:
+    """Write everything landed about ``accounts`` (``account_id``) to the new folder
+    ``path``: whole landing rows, each account's in a folder of its own.
+
+    ``relations`` tells what a row has to do with the account: ``author``,
+    ``reply`` or ``mention``.  Returns the written rows.
+    """
+    mentioned = F.transform("entities_mentions", lambda m: m["id"])
+    named = F.array_distinct(F.array_compact(F.concat(
+        F.array("author_id", "user_id", "in_reply_to_user_id"), F.coalesce(mentioned, F.array().cast("array<string>")))))
+    account = F.col("account_id")
+    relations = F.array_compact(F.array(
+        F.when((F.col("author_id") == account) | (F.col("user_id") == account), "author"),
+        F.when(F.col("in_reply_to_user_id") == account, "reply"),
+        F.when(F.array_contains(mentioned, account), "mention")))
+    found = (landing.withColumn("account_id", F.explode(named)).join(accounts.distinct(), "account_id", "left_semi")
+             .withColumn("relations", relations))
+    found.hint("rebalance", "account_id").write.partitionBy("account_id").parquet(path)
+    # Declared, because ids may look like numbers.
+    return landing.sparkSession.read.schema(found.schema).parquet(path)
+
+
 def copy_without_accounts(source: Warehouse, target: Warehouse, landing: DataFrame, accounts: DataFrame) -> None:
     """Copy a warehouse into the new one ``target`` without ``accounts`` and
     their posts.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postlens.operators import activity, trends
 from postlens.operators import analytics as A
 from postlens.operators.influence import account_influence as score_accounts
 from postlens.operators.threads import reply_threads as resolve_threads
@@ -100,6 +101,31 @@ def user_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.user_profile_history(landing(spark, data_dir))
 
 
+def posts_with_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post with its author's profile as it was when the post was collected."""
+    return activity.posts_with_profiles(landing(spark, data_dir))
+
+
+def posting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each author's posts split into sittings at pauses of half an hour."""
+    return activity.posting_sessions(landing(spark, data_dir))
+
+
+def likes_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likes of every post by its age in hours."""
+    return activity.likes_by_age(landing(spark, data_dir))
+
+
+def hashtag_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtags that are used together, and how strongly some suggest another."""
+    return trends.hashtag_rules(landing(spark, data_dir))
+
+
+def hashtag_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each hashtag was suddenly used far more than usual."""
+    return trends.hashtag_bursts(landing(spark, data_dir))
+
+
 def hashtag_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hashtag, when and in which post it first appeared, and its distinct posts."""
     return A.hashtag_first_seen(landing(spark, data_dir))

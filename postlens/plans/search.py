@@ -6,13 +6,20 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import functions as F
 
 from postlens.operators import search as S
+from postlens.operators.search_index import SearchIndex
 from postlens.plans.inputs import landing, search_terms
+from postlens.plans.warehouse import FIRST_LOAD_LAST_BATCH
+from postlens.session import run_dir
 
 # Poll day used by the window and round jobs.
 AS_OF = dt.date(2024, 3, 15)
 
+# Searched for beside the active terms.
+PHRASES = ("this week", "big win", "free time", "our team", "next match", "final exam", "online class", "education day")
+
 
 def search_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed posts an active search term would return, one row per (term, post)."""
@@ -42,6 +49,17 @@ def posts_by_term_daily(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("posts")))
 
 
+def search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the landed posts in two batches and answer the active terms and some
+    phrases from the index."""
+    index, posts = SearchIndex(spark, run_dir(spark, "search_index")), landing(spark, data_dir)
+    first = F.col("batch_id") <= FIRST_LOAD_LAST_BATCH
+    index.add(posts.where(first), "first")
+    index.add(posts.where(~first), "later")
+    terms = [r["term"] for r in search_terms(spark, data_dir).where("active").select("term").collect()]
+    return index.search([*terms, *PHRASES])
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 SEARCH_POSTS_SQL = r"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from postlens.operators.basic import after_batch as rows_after
 from postlens.operators.basic import union_batches as concat_batches
 from postlens.operators.dimensions import DIMENSIONS
-from postlens.operators.upkeep import repair_landing
+from postlens.operators.upkeep import export_accounts, repair_landing
 from postlens.plans.inputs import landing
 from postlens.plans.warehouse import FIRST_LOAD_LAST_BATCH, new_warehouse
 from postlens.schemas import HOUR, LANDING
@@ -136,6 +136,18 @@ def ad_hoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.query_tables(spark, AD_HOC_QUESTION, landing=rows, **views)
 
 
+def account_export(spark: SparkSession, data_dir: str,
+                   usernames: tuple[str, ...] = ("campus_daily", "matchday_live")) -> DataFrame:
+    """Export all that was landed about the accounts with the given names, and
+    count the rows that show each relation between an account and a post."""
+    rows = landing(spark, data_dir)
+    accounts = rows.where(F.col("user_username").isin(*usernames) & F.col("user_id").isNotNull()).select(
+        F.col("user_id").alias("account_id"))
+    exported = export_accounts(rows, accounts, f"{run_dir(spark, 'account_export')}/accounts")
+    return (exported.select("account_id", F.explode("relations").alias("relation"), "id")
+            .groupBy("account_id", "relation", "id").agg(F.count(F.lit(1)).alias("deliveries")))
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 READ_LANDING_HOURS_SQL = """

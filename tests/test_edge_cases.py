@@ -138,3 +138,18 @@ def test_media_reuse_counts_distinct_posts(spark):
                 {"id": "p4", "attachments_media_keys": ["m3"]})
     got = {r.media_key: (r.posts, r.known) for r in media_reuse(rows).collect()}
     assert got == {"m1": (2, True), "m2": (2, True), "m3": (2, False)}
+
+
+def test_creation_times_in_all_iso_forms(spark):
+    from postlens.functions.time import parse_created_at
+    at = dt.datetime(2024, 3, 4, 10, tzinfo=dt.timezone.utc)
+    half = at + dt.timedelta(seconds=0.5)
+    cases = {"2024-03-04T10:00:00Z": at, "2024-03-04T10:00:00.000Z": at, "2024-03-04T10:00Z": at, "2024-03-04T10Z": at,
+             "2024-03-04T10:00:00+00": at, "2024-03-04T12:00:00+0200": at, "2024-03-04T04:30:00-05:30": at,
+             "2024-03-04T10:00:00,5Z": half, "2024-03-04T10:00:00.500000000Z": half, "2024-03-04T10:00:00": None,
+             "2024-02-30T10:00:00Z": None, "2024-03-04T25:00:00Z": None, "2024-03-04T10:00:00.Z": None,
+             "2024-03-04 10:00:00Z": None, "2024-03-04T10:00:00+00:00Z": None, "2024-03-04": None, "": None, "soon": None,
+             "2024-03-04T10:00:00Z\n": None, None: None}
+    df = spark.createDataFrame([(t,) for t in cases], "text string")
+    found = df.select("text", F.unix_micros(parse_created_at(F.col("text")))).collect()
+    assert dict(map(tuple, found)) == {t: v and round(v.timestamp() * 1e6) for t, v in cases.items()}

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from postlens.plans import reports as R
@@ -45,4 +47,37 @@ def test_reply_threads_hot_root_chain_and_loop(spark):
     out = {r.id: (r.root_id, r.depth) for r in reply_threads(df).collect()}
     assert len(out) == len(links)
     assert out["c5"] == ("r", 1) and out["r"] == ("r", 0) and out["a5"] == ("a0", 5)
-    assert out["7"] == out["8"] == out["9"] == ("7", None)
+    assert (out["7"], out["8"], out["9"]) == (("7", 0), ("7", 2), ("7", 1))
+
+
+def plain_threads(rows):
+    """Roots and depths by following one parent after another."""
+    landed, parent = {i for i, _ in rows}, {}
+    for i, p in rows:
+        if p in landed and (i not in parent or int(p) < int(parent[i])):
+            parent[i] = p
+
+    def thread(i):
+        path = [i]
+        while path[-1] in parent and parent[path[-1]] not in path:
+            path.append(parent[path[-1]])
+        if path[-1] not in parent:
+            return path[-1], len(path) - 1
+        loop = path[path.index(parent[path[-1]]):]
+        root = min(loop, key=int)
+        return root, path.index(root)
+
+    return {i: thread(i) for i in landed}
+
+
+def test_reply_threads_equal_plain_walks(spark):
+    from postlens.operators.threads import reply_threads
+    # Made-up replies: loops, posts that name themselves, several and absent parents.
+    draw = random.Random(7)
+    rows = [(str(i), str(draw.randint(1, 260))) for i in range(1, 200) for _ in range(draw.choice((1, 1, 2)))]
+    rows += [("300", "300"), ("301", "300"), ("302", "04"), ("302", "2"), ("303", "10"), ("303", "9")]
+    df = spark.createDataFrame([(i, [{"type": "quoted", "id": "1"}, {"type": "replied_to", "id": p}]) for i, p in rows],
+                               "id string, referenced_tweets array<map<string,string>>")
+    found = reply_threads(df).collect()
+    assert len(found) == len({i for i, _ in rows})
+    assert {r["id"]: (r["root_id"], r["depth"]) for r in found} == plain_threads(rows)
