@@ -1,3 +1,5 @@
+import pytest
+
 from postlens.llm.html_text import main_text
 
 # Pages made up for these tests.
@@ -55,6 +57,47 @@ def test_names_do_not_hide_articles(spark):
     assert extract(spark, rows) == {k: f"Text {k % 100}" for k, _, _ in rows}
 
 
+SITES = {  # a page and what is its text
+    "headings": ("<article><h1>T{i}</h1><h2>Introduction</h2><p>A{i}</p><h2>Conclusion</h2><p>B{i}</p></article>",
+                 "T{i} Introduction A{i} Conclusion B{i}"),
+    "undeclared": ("<div class='x'><h2>News</h2><ul><li>One<li>Two</ul></div><div class='post'><h1>T{i}</h1>"
+                   "<h2>Introduction</h2><p>A{i}</p><h2>Conclusion</h2><p>B{i}</p></div><p>All rights reserved",
+                   "T{i} Introduction A{i} Conclusion B{i}"),
+    "title": ("<article><div class='header'><h1>Real title</h1></div><header>By Ann</header><p>A{i}</article>",
+              "Real title By Ann A{i}"),
+    "form": ("<article><p>A{i}<form>Rate {i}</form></article><form>Sign up {i}</form>", "A{i}"),
+    "parts": ("<div class='with-sidebar'><article class='my-comments'><p>A{i}</article></div><div class='comment-list'>"
+              "<article>Nice {i}</article></div><div class='ad-slot'>Buy {i}</div>", "A{i}"),
+    "outside": ("<article><p>A{i}</article><div class='comment-list'><article>Nice {i}</article></div>"
+                "<div id='ad-slot'>Buy {i}</div><section class='badge'>B{i}</section>", "A{i} B{i}"),
+}
+
+
+@pytest.mark.parametrize("pages", [3, 10, 20])
+def test_whole_articles_stay(spark, pages):
+    rows = [(100 * n + i, f"https://{name}.example/{i}", page.format(i=i))
+            for n, (name, (page, _)) in enumerate(SITES.items()) for i in range(pages)]
+    found = extract(spark, rows)
+    for n, (name, (_, text)) in enumerate(SITES.items()):
+        assert [found[100 * n + i] for i in range(pages)] == [text.format(i=i) for i in range(pages)], name
+
+
+def test_style_tree_decides_where_markup_does_not(spark):
+    # The same page: as a template on one site, as an article of its own on others.
+    page = "<div><p>Follow us for news</p></div><section><p>Text {i}</section>"
+    rows = [(i, "https://one.example", page.format(i=i)) for i in range(30)]
+    rows += [(100 + i, f"https://site{i}.example", f"<div><p>Story {i}</p></div><section><p>Text {i}</section>") for i in range(90)]
+    found = extract(spark, rows)
+    assert found == ({i: f"Text {i}" for i in range(30)} | {100 + i: f"Story {i} Text {i}" for i in range(90)})
+
+
+def test_no_and_repeated_rows(spark):
+    assert extract(spark, []) == {}
+    pages = spark.createDataFrame([(1, "http://a.example", "<p>x"), (1, "http://a.example", "<p>x")],
+                                  "page_id long, url string, html string")
+    assert [tuple(r) for r in main_text(pages).collect()] == [(1, "http://a.example", "x")] * 2
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "not a url", ""), (3, "http://a.example", "plain &lt;text&gt; < 5"), (None, None, "<p>x"),
             (5, "http://a.example", "</div></p><li>a<li>b<td>c"), (6, "http://a.example", "<p>" + "long text " * 50_000)]
