@@ -8,93 +8,76 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postlens.operators.basic import row_digest, top_k
 from postlens.operators.dimensions import post_rows
-from postlens.operators.joins import days_in, restrict_to_days
-from postlens.functions.time import hour_parts
-from postlens.schemas import HOUR
-from postlens.sources.landing import rebalance_by_hour
-from postlens.sources.lines import path_exists
+from postlens.sources.catalog import finished_writes, new_run_id
 from postlens.streaming.ingest import landing_records, parse_posts, start_stream
 
 
+COUNTS = "hour_start timestamp, hashtag string, posts long"
+
+
 class HourlyHashtagCounts:
-    """Per creation hour and hashtag, the distinct posts carrying it, kept
-    up to date per micro-batch.
-
-    State lives in two append-only Parquet tables under ``root``:
-    ``first_lines`` (one row per post id: the hour and hashtags of its first
-    usable line) and ``counts`` (partitioned by hour).  Each micro-batch
-    keeps, per post id, its first line in line order, drops ids already
-    stored, appends the rest, and recomputes the complete counts of just the
-    hours it touched from ``first_lines``, appending them under its epoch.
-    The result of an hour is its newest epoch's counts.  Replaying a
-    micro-batch after a failure therefore changes nothing, late posts update
-    their own old hour, and nothing stored is ever rewritten.
+    """Per creation hour and hashtag, the distinct posts carrying it, as stored
+    under ``root``.
+
+    Each micro-batch adds what its new posts count in a folder of its own, so a
+    late post updates its own old hour and nothing stored is rewritten.  Every
+    ``fold`` micro-batches, all counts so far are added up once more in another
+    folder; readers take the newest of these and what came later.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.first_path = f"{root}/first_lines"
-        self.counts_path = f"{root}/counts"
-
-    def _stored_firsts(self) -> DataFrame | None:
-        # Only a missing folder means "nothing stored yet"; any other read
-        # failure must fail the micro-batch, which is then retried.
-        if not path_exists(self.spark, self.first_path):
-            return None
-        return self.spark.read.parquet(self.first_path)
-
-    def process(self, batch: DataFrame, epoch_id: int) -> None:
-        # The micro-batch is read several times; keep it in executor memory
-        # for this call (a lost copy is recomputed from the replayable source).
-        batch.persist()
-        try:
-            self._process(batch, epoch_id)
-        finally:
-            batch.unpersist()
-
-    def _process(self, batch: DataFrame, epoch_id: int) -> None:
-        landed = landing_records(parse_posts(batch), keep=("line_id",))
-        first = F.min_by(F.struct("created_at", "hashtags"), F.col("line_id"))
-        hour_start = F.date_trunc("hour", F.col("f.created_at"))
-        firsts = landed.groupBy("id").agg(first.alias("f")).select(
-            "id", hour_start.alias("hour_start"), F.col("f.hashtags").alias("hashtags"),
-            *hour_parts(F.col("f.created_at")))
-        stored = self._stored_firsts()
-        if stored is None:
-            new = firsts
-        else:
-            # Ids of this batch already stored: the stored table is the
-            # probe side of a semi-join against the batch's ids (broadcast
-            # when small), so only its id column is scanned and nothing of
-            # it shuffles; the batch then drops those few ids.
-            batch_ids = firsts.select("id")
-            seen = stored.select("id").join(batch_ids, "id", "left_semi")
-            new = firsts.join(seen, "id", "left_anti")
-        rebalance_by_hour(new).write.mode("append").partitionBy(*HOUR).parquet(self.first_path)
-        touched = restrict_to_days(self.spark.read.parquet(self.first_path), days_in(firsts))
-        current = touched.join(firsts.select(*HOUR).distinct(), HOUR, "left_semi")
-        pairs = current.select("hour_start", "id", F.explode(F.array_distinct("hashtags")).alias("hashtag"),
-                               *HOUR)
-        counts = pairs.groupBy(*HOUR, "hour_start", "hashtag").agg(F.count(F.lit(1)).alias("posts"))
-        (counts.withColumn("epoch", F.lit(epoch_id).cast("long")).hint("rebalance", *HOUR)
-         .write.mode("append").partitionBy(*HOUR).parquet(self.counts_path))
+    def __init__(self, spark: SparkSession, root: str, fold: int = 50):
+        self.spark, self.root, self.fold = spark, root.rstrip("/"), fold
+
+    def stored(self, kind: str) -> dict[int, str]:
+        """The folders of finished writes by micro-batch."""
+        folders = finished_writes(self.spark, f"{self.root}/{kind}=*/*")
+        return {int(f.rsplit("/", 2)[1].split("=")[1]): f for f in folders}
+
+    def process(self, posts: DataFrame, epoch_id: int) -> None:
+        """Count the posts that this micro-batch saw first.  A micro-batch that is
+        repeated after its counts were stored adds nothing."""
+        if epoch_id not in self.stored("added"):
+            new = posts.where("first_seen = last_seen").select("first.*")
+            counts = (new.select("hour_start", F.explode(F.array_distinct("hashtags")).alias("hashtag"))
+                      .groupBy("hour_start", "hashtag").agg(F.count(F.lit(1)).alias("posts")))
+            counts.write.parquet(f"{self.root}/added={epoch_id}/{new_run_id()}")
+        if (epoch_id + 1) % self.fold == 0 and epoch_id not in self.stored("total"):
+            self.result().write.parquet(f"{self.root}/total={epoch_id}/{new_run_id()}")
 
     def result(self) -> DataFrame:
-        """Counts per (hour_start, hashtag) from each hour's newest epoch."""
-        stored = self.spark.read.parquet(self.counts_path)
-        newest = stored.groupBy("hour_start").agg(F.max("epoch").alias("epoch"))
-        latest = stored.join(newest, ["hour_start", "epoch"], "left_semi")
-        # A replayed epoch may have appended the same counts twice.
-        return latest.groupBy("hour_start", "hashtag").agg(F.max("posts").alias("posts"))
+        """The counts of all micro-batches so far."""
+        totals = self.stored("total")
+        newest = max(totals, default=-1)
+        folders = [f for n, f in self.stored("added").items() if n > newest] + [totals[n] for n in totals if n == newest]
+        if not folders:
+            return self.spark.createDataFrame([], COUNTS)
+        return (self.spark.read.schema(COUNTS).parquet(*folders)
+                .groupBy("hour_start", "hashtag").agg(F.sum("posts").alias("posts")))
+
+
+def first_lines(lines: DataFrame) -> DataFrame:
+    """Per post id, the hour and hashtags of its first usable line as ``first``, and
+    when a micro-batch first and last saw the id."""
+    # Within a micro-batch the time stands still, also when it is repeated.
+    posts = landing_records(parse_posts(lines), keep=("line_id",)).withColumn("seen", F.current_timestamp())
+    first = F.min_by(F.struct(F.date_trunc("hour", "created_at").alias("hour_start"), "hashtags"), "line_id")
+    return posts.groupBy("id").agg(first.alias("first"), F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
 
 
 def hourly_hashtag_counts_stream(lines: DataFrame, root: str, checkpoint: str,
                                  every: str | None = "2 seconds", once: bool = False):
     """Start the hourly hashtag count over a line stream; returns the query
-    and the ``HourlyHashtagCounts`` whose ``result()`` reads the counts."""
-    state = HourlyHashtagCounts(lines.sparkSession, root)
-    writer = lines.writeStream.foreachBatch(state.process).option("checkpointLocation", checkpoint)
-    return start_stream(writer, every, once), state
+    and the ``HourlyHashtagCounts`` whose ``result()`` reads the counts.
+
+    The state store holds one entry per post id: its first usable line, and the
+    micro-batches that saw the id first and last.  If these are the same, the post
+    is new.  So no stored ids are read, whatever their number; on a cluster use the
+    RocksDB state store.
+    """
+    counts = HourlyHashtagCounts(lines.sparkSession, root)
+    writer = (first_lines(lines).writeStream.outputMode("update").foreachBatch(counts.process)
+              .option("checkpointLocation", checkpoint))
+    return start_stream(writer, every, once), counts
 
 
 def top_hashtags_stream(lines: DataFrame, path: str, checkpoint: str, k: int = 10,

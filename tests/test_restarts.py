@@ -39,13 +39,16 @@ def test_hashtag_streams_go_on_after_a_restart(spark, tmp_path, deliveries):
     assert rows(hashtags.read_top(spark, top)) == rows(streams.top_hashtags_stream(spark, data_dir()))
 
 
-def test_a_repeated_micro_batch_changes_no_count(spark, tmp_path, deliveries):
-    counts = hashtags.HourlyHashtagCounts(spark, str(tmp_path))
-    for epoch, part in enumerate(deliveries[:2]):
-        counts.process(part, epoch)
-    before = rows(counts.result())
-    counts.process(deliveries[1], 1)
-    assert before and rows(counts.result()) == before
+def test_repeated_and_folded_micro_batches_change_no_count(spark, tmp_path, deliveries):
+    plain, folded = (hashtags.HourlyHashtagCounts(spark, str(tmp_path / str(n)), fold=n) for n in (100, 2))
+    posts = [hashtags.first_lines(part) for part in deliveries]
+    for counts in (plain, folded):
+        assert counts.result().count() == 0
+        for epoch in (0, 1, 1, 2, 2):
+            counts.process(posts[epoch], epoch)
+    assert list(folded.stored("total")) == [1] and not plain.stored("total")
+    assert rows(folded.result()) == rows(plain.result())
+    assert {f.split("/")[-3] for f in folded.result().inputFiles()} == {"total=1", "added=2"}
 
 
 @pytest.mark.parametrize("table, build, key", [("dim_post", post_rows, "tweet_id"), ("dim_user", user_rows, "user_id")])
