@@ -67,16 +67,24 @@ def one_edit_away(word: Column, symbols: str) -> Column:
     return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.length(word) + 1), edits)))
 
 
-def near_words(words: DataFrame, symbols: str = "01234567") -> DataFrame:
+def near_words(words: DataFrame, symbols: str = "01234") -> DataFrame:
     """All pairs of ``words`` that differ by exactly one inserted, deleted or
-    replaced character, in both directions: ``word``, ``n``, ``near``, ``near_n``."""
+    replaced character, in both directions: ``word``, ``near``, ``near_n``.
+
+    More ``symbols`` mean more edits to look up and fewer words to compare.
+    """
     coded = words.select("word", "n", reduced(F.col("word"), symbols).alias("code"))
     codes = coded.select("code").distinct()
+    # Nearness has no direction, so one of two reduced words looks up the other.
     near_codes = (codes.select("code", F.explode(one_edit_away(F.col("code"), symbols)).alias("near_code"))
+                  .where(F.col("code") <= F.col("near_code"))
                   .join(codes.select(F.col("code").alias("near_code")), "near_code", "left_semi"))
     others = coded.select(F.col("code").alias("near_code"), F.col("word").alias("near"), F.col("n").alias("near_n"))
-    return (coded.join(near_codes, "code").join(others, "near_code")
-            .where(F.levenshtein("word", "near", 1) == 1).select("word", "n", "near", "near_n"))
+    pairs = coded.join(near_codes, "code").join(others, "near_code").where(
+        ((F.col("code") < F.col("near_code")) | (F.col("word") < F.col("near"))) & (F.levenshtein("word", "near", 1) == 1))
+    there = F.struct("word", "near", "near_n")
+    back = F.struct(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n"))
+    return pairs.select(F.inline(F.array(there, back)))
 
 
 def follow_forms(forms: DataFrame) -> DataFrame:
@@ -85,14 +93,14 @@ def follow_forms(forms: DataFrame) -> DataFrame:
     Each pass doubles the steps taken.  A form has more occurrences than its
     word, so there are no loops.
     """
-    roots = forms.select("word", F.coalesce("form", "word").alias("root"))
+    steps = forms.where(F.col("form").isNotNull()).select("word", F.col("form").alias("root"))
     moved = True
     while moved:
-        onward = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        roots = materialize(roots.join(onward, "root").select("word", F.col("next").alias("root"),
-                                                              (F.col("next") != F.col("root")).alias("moved")), "roots")
-        moved = not roots.where("moved").isEmpty()
-    return forms.join(roots.select("word", "root"), "word")
+        onward = steps.select(F.col("word").alias("root"), F.col("root").alias("next"))
+        steps = materialize(steps.join(onward, "root", "left").select(
+            "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
+        moved = not steps.where("moved").isEmpty()
+    return forms.join(steps.select("word", "root"), "word", "left").withColumn("root", F.coalesce("root", "word"))
 
 
 def spelling_variants(docs: DataFrame, text: str = "text", shortest: int = 5, least: int = 3,
