@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from postlens.operators import approx as A
 from postlens.operators import dimensions as D
 from postlens.operators.basic import distinct_by_digest
-from postlens.operators.sentiment import post_sentiment as score_posts
-from postlens.plans.inputs import landing
+from postlens.operators import opinions
+from postlens.plans.inputs import landing, opinion_posts, sentiment_words
+from postlens.session import run_dir
 
 
 def fact_totals_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +41,20 @@ def engagement_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame
     return A.engagement_quantiles_approx(landing(spark, data_dir))
 
 
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    posts = landing(spark, data_dir).select("id", "batch_id", "text").unionByName(opinion_posts(spark, data_dir))
+    return opinions.latest_texts(posts)
+
+
 def post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word-list sentiment of every landed post."""
-    return score_posts(landing(spark, data_dir))
+    """The sentiment of every post by the rated words of everyday English."""
+    return opinions.rate_posts(_texts(spark, data_dir), sentiment_words(spark, data_dir))
+
+
+def learned_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every post by weights that all words get from the posts themselves."""
+    texts = _texts(spark, data_dir).checkpoint()
+    labelled = opinions.rate_posts(texts, sentiment_words(spark, data_dir)).select("id", "label")
+    path = f"{run_dir(spark, 'learned_sentiment')}/words"
+    opinions.learn_words(texts.join(labelled, "id")).write.parquet(path)
+    return opinions.score_posts(texts, spark.read.parquet(path))

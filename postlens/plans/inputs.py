@@ -32,3 +32,11 @@ def post_lines_path(data_dir: str) -> str:
 
 def search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(SEARCH_TERMS_DDL).parquet(f"{data_dir}/search_terms.parquet")
+
+
+def opinion_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/opinion_posts.parquet").select("id", "batch_id", "text")
+
+
+def sentiment_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/sentiment_words.parquet").select("word", "strength", "negates")

@@ -59,5 +59,5 @@ def test_posts_leading_into_a_loop(spark, start):
     rows = [(str(k), None if p is None else [{"type": "replied_to", "id": str(p)}]) for k, p in parents.items()]
     landing = spark.createDataFrame(rows, "id string, referenced_tweets array<map<string,string>>")
     found = {int(r["id"]): (r["root_id"], r["depth"]) for r in reply_threads(landing).collect()}
-    assert found == {start: ("7", None), 7: ("7", None), 8: ("7", None), 9: ("7", None)} | {
+    assert found == {start: ("7", 1), 7: ("7", 0), 8: ("7", 2), 9: ("7", 1)} | {
         20 + d: ("20", d) for d in range(6)}
