@@ -54,7 +54,7 @@ def post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every post by weights that all words get from the posts themselves."""
     texts = _texts(spark, data_dir).checkpoint()
-    labelled = opinions.rate_posts(texts, sentiment_words(spark, data_dir)).select("id", "label")
+    labelled = opinions.rate_posts(texts, sentiment_words(spark, data_dir)).select("id", "label").checkpoint()
     path = f"{run_dir(spark, 'learned_sentiment')}/words"
     opinions.learn_words(texts.join(labelled, "id")).write.parquet(path)
     return opinions.score_posts(texts, spark.read.parquet(path))
