@@ -9,6 +9,9 @@ import numpy as np
 
 #: Words kept per generation of the cache; two generations live at once.
 CACHED_WORDS = 400_000
+#: Bytes of the longest word that is kept.  Longer ones rarely return, and text
+#: without white space would fill the memory with them.
+LONGEST_WORD = 64
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -45,6 +48,8 @@ class TextEncoder(dict):
         ids = self.older.get(word)
         if ids is None:
             ids = self.whole([word.decode()])[0]
+            if len(word) > LONGEST_WORD:
+                return ids
         if len(self) >= CACHED_WORDS:
             self.older = dict(self)
             self.clear()

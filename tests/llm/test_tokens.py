@@ -32,6 +32,15 @@ def test_special_strings_in_other_case_are_ordinary(text):
     assert text_encoder(TOKENIZER).encode(text) == ids_of(text)
 
 
+def test_text_without_white_space_is_not_kept():
+    encoder = text_encoder(TOKENIZER)
+    before, draw = sum(map(len, encoder)), random.Random(6)
+    for _ in range(200):
+        text = "".join(draw.choices("日本語のテキスト", k=200))
+        assert encoder.encode(f"{text} end") == ids_of(f"{text} end")
+    assert sum(map(len, encoder)) <= before + len("end")
+
+
 @given(st.dictionaries(st.integers(1, 64), st.integers(1, 50), max_size=20))
 def test_patterns_hold_the_histogram(histogram):
     patterns = packing.pack_histogram(histogram, 64)
