@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from postlens.llm import (decontamination, divergence, html_text, language, packing, quality, sharding, simhash,
                           token_counts, token_files, warc)
-from postlens.llm.common import read_table
+from postlens.llm.common import materialize, read_table
 from postlens.llm.tokens import tokenizer_file
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -59,9 +59,15 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the words and unigram tokens of every document, to plan token budgets."""
+    """Count the words and unigram tokens of every document, to plan token budgets.
+
+    The pieces are those of a public model; their weights are learned from the
+    words of all documents.
+    """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return token_counts.count_tokens(docs, tokenizer_file(PIECE_MODEL))
+    words = materialize(token_counts.count_words(docs).sortWithinPartitions("word"), "words")
+    weights = token_counts.learn_weights(words, token_counts.ranked_pieces(tokenizer_file(PIECE_MODEL)))
+    return token_counts.count_tokens(docs, weights)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

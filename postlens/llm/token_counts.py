@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Mapping
-from functools import lru_cache
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,7 +21,8 @@ def ranked_pieces(path: str) -> dict[str, float]:
 
     The file lists pieces by falling frequency; the weight of the piece at
     rank r is taken as 1 / (r + 2), as frequencies of words and pieces
-    roughly fall with their rank.  Control and byte pieces are left out.
+    roughly fall with their rank.  That is where ``learn_weights`` starts
+    from.  Control and byte pieces are left out.
     """
     from sentencepiece import SentencePieceProcessor
 
@@ -44,64 +44,128 @@ class TokenTrie:
     """
 
     def __init__(self, pieces: Mapping[str, float], max_nodes: int = 500_000):
-        self.pieces = pieces
-        self.longest = max(map(len, pieces), default=1)
+        # Beginnings of pieces, too, so that a node knows which pieces may go on.
+        self.heads = {piece[:n]: -math.inf for piece in pieces for n in range(1, len(piece))} | dict(pieces)
         self.unknown = min(pieces.values(), default=0.0) - 10.0
         self.max_nodes = max_nodes
         self.clear()
 
     def clear(self) -> None:
-        self.next: dict[tuple[int, str], int] = {}
-        self.best: list[tuple[float, int]] = [(0.0, 0)]  # of each node: score, minus tokens
+        # Nodes by prefix: score, minus tokens, start of the last token, and for
+        # each piece that may go on its start with the score and tokens there.
+        self.nodes: dict[str, tuple] = {"": (0.0, 0, 0, ())}
         self.terminal: dict[str, int] = {}
 
     def count(self, word: str) -> int:
         """Tokens of a word; its terminal node remembers them."""
         found = self.terminal.get(word)
         if found is None:
-            if len(self.best) > self.max_nodes:
-                self.clear()
-            found = self.terminal[word] = self.insert(WORD_START + word)
+            found = self.terminal[word] = -self.insert(WORD_START + word)[1]
         return found
 
-    def insert(self, word: str) -> int:
-        node, path = 0, [self.best[0]]
-        for end, char in enumerate(word, 1):
-            child = self.next.get((node, char))
-            if child is None:
-                child = self.next[node, char] = len(self.best)
-                self.best.append(self.forward(word, end, path))
-            node = child
-            path.append(self.best[node])
-        return -path[-1][1]
-
-    def forward(self, word: str, end: int, path: list[tuple[float, int]]) -> tuple[float, int]:
+    def pieces(self, word: str) -> list[str]:
+        """The pieces, last first, of the best segmentation of a word, with
+        characters that no piece covers."""
+        word = WORD_START + word
+        end, start, found = len(word), self.insert(word)[2], []
+        while end:
+            found.append(word[start:end])
+            end, start = start, self.nodes[word[:start]][2]
+        return found
+
+    def insert(self, word: str) -> tuple:
+        """The node of ``word``, added below its longest known prefix."""
+        if len(self.nodes) > self.max_nodes:
+            self.clear()
+        end = len(word)
+        while (node := self.nodes.get(word[:end])) is None:
+            end -= 1
+        while end < len(word):
+            end += 1
+            node = self.nodes[word[:end]] = self.forward(word, end, node)
+        return node
+
+    def forward(self, word: str, end: int, parent: tuple) -> tuple:
+        """The node of ``word[:end]``."""
+        before, fewest, _, begun = parent
         size = len(word[end - 1].encode())
-        score, tokens = path[end - 1]
-        best = (score + size * self.unknown, tokens - size)
-        for start in range(max(0, end - self.longest), end):
-            weight = self.pieces.get(word[start:end])
+        score, tokens, cut, alive = before + size * self.unknown, fewest - size, end - 1, []
+        for place in (*begun, (end - 1, before, fewest)):
+            start, before, fewest = place
+            weight = self.heads.get(word[start:end])
             if weight is not None:
-                score, tokens = path[start]
-                best = max(best, (score + weight, tokens - 1))
-        return best
+                alive.append(place)
+                if (before + weight, fewest - 1) > (score, tokens):
+                    score, tokens, cut = before + weight, fewest - 1, start
+        return score, tokens, cut, tuple(alive)
+
+
+def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Every distinct ``word`` of all texts, with its number ``n`` of occurrences."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words: Counter[str] = Counter()
 
+        def counted() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())],
+                                              ["word", "n"])
 
-@lru_cache(maxsize=2)
-def token_trie(path: str) -> TokenTrie:
-    """One trie per worker process, kept between tasks."""
-    return TokenTrie(ranked_pieces(path))
+        for batch in batches:
+            for body in batch.column(0).to_pylist():
+                words.update(body.split() if body else ())
+                if len(words) > 500_000:
+                    yield counted()
+                    words.clear()
+        yield counted()
 
+    return docs.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
-def count_tokens(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Words and unigram tokens of every whole text.
+
+def learn_weights(words: DataFrame, pieces: Mapping[str, float], rounds: int = 3) -> dict[str, float]:
+    """Log probabilities of ``pieces`` in a corpus, by expectation maximisation.
+
+    ``words`` holds distinct words (``word``) with their occurrences (``n``).
+    Each round cuts every word into its most probable pieces and takes the
+    shares of the pieces, each counted once more than it occurs, as their new
+    probabilities.  The given weights start the first round; without words
+    they stay.  One row per piece reaches the driver, however many words.
+    """
+    names = sorted(pieces)
+    number = {piece: i for i, piece in enumerate(names)}
+    weights = dict(pieces)
+    for _ in range(rounds):
+        shared = words.sparkSession.sparkContext.broadcast((TokenTrie(weights), number))
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            trie, numbers = shared.value
+            seen: Counter[int] = Counter()
+            for batch in batches:
+                for word, n in zip(*(c.to_pylist() for c in batch.columns)):
+                    for piece in trie.pieces(word):
+                        if piece in numbers:
+                            seen[numbers[piece]] += n
+            yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.int32()), pa.array(seen.values(), pa.int64())],
+                                             ["piece", "n"])
+
+        found = words.select("word", "n").mapInArrow(cut, "piece int, n long").groupBy("piece").agg(F.sum("n")).collect()
+        if not found:
+            break
+        counts = dict(map(tuple, found))
+        total = math.log(sum(counts.values()) + len(names))
+        weights = {piece: math.log(counts.get(i, 0) + 1) - total for i, piece in enumerate(names)}
+    return weights
+
+
+def count_tokens(docs: DataFrame, weights: Mapping[str, float], key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Words and unigram tokens of every whole text, by the log weights of pieces.
 
     Returns ``key``, ``n_words`` and ``n_tokens``.  Words are cut at white
     space.  Null and empty texts have none.  Each worker keeps one trie of
     bounded size, so nothing is shuffled or gathered.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(TokenTrie(weights))
+
     def count(texts: list[str | None]) -> pa.Array:
-        trie, words_of, tokens_of = token_trie(model), [], []
+        trie, words_of, tokens_of = shared.value, [], []
         for body in texts:
             words = Counter(body.split()) if body else {}
             words_of.append(sum(words.values()))

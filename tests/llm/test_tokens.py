@@ -1,6 +1,7 @@
+import math
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 
 from postlens.llm import packing, token_files
 from postlens.llm.common import open_file
-from postlens.llm.token_counts import TokenTrie, count_tokens
+from postlens.llm.token_counts import TokenTrie, count_tokens, count_words, learn_weights, ranked_pieces
 from postlens.llm.tokens import text_encoder
 
 from .conftest import ODD_TEXTS, PIECES, TOKENIZER, make_docs
@@ -132,10 +133,31 @@ def test_trie_counts_like_all_cuts():
     for _ in range(300):
         word = "".join(random_.choices("abéx", k=random_.randint(0, 7)))
         assert trie.count(word) == -best_cut("▁" + word, pieces, trie.unknown)[1]
+        assert "".join(reversed(trie.pieces(word))) == "▁" + word
+
+
+def test_weights_are_learned_from_words(spark, no_docs):
+    """Words made up from pieces of known probability give those back."""
+    true = {"▁": 0.3, "ka": 0.25, "k": 0.05, "a": 0.1, "lo": 0.2, "kalo": 0.08, "o": 0.02}
+    random_ = random.Random(5)
+    texts = [" ".join("".join(random_.choices(list(true)[1:], list(true.values())[1:], k=2)) for _ in range(500))
+             for _ in range(40)]
+    words = count_words(make_docs(spark, [*texts, None, ""]))
+    assert {r["word"]: r["n"] for r in words.collect()} == Counter(" ".join(texts).split())
+    start = dict.fromkeys(true, math.log(1 / len(true)))
+    learned = learn_weights(words, start, rounds=4)
+    assert sum(map(math.exp, learned.values())) == pytest.approx(1)
+    # The same words, each cut in its most probable way under the true weights.
+    seen, trie = Counter(), TokenTrie({p: math.log(w) for p, w in true.items()})
+    for word, n in Counter(" ".join(texts).split()).items():
+        for piece in trie.pieces(word):
+            seen[piece] += n
+    assert all(math.exp(learned[p]) == pytest.approx(seen[p] / seen.total(), abs=0.01) for p in true)
+    assert learn_weights(count_words(no_docs), start) == start
 
 
 def test_counts_of_odd_texts(spark, odd_docs, no_docs):
-    rows = {r["doc_id"]: r for r in count_tokens(odd_docs, PIECES).collect()}
+    rows = {r["doc_id"]: r for r in count_tokens(odd_docs, ranked_pieces(PIECES)).collect()}
     assert rows[0]["n_tokens"] == rows[1]["n_tokens"] == rows[2]["n_tokens"] == 0
     assert all(r["n_words"] == len((ODD_TEXTS[i] or "").split()) <= r["n_tokens"] for i, r in rows.items())
-    assert count_tokens(no_docs, PIECES).count() == 0
+    assert count_tokens(no_docs, {}).count() == 0
