@@ -53,6 +53,17 @@ def grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(ends, middle, side="right")
 
 
+def grams_in_parts(text: str, size: int = 1_000_000) -> Iterator[np.ndarray]:
+    """The hashes of ``grams([text])``, computed for ``size`` characters at a time."""
+    for at in range(0, len(text), size):
+        # One character more on either side shows what the trigrams at the cuts hold.
+        part = text[max(at - 1, 0):at + size + 1]
+        hashes, _ = grams([part])
+        first = at > 0 and letters()[ord(part[0])] > 0
+        last = at + size < len(text) and letters()[ord(part[-1])] > 0
+        yield hashes[int(first):len(hashes) - int(last)]
+
+
 def slots(hashes: np.ndarray, size: int) -> Iterator[np.ndarray]:
     """The slots to look at for each hash; ``size`` is a power of two."""
     for probe in range(PROBES):
@@ -92,12 +103,11 @@ class LanguageFilters:
         counts = np.zeros((len(texts), len(self.languages)), np.int64)
         for start, end in by_size(texts):
             # A very long text is taken in parts, to bound memory.
-            parts = [texts[start:end]]
-            if end == start + 1 and texts[start] and len(texts[start]) > 2_000_000:
-                text = texts[start]
-                parts = [[text[at:at + 1_000_000]] for at in range(0, len(text), 1_000_000)]
-            for part in parts:
-                hashes, owner = grams(part)
+            if end == start + 1 and texts[start]:
+                parts = ((hashes, np.zeros(len(hashes), np.int64)) for hashes in grams_in_parts(texts[start]))
+            else:
+                parts = [grams(texts[start:end])]
+            for hashes, owner in parts:
                 totals[start:end] += np.bincount(owner, minlength=end - start)
                 if self.languages:
                     counts[start:end] += self.counts(hashes, owner, end - start)
@@ -151,11 +161,12 @@ def learn_filters(docs: DataFrame, text: str = "text", lang: str = "lang", key:
             .withColumn("most", F.max("share").over(Window.partitionBy("gram")))
             .where((F.col("n") >= 2) & (F.col("share") >= min_share * F.col("most"))))
     probes = F.array(*(F.shiftrightunsigned("gram", 21 * p).bitwiseAND(F.lit(size - 1)) for p in range(PROBES)))
-    # At most one row per slot and language, whatever the texts.
-    bits = kept.select("language", F.explode(probes).alias("slot")).distinct().toPandas()
+    # One row per slot and eight languages at most, whatever the texts.
+    bits = (kept.select(F.explode(probes).alias("slot"), F.expr("language div 8").alias("byte"),
+                        F.expr("shiftleft(1, language % 8)").alias("bit"))
+            .groupBy("slot", "byte").agg(F.bit_or("bit").alias("bits")).toPandas())
     table = np.zeros((size, (len(languages) + 7) // 8), np.uint8)
-    language = bits["language"].to_numpy()
-    np.bitwise_or.at(table, (bits["slot"].to_numpy(), language // 8), (1 << language % 8).astype(np.uint8))
+    table[bits["slot"].to_numpy(np.int64), bits["byte"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.uint8)
     return LanguageFilters(languages, table)
 
 
@@ -181,11 +192,22 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters, key: str = "do
     return docs.select(F.col(key), found.alias("_found")).select(key, "_found.*")
 
 
-def drop_unknown_languages(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.5,
-                           text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text has a known language, with all their
-    columns.  Texts without letters and texts of which the likeliest language
-    contains fewer than ``min_score`` of the n-grams go."""
+def drop_unknown_languages(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.5, lowest: float = 0.01,
+                           text: str = "text", lang: str = "lang") -> DataFrame:
+    """The rows of ``docs`` whose text has a known language, with all their columns.
+
+    Texts without letters go, and texts of which the likeliest language
+    contains fewer than ``min_score`` of the n-grams.  Where the texts that
+    ``lang`` rightly tells to be in that language score lower, their quantile
+    ``lowest`` is the limit: few or short examples teach few n-grams, and
+    texts like them stay.
+    """
     found = language_of(F.col(text), filters, docs.sparkSession)
+    told = docs.where(F.col(lang).isNotNull()).select(F.col(lang).cast("string").alias("lang"), found.alias("found"))
+    usual = (told.where("lang = found.lang_pred").groupBy("lang")
+             .agg(F.percentile_approx("found.score", lowest, 10_000).alias("score")).collect())
+    # One number per language.
+    limits = F.create_map(*(F.lit(x) for r in usual for x in (r["lang"], min(min_score, r["score"])))) if usual else None
+    limit = F.lit(min_score) if limits is None else F.coalesce(limits[F.col("found.lang_pred")], F.lit(min_score))
     judged = docs.select(F.struct("*").alias("row"), found.alias("found"))
-    return judged.where((F.col("found.lang_pred") != UNKNOWN) & (F.col("found.score") >= min_score)).select("row.*")
+    return judged.where((F.col("found.lang_pred") != UNKNOWN) & (F.col("found.score") >= limit)).select("row.*")

@@ -35,3 +35,22 @@ def test_long_text_in_parts():
         table[at] = 1
     names, scores = LanguageFilters(["xx"], table).predict(["hello world " * 300_000, "hello", "?"])
     assert names == ["xx", "xx", "und"] and scores[0] > 0.99 and scores[2] == 0
+
+
+def test_parts_of_a_long_text_hold_its_trigrams():
+    from postlens.llm.language import grams, grams_in_parts
+    import numpy as np
+    for text in ["abcdefg hij, klm", "a", "?", "日本語のテキスト です", " x yz "]:
+        for size in range(1, 6):
+            assert np.concatenate([*grams_in_parts(text, size)]).tolist() == grams([text])[0].tolist()
+
+
+def test_texts_of_a_rare_language_stay(spark, tables):
+    """A made-up language with a single short text beside those of the corpus."""
+    rare = "zokuvi pelanto rimuska dovegi tranulo kespi zokuvi womebra pelanto fuscali"
+    docs = tables("documents").select("doc_id", "text", "lang")
+    docs = docs.union(spark.createDataFrame([(-1, rare, "zk"), (-2, "qxqz vwkj xqzw jjqx", None)], docs.schema))
+    filters = learn_filters(docs)
+    assert identify_languages(docs.where("doc_id = -1"), filters).first()["score"] < 0.5
+    kept = {r["doc_id"] for r in drop_unknown_languages(docs, filters).select("doc_id").collect()}
+    assert -1 in kept and -2 not in kept
