@@ -131,8 +131,9 @@ def link_fingerprints(distinct: DataFrame, distance: int, tile: int = 4096) -> D
     left = tiles.select(F.col("counts").alias("left_counts"), F.col("part").alias("left_part"),
                         F.col("prints").alias("left_prints"), near.alias("counts"),
                         F.floor(F.col("part") / TILES_PER_TASK).cast("int").alias("deal"))
-    last = tiles.agg(F.max("part")).first()[0] or 0
-    right = tiles.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(last // TILES_PER_TASK))))
+    # Each tile goes to as many tasks as the bit counts near its own are dealt over.
+    deals = left.groupBy("counts").agg(F.max("deal").alias("last"))
+    right = tiles.join(deals, "counts").withColumn("deal", F.explode(F.sequence(F.lit(0), F.col("last"))))
     pairs = (left.join(right, ["counts", "deal"]).where("left_counts < counts or left_part <= part")
              .select("left_prints", "prints"))
 
