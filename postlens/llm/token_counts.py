@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ from postlens.llm.common import text_function
 
 #: Marks the start of a word in the vocabulary.
 WORD_START = "▁"
+#: Characters of a word, with its mark, that a trie keeps.
+DEPTH = 64
 
 
 def ranked_pieces(path: str) -> dict[str, float]:
@@ -40,64 +43,95 @@ class TokenTrie:
     the prefix into pieces, with its number of tokens (the fewest among equal
     scores).  It depends on the prefix alone, so words that share a prefix
     share the work.  A character that no piece covers counts as one token for
-    each of its UTF-8 bytes.  The trie starts anew once it has ``max_nodes``.
+    each of its UTF-8 bytes.
+
+    The trie starts anew once it has ``max_nodes``, and the counts of whole
+    words once there are ``max_words``.  Nothing is kept beyond ``DEPTH``
+    characters, where words hardly return.
     """
 
-    def __init__(self, pieces: Mapping[str, float], max_nodes: int = 500_000):
+    def __init__(self, pieces: Mapping[str, float], max_nodes: int = 300_000, max_words: int = 1_000_000):
         # Beginnings of pieces, too, so that a node knows which pieces may go on.
         self.heads = {piece[:n]: -math.inf for piece in pieces for n in range(1, len(piece))} | dict(pieces)
         self.unknown = min(pieces.values(), default=0.0) - 10.0
         self.max_nodes = max_nodes
+        self.terminal = TerminalCounts(self, max_words)
         self.clear()
 
     def clear(self) -> None:
-        # Nodes by prefix: score, minus tokens, start of the last token, and for
-        # each piece that may go on its start with the score and tokens there.
-        self.nodes: dict[str, tuple] = {"": (0.0, 0, 0, ())}
-        self.terminal: dict[str, int] = {}
-
-    def count(self, word: str) -> int:
-        """Tokens of a word; its terminal node remembers them."""
-        found = self.terminal.get(word)
-        if found is None:
-            found = self.terminal[word] = -self.insert(WORD_START + word)[1]
-        return found
+        # Nodes by prefix: score, minus tokens, start of the last token, the node
+        # there, and the start and node of every piece that may go on.
+        self.nodes: dict[str, tuple] = {"": (0.0, 0, 0, None, ())}
+
+    def count(self, words: list[str]) -> int:
+        """Tokens of all words together."""
+        return sum(map(self.terminal.__getitem__, words))
 
     def pieces(self, word: str) -> list[str]:
         """The pieces, last first, of the best segmentation of a word, with
         characters that no piece covers."""
         word = WORD_START + word
-        end, start, found = len(word), self.insert(word)[2], []
+        end, node, found = len(word), self.insert(word), []
         while end:
+            _, _, start, node, _ = node
             found.append(word[start:end])
-            end, start = start, self.nodes[word[:start]][2]
+            end = start
         return found
 
     def insert(self, word: str) -> tuple:
         """The node of ``word``, added below its longest known prefix."""
         if len(self.nodes) > self.max_nodes:
             self.clear()
-        end = len(word)
+        end = min(len(word), DEPTH)
         while (node := self.nodes.get(word[:end])) is None:
             end -= 1
         while end < len(word):
             end += 1
-            node = self.nodes[word[:end]] = self.forward(word, end, node)
+            node = self.forward(word, end, node)
+            if end <= DEPTH:
+                self.nodes[word[:end]] = node
         return node
 
     def forward(self, word: str, end: int, parent: tuple) -> tuple:
         """The node of ``word[:end]``."""
-        before, fewest, _, begun = parent
         size = len(word[end - 1].encode())
-        score, tokens, cut, alive = before + size * self.unknown, fewest - size, end - 1, []
-        for place in (*begun, (end - 1, before, fewest)):
-            start, before, fewest = place
+        score, tokens, cut, last, begun = parent[0] + size * self.unknown, parent[1] - size, end - 1, parent, []
+        for place in (*parent[4], (end - 1, parent)):
+            start, node = place
             weight = self.heads.get(word[start:end])
             if weight is not None:
-                alive.append(place)
-                if (before + weight, fewest - 1) > (score, tokens):
-                    score, tokens, cut = before + weight, fewest - 1, start
-        return score, tokens, cut, tuple(alive)
+                begun.append(place)
+                if (node[0] + weight, node[1] - 1) > (score, tokens):
+                    score, tokens, cut, last = node[0] + weight, node[1] - 1, start, node
+        return score, tokens, cut, last, tuple(begun)
+
+
+class TerminalCounts(dict):
+    """Tokens of whole words, taken from the trie when first asked for."""
+
+    def __init__(self, trie: TokenTrie, limit: int):
+        super().__init__()
+        self.trie, self.limit = trie, limit
+
+    def __missing__(self, word: str) -> int:
+        tokens = -self.trie.insert(WORD_START + word)[1]
+        if len(word) < DEPTH:
+            if len(self) >= self.limit:
+                self.clear()
+            self[word] = tokens
+        return tokens
+
+
+class SharedTrie:
+    """Weights on their way to the workers, each of which builds one trie and
+    keeps it between tasks."""
+
+    def __init__(self, weights: Mapping[str, float]):
+        self.weights = dict(weights)
+
+    @cached_property
+    def trie(self) -> TokenTrie:
+        return TokenTrie(self.weights)
 
 
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -120,7 +154,7 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def learn_weights(words: DataFrame, pieces: Mapping[str, float], rounds: int = 3) -> dict[str, float]:
+def learn_weights(words: DataFrame, pieces: Mapping[str, float], rounds: int = 2) -> dict[str, float]:
     """Log probabilities of ``pieces`` in a corpus, by expectation maximisation.
 
     ``words`` holds distinct words (``word``) with their occurrences (``n``).
@@ -133,10 +167,11 @@ def learn_weights(words: DataFrame, pieces: Mapping[str, float], rounds: int = 3
     number = {piece: i for i, piece in enumerate(names)}
     weights = dict(pieces)
     for _ in range(rounds):
-        shared = words.sparkSession.sparkContext.broadcast((TokenTrie(weights), number))
+        shared = words.sparkSession.sparkContext.broadcast((weights, number))
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            trie, numbers = shared.value
+            current, numbers = shared.value
+            trie = TokenTrie(current)
             seen: Counter[int] = Counter()
             for batch in batches:
                 for word, n in zip(*(c.to_pylist() for c in batch.columns)):
@@ -162,14 +197,14 @@ def count_tokens(docs: DataFrame, weights: Mapping[str, float], key: str = "doc_
     space.  Null and empty texts have none.  Each worker keeps one trie of
     bounded size, so nothing is shuffled or gathered.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(TokenTrie(weights))
+    shared = docs.sparkSession.sparkContext.broadcast(SharedTrie(weights))
 
     def count(texts: list[str | None]) -> pa.Array:
-        trie, words_of, tokens_of = shared.value, [], []
+        trie, words_of, tokens_of = shared.value.trie, [], []
         for body in texts:
-            words = Counter(body.split()) if body else {}
-            words_of.append(sum(words.values()))
-            tokens_of.append(sum(n * trie.count(w) for w, n in words.items()))
+            words = body.split() if body else []
+            words_of.append(len(words))
+            tokens_of.append(trie.count(words))
         return pa.StructArray.from_arrays([pa.array(words_of, pa.int64()), pa.array(tokens_of, pa.int64())],
                                           ["n_words", "n_tokens"])
 

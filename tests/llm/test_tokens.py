@@ -132,10 +132,17 @@ def test_trie_counts_like_all_cuts():
     trie, random_ = TokenTrie(pieces, max_nodes=50), random.Random(1)
     for _ in range(300):
         word = "".join(random_.choices("abéx", k=random_.randint(0, 7)))
-        assert trie.count(word) == -best_cut("▁" + word, pieces, trie.unknown)[1]
+        assert trie.count([word]) == -best_cut("▁" + word, pieces, trie.unknown)[1]
         assert "".join(reversed(trie.pieces(word))) == "▁" + word
 
 
+def test_trie_keeps_little_of_unspaced_text():
+    trie = TokenTrie({"▁": -5.0, "a": -3.0, "aa": -4.0})
+    assert trie.count(["a" * 200_001]) == 1 + 100_001
+    assert len(trie.pieces("a" * 200_001)) == 100_002
+    assert len(trie.nodes) <= 65 and not trie.terminal
+
+
 def test_weights_are_learned_from_words(spark, no_docs):
     """Words made up from pieces of known probability give those back."""
     true = {"▁": 0.3, "ka": 0.25, "k": 0.05, "a": 0.1, "lo": 0.2, "kalo": 0.08, "o": 0.02}
