@@ -6,17 +6,18 @@ import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import cached_property
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.common import text_function
+from postlens.llm.common import by_size, text_function
 
 #: Marks the start of a word in the vocabulary.
 WORD_START = "▁"
-#: Characters of a word, with its mark, that a trie keeps.
-DEPTH = 64
+#: Characters of the longest word whose tokens are stored; longer ones rarely return.
+LONGEST_WORD = 64
 
 
 def ranked_pieces(path: str) -> dict[str, float]:
@@ -37,7 +38,7 @@ def ranked_pieces(path: str) -> dict[str, float]:
 
 
 class TokenTrie:
-    """A trie of words whose nodes hold the best segmentation of their prefix.
+    """The best segmentation of every prefix in a trie of words.
 
     A node's score is the highest sum of piece weights over all ways to cut
     the prefix into pieces, with its number of tokens (the fewest among equal
@@ -45,81 +46,87 @@ class TokenTrie:
     share the work.  A character that no piece covers counts as one token for
     each of its UTF-8 bytes.
 
-    The trie starts anew once it has ``max_nodes``, and the counts of whole
-    words once there are ``max_words``.  Nothing is kept beyond ``DEPTH``
-    characters, where words hardly return.
+    Words inserted in sorted order visit the trie depth first.  Each node is
+    then computed once, and only those on the way to the last word are held.
+    Any other order gives the same results with more work.  The tokens of
+    whole words are stored until there are ``max_words``.
     """
 
-    def __init__(self, pieces: Mapping[str, float], max_nodes: int = 300_000, max_words: int = 1_000_000):
-        # Beginnings of pieces, too, so that a node knows which pieces may go on.
-        self.heads = {piece[:n]: -math.inf for piece in pieces for n in range(1, len(piece))} | dict(pieces)
+    def __init__(self, pieces: Mapping[str, float], max_words: int = 1_000_000):
+        # The pieces by character: weight and number of the piece that ends
+        # there, if any, and the characters that may follow.
+        self.heads: dict[str, list] = {}
+        for number, (piece, weight) in enumerate(pieces.items()):
+            following = self.heads
+            for char in piece:
+                place = following.setdefault(char, [-math.inf, None, {}])
+                following = place[2]
+            place[:2] = weight, number
         self.unknown = min(pieces.values(), default=0.0) - 10.0
-        self.max_nodes = max_nodes
-        self.terminal = TerminalCounts(self, max_words)
-        self.clear()
-
-    def clear(self) -> None:
-        # Nodes by prefix: score, minus tokens, start of the last token, the node
-        # there, and the start and node of every piece that may go on.
-        self.nodes: dict[str, tuple] = {"": (0.0, 0, 0, None, ())}
-
-    def count(self, words: list[str]) -> int:
-        """Tokens of all words together."""
-        return sum(map(self.terminal.__getitem__, words))
-
-    def pieces(self, word: str) -> list[str]:
-        """The pieces, last first, of the best segmentation of a word, with
-        characters that no piece covers."""
-        word = WORD_START + word
-        end, node, found = len(word), self.insert(word), []
+        self.max_words = max_words
+        self.terminal: dict[str, int] = {}
+        # One entry per character of the last word: score, tokens, start and
+        # number of the last piece, and the pieces that may go on.
+        self.word = ""
+        self.scores, self.tokens, self.starts, self.numbers = [0.0], [0], [0], [None]
+        self.begun: list[list[tuple]] = [[(0, self.heads)]]
+
+    def count(self, texts: list[list[str]]) -> list[int]:
+        """Tokens of each text, given as its words."""
+        new = sorted(set(chain.from_iterable(texts)).difference(self.terminal))
+        self.terminal.update(zip(new, map(self.insert, new)))
+        counts = [sum(map(self.terminal.__getitem__, words)) for words in texts]
+        for word in new:
+            if len(word) > LONGEST_WORD:
+                del self.terminal[word]
+        if len(self.terminal) > self.max_words:
+            self.terminal.clear()
+        self.insert("")
+        return counts
+
+    def pieces(self, word: str) -> list[int | None]:
+        """Numbers of the pieces, last first, of the best segmentation of a
+        word; None for a character that no piece covers."""
+        self.insert(word)
+        end, found = len(self.word), []
         while end:
-            _, _, start, node, _ = node
-            found.append(word[start:end])
-            end = start
+            found.append(self.numbers[end])
+            end = self.starts[end]
         return found
 
-    def insert(self, word: str) -> tuple:
-        """The node of ``word``, added below its longest known prefix."""
-        if len(self.nodes) > self.max_nodes:
-            self.clear()
-        end = min(len(word), DEPTH)
-        while (node := self.nodes.get(word[:end])) is None:
-            end -= 1
-        while end < len(word):
+    def insert(self, word: str) -> int:
+        """Go on to ``word`` from the prefix it shares with the last one.
+        Returns its tokens."""
+        word = WORD_START + word
+        end = 0
+        for char, last in zip(word, self.word):
+            if char != last:
+                break
+            end += 1
+        self.word = word
+        scores, tokens, begun = self.scores, self.tokens, self.begun
+        for entries in (scores, tokens, self.starts, self.numbers, begun):
+            del entries[end + 1:]
+        for char in islice(word, end, None):
+            size = 1 if char.isascii() else len(char.encode())
+            score, count, cut, piece = scores[end] + size * self.unknown, tokens[end] + size, end, None
+            going = []
+            for start, following in begun[end]:
+                if char in following:
+                    weight, number, after = following[char]
+                    if after:
+                        going.append((start, after))
+                    weight += scores[start]
+                    if weight > score or weight == score and tokens[start] + 1 < count:
+                        score, count, cut, piece = weight, tokens[start] + 1, start, number
             end += 1
-            node = self.forward(word, end, node)
-            if end <= DEPTH:
-                self.nodes[word[:end]] = node
-        return node
-
-    def forward(self, word: str, end: int, parent: tuple) -> tuple:
-        """The node of ``word[:end]``."""
-        size = len(word[end - 1].encode())
-        score, tokens, cut, last, begun = parent[0] + size * self.unknown, parent[1] - size, end - 1, parent, []
-        for place in (*parent[4], (end - 1, parent)):
-            start, node = place
-            weight = self.heads.get(word[start:end])
-            if weight is not None:
-                begun.append(place)
-                if (node[0] + weight, node[1] - 1) > (score, tokens):
-                    score, tokens, cut, last = node[0] + weight, node[1] - 1, start, node
-        return score, tokens, cut, last, tuple(begun)
-
-
-class TerminalCounts(dict):
-    """Tokens of whole words, taken from the trie when first asked for."""
-
-    def __init__(self, trie: TokenTrie, limit: int):
-        super().__init__()
-        self.trie, self.limit = trie, limit
-
-    def __missing__(self, word: str) -> int:
-        tokens = -self.trie.insert(WORD_START + word)[1]
-        if len(word) < DEPTH:
-            if len(self) >= self.limit:
-                self.clear()
-            self[word] = tokens
-        return tokens
+            going.append((end, self.heads))
+            scores.append(score)
+            tokens.append(count)
+            self.starts.append(cut)
+            self.numbers.append(piece)
+            begun.append(going)
+        return tokens[end]
 
 
 class SharedTrie:
@@ -157,27 +164,25 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
 def learn_weights(words: DataFrame, pieces: Mapping[str, float], rounds: int = 2) -> dict[str, float]:
     """Log probabilities of ``pieces`` in a corpus, by expectation maximisation.
 
-    ``words`` holds distinct words (``word``) with their occurrences (``n``).
+    ``words`` holds distinct words (``word``) with their occurrences (``n``),
+    best sorted within its partitions.
     Each round cuts every word into its most probable pieces and takes the
     shares of the pieces, each counted once more than it occurs, as their new
     probabilities.  The given weights start the first round; without words
     they stay.  One row per piece reaches the driver, however many words.
     """
-    names = sorted(pieces)
-    number = {piece: i for i, piece in enumerate(names)}
     weights = dict(pieces)
     for _ in range(rounds):
-        shared = words.sparkSession.sparkContext.broadcast((weights, number))
+        shared = words.sparkSession.sparkContext.broadcast(weights)
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            current, numbers = shared.value
-            trie = TokenTrie(current)
-            seen: Counter[int] = Counter()
+            trie = TokenTrie(shared.value)
+            seen: Counter[int | None] = Counter()
             for batch in batches:
                 for word, n in zip(*(c.to_pylist() for c in batch.columns)):
                     for piece in trie.pieces(word):
-                        if piece in numbers:
-                            seen[numbers[piece]] += n
+                        seen[piece] += n
+            del seen[None]
             yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.int32()), pa.array(seen.values(), pa.int64())],
                                              ["piece", "n"])
 
@@ -185,8 +190,8 @@ def learn_weights(words: DataFrame, pieces: Mapping[str, float], rounds: int = 2
         if not found:
             break
         counts = dict(map(tuple, found))
-        total = math.log(sum(counts.values()) + len(names))
-        weights = {piece: math.log(counts.get(i, 0) + 1) - total for i, piece in enumerate(names)}
+        total = math.log(sum(counts.values()) + len(weights))
+        weights = {piece: math.log(counts.get(i, 0) + 1) - total for i, piece in enumerate(weights)}
     return weights
 
 
@@ -201,10 +206,10 @@ def count_tokens(docs: DataFrame, weights: Mapping[str, float], key: str = "doc_
 
     def count(texts: list[str | None]) -> pa.Array:
         trie, words_of, tokens_of = shared.value.trie, [], []
-        for body in texts:
-            words = body.split() if body else []
-            words_of.append(len(words))
-            tokens_of.append(trie.count(words))
+        for start, end in by_size(texts):
+            words = [body.split() if body else [] for body in texts[start:end]]
+            words_of += map(len, words)
+            tokens_of += trie.count(words)
         return pa.StructArray.from_arrays([pa.array(words_of, pa.int64()), pa.array(tokens_of, pa.int64())],
                                           ["n_words", "n_tokens"])
 

@@ -129,18 +129,21 @@ def best_cut(word, pieces, unknown):
 
 def test_trie_counts_like_all_cuts():
     pieces = {"▁": -5.0, "a": -3.0, "b": -3.0, "ab": -4.0, "▁a": -4.0, "bab": -6.0, "é": -6.0, "aa": -6.0}
-    trie, random_ = TokenTrie(pieces, max_nodes=50), random.Random(1)
+    trie, random_, names = TokenTrie(pieces, max_words=50), random.Random(1), list(pieces)
     for _ in range(300):
         word = "".join(random_.choices("abéx", k=random_.randint(0, 7)))
-        assert trie.count([word]) == -best_cut("▁" + word, pieces, trie.unknown)[1]
-        assert "".join(reversed(trie.pieces(word))) == "▁" + word
+        score, tokens = best_cut("▁" + word, pieces, trie.unknown)
+        assert trie.count([[word], [], [word, word]]) == [-tokens, 0, -2 * tokens]
+        found = trie.pieces(word)
+        assert "".join("x" if i is None else names[i] for i in reversed(found)) == "▁" + word
+        assert sum(trie.unknown if i is None else pieces[names[i]] for i in found) == pytest.approx(score)
 
 
 def test_trie_keeps_little_of_unspaced_text():
     trie = TokenTrie({"▁": -5.0, "a": -3.0, "aa": -4.0})
-    assert trie.count(["a" * 200_001]) == 1 + 100_001
     assert len(trie.pieces("a" * 200_001)) == 100_002
-    assert len(trie.nodes) <= 65 and not trie.terminal
+    assert trie.count([["a" * 200_001]]) == [1 + 100_001]
+    assert len(trie.scores) <= 2 and not trie.terminal
 
 
 def test_weights_are_learned_from_words(spark, no_docs):
@@ -155,10 +158,10 @@ def test_weights_are_learned_from_words(spark, no_docs):
     learned = learn_weights(words, start, rounds=4)
     assert sum(map(math.exp, learned.values())) == pytest.approx(1)
     # The same words, each cut in its most probable way under the true weights.
-    seen, trie = Counter(), TokenTrie({p: math.log(w) for p, w in true.items()})
+    seen, trie, names = Counter(), TokenTrie({p: math.log(w) for p, w in true.items()}), list(true)
     for word, n in Counter(" ".join(texts).split()).items():
         for piece in trie.pieces(word):
-            seen[piece] += n
+            seen[names[piece]] += n
     assert all(math.exp(learned[p]) == pytest.approx(seen[p] / seen.total(), abs=0.01) for p in true)
     assert learn_weights(count_words(no_docs), start) == start
 
