@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -10,20 +10,18 @@ def duplicate_pages(pages: DataFrame) -> DataFrame:
     """Pages whose body repeats, byte for byte, an earlier page of the same
     term: the earliest such page and how many rounds later this one came.
 
-    Bodies are compared by their SHA-256 digest and length, so the shuffle
-    carries 40 bytes per page instead of the body.
+    Bodies are read once and compared by their SHA-256 digest and length.  The
+    earliest page of each digest is found with partial aggregates and joined
+    back, so a page that was fetched over and over is never one task's work.
     """
+    keys = ["term", "digest", "size"]
     keyed = pages.select("page_id", "term", "round_no", "fetched_at",
-                         F.sha2(F.col("body"), 256).alias("digest"), F.length("body").alias("size"))
-    group = Window.partitionBy("term", "digest", "size").orderBy("fetched_at", "page_id")
-    ranked = keyed.select(
-        "page_id", "round_no",
-        F.first("page_id").over(group).alias("first_page_id"),
-        F.first("round_no").over(group).alias("first_round"),
-        F.row_number().over(group).alias("n"),
-    )
-    return ranked.where(F.col("n") > 1).select(
-        "page_id", "first_page_id", (F.col("round_no") - F.col("first_round")).cast("int").alias("rounds_later"))
+                         F.sha2(F.col("body"), 256).alias("digest"), F.length("body").alias("size")).checkpoint()
+    first = (keyed.groupBy(*keys).agg(F.min(F.struct("fetched_at", "page_id", "round_no")).alias("first"), F.count("*").alias("n"))
+             .where("n > 1").select(*keys, "first"))
+    return keyed.join(first, keys).where("page_id != first.page_id").select(
+        "page_id", F.col("first.page_id").alias("first_page_id"),
+        (F.col("round_no") - F.col("first.round_no")).cast("int").alias("rounds_later"))
 
 
 def page_lookup_misses(pages: DataFrame) -> DataFrame:
