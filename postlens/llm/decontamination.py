@@ -132,15 +132,18 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, key:
     strings, of items sharing a run) and ``spans`` (start and end of matches,
     which may overlap).  Null texts have no words; an item with a null key
     marks words but isn't listed.  Texts are read once.  A table of fixed size
-    tells each task which hashes can match, so only fingerprints near a match
-    are shuffled, however large the texts and the items are.
+    tells each task which hashes can match, so fingerprints that no item has
+    are mostly dropped before the shuffle.  A passage that many items share is
+    compared with the texts once; its items are attached afterwards.
     """
     if window < GRAM:
         raise ValueError(f"window must be at least {GRAM}")
     of_items = materialize(
         items.select(F.col(item_key).cast("string").alias("item"),
                      fingerprints(F.col(item_text), window, None).alias("p"))
-        .select("item", F.explode("p.prints").alias("p")).select("item", "p.*"), "item-prints")
+        .select("item", F.explode("p.prints").alias("p")).select("item", "p.*")
+        .withColumn("passage", F.sha2(F.concat_ws(" ", F.col("hash").cast("string"), F.col("before").cast("string"),
+                                                  "words"), 256)), "item-prints")
     slots = of_items.select(F.col("hash").bitwiseAND(F.lit(FILTER_SIZE - 1)).alias("slot")).distinct().toPandas()
     allowed = np.zeros(FILTER_SIZE, bool)
     allowed[slots["slot"].to_numpy()] = True
@@ -150,15 +153,18 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, key:
     scanned = materialize(
         docs.select(F.col(key), fingerprints(F.col(text), window, sorted(short), shared).alias("p"))
         .select(F.monotonically_increasing_id().alias("row"), key, "p.*"), "text-prints")
-    theirs = of_items.select("hash", "item", F.col("before").alias("item_before"), F.col("words").alias("item_words"))
+    theirs = of_items.dropDuplicates(["passage"]).select(
+        "hash", "passage", F.col("before").alias("item_before"), F.col("words").alias("item_words"))
     span = text_function(matched_span, "struct<start:bigint,end:bigint>")
-    matches = (scanned.select("row", F.explode("prints").alias("p")).select("row", "p.*").join(theirs, "hash")
-               .select("row", "item", span("at", "need", "size", "before", "words", "item_before", "item_words")
-                       .alias("span")).where("span is not null"))
+    matches = materialize(
+        scanned.select("row", F.explode("prints").alias("p")).select("row", "p.*").join(theirs, "hash")
+        .select("row", "passage", span("at", "need", "size", "before", "words", "item_before", "item_words").alias("span"))
+        .where("span is not null"), "matches")
+    listed = (matches.select("row", "passage").distinct().join(of_items.select("passage", "item").distinct(), "passage")
+              .groupBy("row").agg(F.sort_array(F.collect_set("item")).alias("items")))
     places = F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["end"] - 1)))
-    hits = (matches.groupBy("row").agg(F.sort_array(F.collect_set("item")).alias("items"),
-                                       F.collect_set("span").alias("spans"))
-            .withColumn("n_hit", F.size(F.array_distinct(places)).cast("long")))
+    hits = (matches.groupBy("row").agg(F.collect_set("span").alias("spans"))
+            .withColumn("n_hit", F.size(F.array_distinct(places)).cast("long")).join(listed, "row"))
     return (scanned.select("row", key, "n_words").join(hits, "row", "left")
             .select(key, "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items"),

@@ -34,6 +34,8 @@ def test_hits_equal_brute_force(spark, no_docs):
     # One word repeated, so that a shared run contains equal hashes.
     items += [(20, None), (21, "same " * 12), (21, "other key twice and more than ten words long it is so")]
     items = [(k, t) for k, t in items if len(words(t)) != 1]
+    # Several items with the same passages.
+    items += [(k + 100, f"{t} tail") for k, t in items[:5]] + [(k + 200, t) for k, t in items if t]
     texts = [None, "", "...", "Same, same; " * 9, "same " * 8]
     for _ in range(80):
         text = rng.choices(vocabulary, k=rng.randint(0, 40))
