@@ -19,6 +19,7 @@ from postlens.functions.tiers import popularity_tier
 from postlens.functions.time import hour_parts
 from postlens.functions.values import placeholder_to_null
 from postlens.operators.joins import new_rows_by_hour
+from postlens.schemas import HOUR
 
 DIM_POST_KEY = "tweet_id"
 DIM_USER_KEY = "user_id"
@@ -26,11 +27,20 @@ DIM_PLACE_KEY = "place_id"
 DIM_MEDIA_KEY = "media_id"
 
 
+def distinct_by_hour(rows: DataFrame, key: str, hours_from: DataFrame, size: int = 500_000) -> DataFrame:
+    """Distinct rows, grouped by hour in the same shuffle, so that a write by
+    hour needs no other one.  An hour is spread by ``key`` over one more group
+    for every ``size`` rows that it has in ``hours_from``."""
+    groups = hours_from.groupBy(*HOUR).agg(F.ceil(F.count(F.lit(1)) / size).alias("_groups"))
+    group = F.pmod(F.xxhash64(key), F.coalesce("_groups", F.lit(1)))
+    return (rows.join(F.broadcast(groups), HOUR, "left").select(*rows.columns, group.alias("_group"))
+            .repartition(*HOUR, "_group").distinct().drop("_group"))
+
+
 def _guarded(rows: DataFrame, existing: DataFrame | None, key: str) -> DataFrame:
-    distinct = rows.distinct()
     if existing is None:
-        return distinct
-    return new_rows_by_hour(distinct, existing, key, hours_from=rows)
+        return rows.distinct()
+    return distinct_by_hour(new_rows_by_hour(rows, existing, key), key, hours_from=rows)
 
 
 def post_rows(landing: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

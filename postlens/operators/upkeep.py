@@ -12,6 +12,7 @@ from postlens.functions.values import default_empty, placeholder_to_null
 from postlens.operators import facts
 from postlens.operators.dimensions import DIMENSIONS
 from postlens.schemas import HOUR, STRING_MAP
+from postlens.session import run_dir
 from postlens.sources.catalog import Warehouse, new_run_id
 from postlens.sources.landing import read_landing, write_landing
 
@@ -75,6 +76,15 @@ def export_accounts(landing: DataFrame, accounts: DataFrame, path: str) -> DataF
     return landing.sparkSession.read.schema(found.schema).parquet(path)
 
 
+def stored_ids(ids: DataFrame) -> DataFrame:
+    """Ids written to the shared folder and read back.  Unlike a checkpoint's,
+    their size is known to Spark, which then joins few ids to wide rows without
+    shuffling the rows."""
+    path = run_dir(ids.sparkSession, "ids")
+    ids.write.parquet(path)
+    return ids.sparkSession.read.schema(ids.schema).parquet(path)
+
+
 def copy_without_accounts(source: Warehouse, target: Warehouse, landing: DataFrame, accounts: DataFrame) -> None:
     """Copy a warehouse into the new one ``target`` without ``accounts`` and
     their posts.
@@ -84,10 +94,12 @@ def copy_without_accounts(source: Warehouse, target: Warehouse, landing: DataFra
     The stored rows are copied as they are; only the totals and the per-post
     fact are computed anew.  ``source`` is left for its owner to drop.
     """
-    ids = landing.select(F.col("id").alias("tweet_id")).distinct()
+    ids = landing.select(F.col("id").alias("tweet_id"))
     authors = accounts.select(F.col("user_id").alias("author_id"))
-    target.insert("dim_post", source.table("dim_post").join(authors, "author_id", "left_anti")
-                  .join(ids, "tweet_id", "left_semi"))
+    by_others = source.table("dim_post").where("tweet_id IS NOT NULL").join(authors, "author_id", "left_anti")
+    # Few posts by others are gone, so whole posts needn't be shuffled to find those that stay.
+    gone = stored_ids(by_others.select("tweet_id").join(ids, "tweet_id", "left_anti").distinct())
+    target.insert("dim_post", by_others.join(gone, "tweet_id", "left_anti"))
     target.insert("dim_user", source.table("dim_user").join(accounts, "user_id", "left_anti"))
     for name in ("dim_place", "dim_media"):
         build, key = DIMENSIONS[name]
@@ -106,7 +118,7 @@ def erase_accounts(landing: DataFrame, warehouse: Warehouse, path: str, target:
     """Erase the accounts that have gone protected, with all posts collected
     before.  What is left of ``landing`` is written by hour to the new folder
     ``path`` and returned; what is left of ``warehouse`` goes to ``target``."""
-    accounts = protected_accounts(landing).checkpoint()
+    accounts = stored_ids(protected_accounts(landing))
     write_landing(without_accounts(landing, accounts), path)
     kept = read_landing(landing.sparkSession, path)
     copy_without_accounts(warehouse, target, kept, accounts)

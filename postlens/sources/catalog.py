@@ -135,10 +135,12 @@ class Warehouse:
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
-    def insert(self, table: str, df: DataFrame) -> None:
+    def insert(self, table: str, df: DataFrame, grouped: bool = False) -> None:
+        """Append rows to a table.  ``grouped`` rows lie together by hour already
+        and are written as they lie, without a shuffle."""
         from postlens.sources.landing import rebalance_by_hour
         if set(HOUR) <= set(df.columns):
-            df = rebalance_by_hour(df)
+            df = df if grouped else rebalance_by_hour(df)
         elif table in BUCKETED:
             df = df.repartition(self.buckets, *BUCKETED[table])  # one file for each bucket
         insert_rows(df, self.name(table))

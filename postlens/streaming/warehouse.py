@@ -94,7 +94,7 @@ def load_late_posts(batch: DataFrame, warehouse: Warehouse, pass_id: str) -> dic
             build(batch, existing=stored).write.parquet(path)
         rows = warehouse.spark.read.schema(stored.schema).parquet(path)
         missing = new_rows_by_hour(rows, stored, key).checkpoint() if before else rows
-        warehouse.insert(name, missing)
+        warehouse.insert(name, missing, grouped=not before)
         result[name] = rows, missing.count()
     return result
 

@@ -3,12 +3,13 @@ from pyspark.sql import functions as F
 
 from postlens.operators import facts, insights
 from postlens.operators.dimensions import DIMENSIONS as DIMS
+from postlens.operators.dimensions import distinct_by_hour
 from postlens.operators.joins import new_rows_by_key
 from postlens.plans import dashboard, streams, warehouse
 from postlens.plans.inputs import landing
 from postlens.plans.warehouse import FIRST_LOAD_LAST_BATCH, new_warehouse
 from postlens.streaming.ingest import await_all, start_stream
-from postlens.streaming.warehouse import INSIGHTS, WarehouseRefresh
+from postlens.streaming.warehouse import INSIGHTS, WarehouseRefresh, load_late_posts
 from tests.conftest import data_dir
 
 DIMENSIONS = ("dim_post", "dim_user", "dim_place", "dim_media")
@@ -25,6 +26,25 @@ def test_reported_rows_equal_the_incremental_loads(spark):
     assert added["fact_totals"] == 1
 
 
+def test_distinct_rows_lie_together_by_hour(spark):
+    given = [(f"k{i % 40}", 2024, 3, 4, i % 2) for i in range(200)] + [("late", None, None, None, None)] * 2
+    rows = spark.createDataFrame(given, "key string, year int, month int, day int, hour int")
+    for size, most in ((500_000, 1), (50, 2)):
+        found = distinct_by_hour(rows, "key", rows, size)
+        assert found.columns == rows.columns
+        assert sorted(map(tuple, found.collect()), key=str) == sorted(set(given), key=str)
+        tasks = found.select("hour", F.spark_partition_id().alias("task")).groupBy("hour").agg(F.countDistinct("task").alias("tasks"))
+        assert all(r["tasks"] <= most for r in tasks.collect())
+
+
+def test_a_load_stores_few_files_an_hour(spark):
+    wh = new_warehouse(spark, "few_files")
+    rows = landing(spark, data_dir())
+    load_late_posts(rows, wh, "first")
+    stored = wh.table("dim_post")
+    assert stored.select(F.input_file_name()).distinct().count() == stored.select("year", "month", "day", "hour").distinct().count()
+
+
 def test_repeated_passes(spark):
     wh = new_warehouse(spark, "repeat")
     refresh = WarehouseRefresh(wh, "checkpoint")

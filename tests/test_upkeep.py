@@ -93,6 +93,17 @@ def test_erased_accounts_leave_landing_and_warehouse(spark, tmp_path):
     assert rows(upkeep.without_accounts(kept, upkeep.protected_accounts(kept))) == rows(kept)
 
 
+def test_few_erased_accounts_do_not_shuffle_the_landing_rows(spark):
+    posts = landing(spark, data_dir("sf0.01"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        accounts = upkeep.stored_ids(upkeep.protected_accounts(posts))
+        plan = upkeep.without_accounts(posts, accounts)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("BroadcastHashJoin") == 2 and "hashpartitioning" not in plan
+
+
 def exact_scores(links):
     ids = sorted({a for link in links for a in link})
     at, n = {a: i for i, a in enumerate(ids)}, len(ids)
