@@ -157,12 +157,13 @@ class WarehouseRefresh:
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         # The pass reads the micro-batch many times; keep it cached for the
-        # pass (a lost copy is recomputed from the replayable source).
-        batch.persist()
+        # pass (a lost copy is recomputed from the replayable source), but
+        # without the bulky lists that no dimension holds.
+        rows = batch.drop("referenced_tweets", "entities_mentions").persist()
         try:
-            self.load(batch, f"{self.name}-{epoch_id:012d}")
+            self.load(rows, f"{self.name}-{epoch_id:012d}")
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
 
 def refresh_warehouse(landing_stream: DataFrame, warehouse: Warehouse, checkpoint: str,

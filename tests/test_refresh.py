@@ -45,6 +45,14 @@ def test_a_load_stores_few_files_an_hour(spark):
     assert stored.select(F.input_file_name()).distinct().count() == stored.select("year", "month", "day", "hour").distinct().count()
 
 
+def test_a_pass_caches_no_lists_that_it_does_not_store(spark, monkeypatch):
+    seen, refresh = [], WarehouseRefresh(new_warehouse(spark, "cached"))
+    monkeypatch.setattr(refresh, "load", lambda rows, pass_id: seen.append((rows.is_cached, set(rows.columns))))
+    refresh.process(landing(spark, data_dir()), 0)
+    [(cached, columns)] = seen
+    assert cached and not columns & {"referenced_tweets", "entities_mentions"}
+
+
 def test_repeated_passes(spark):
     wh = new_warehouse(spark, "repeat")
     refresh = WarehouseRefresh(wh, "checkpoint")
