@@ -7,12 +7,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from postlens.llm import packing, token_files
 from postlens.llm.common import open_file
 from postlens.llm.token_counts import TokenTrie, count_tokens, count_words, learn_weights, ranked_pieces
-from postlens.llm.tokens import text_encoder
+from postlens.llm.tokens import TextEncoder, text_encoder
 
 from .conftest import ODD_TEXTS, PIECES, TOKENIZER, make_docs
 
@@ -33,6 +33,23 @@ def test_special_strings_in_other_case_are_ordinary(text):
     assert text_encoder(TOKENIZER).encode(text) == ids_of(text)
 
 
+def test_new_words_of_plain_letters_go_straight_to_the_model(monkeypatch):
+    encoder = TextEncoder(TOKENIZER)
+    encoder.encode(", ... '!")
+    monkeypatch.setattr(encoder, "whole", None)
+    text = "Thrumbledore, straßenmöhre... déjàvoir'! ÿøþ"
+    assert encoder.encode(text) == ids_of(text)
+
+
+def test_words_stay_whole_where_the_tokenizer_keeps_symbols_with_letters(tmp_path):
+    tokenizer, path, text = Tokenizer.from_file(TOKENIZER), str(tmp_path / "tokenizer.json"), "one, two... été!"
+    tokenizer.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(),
+                                                       pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    tokenizer.save(path)
+    ids = tokenizer.encode(text, add_special_tokens=False).ids
+    assert TextEncoder(path).encode(text) == np.array(ids, dtype="<u4").tobytes() != ids_of(text)
+
+
 def test_text_without_white_space_is_not_kept():
     encoder = text_encoder(TOKENIZER)
     before, draw = sum(map(len, encoder)), random.Random(6)
